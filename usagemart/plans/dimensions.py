@@ -192,6 +192,12 @@ def build_chart_type_rows(existing: DataFrame | None, charts_extract: DataFrame,
     return dim.extend(existing, labelled, "nk_superset_chart_type", "sk_superset_chart_type", stamp, CHART_TYPE_DIM)
 
 
+def build_query_dim_rows(existing: DataFrame | None, batch_versions: DataFrame, stamp: Column) -> DataFrame:
+    """Rows to append to the insert-only query dimension for one batch (its newest version per id)."""
+    return dim.extend(existing, query_members(batch_versions), "nk_superset_query_details",
+                      "sk_superset_query_details", stamp, QUERY_DIM)
+
+
 def build_dim_query(current: DataFrame, stamp: Column) -> DataFrame:
     """Query dimension from the current log: dense keys in id order."""
     keyed = dense_keys(query_members(current), "nk_superset_query_details", "sk_superset_query_details")
