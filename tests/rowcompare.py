@@ -18,9 +18,9 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -53,12 +53,28 @@ def duckdb_rows(sql: str, sf_dir: str, columns: list[str]):
     return [tuple(r[i] for i in idx) for r in rows]
 
 
+def _close(a, b) -> bool:
+    if a == b:
+        return True
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    return False
+
+
+def _rough(row):
+    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def diff(spark_df, sql: str, sf_dir: str, limit: int = 5):
-    """Return a description of the differences ('' when the results are equal)."""
+    """Return a description of the differences ('' when the results are equal).
+
+    Floats are compared with a relative tolerance of 1e-8.
+    """
     columns = spark_df.columns
-    left = canonical([tuple(r) for r in spark_df.collect()])
-    right = canonical(duckdb_rows(sql, sf_dir, columns))
-    if left == right:
+    left = sorted(canonical([tuple(r) for r in spark_df.collect()]), key=_rough)
+    right = sorted(canonical(duckdb_rows(sql, sf_dir, columns)), key=_rough)
+    if len(left) == len(right) and all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+                                       for a, b in zip(left, right)):
         return ""
     ls, rs = set(left), set(right)
     only_l = [r for r in left if r not in rs][:limit]

@@ -170,8 +170,7 @@ def fact_charts(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, sto
     stored = {}
     for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
         stored[name] = store.write(name, label, dims.build_first_load(name, snapshot(src.raw(table)), stamp), nk)
-    types = store.write("dim_superset_chart_type", label,
-                        dims.build_chart_type_rows(None, charts, dims.chart_type_labels(spark), stamp))
+    types = dims.dim_chart_type(spark, source_dir, store_root=store.root)
     fact = build_fact_charts(charts, datasets, stored["dim_superset_user"], stored["dim_superset_database"],
                              stored["dim_superset_dataset_details"], stored["dim_superset_chart_details"],
                              types, stamp)
