@@ -103,10 +103,10 @@ def _replay_by_hand(spark, source_dir, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name, job", [
-    ("dim_superset_user", dims.dim_user_sync),
-    ("dim_superset_database", dims.dim_database_sync),
-    ("dim_superset_dataset_details", dims.dim_dataset_sync),
-    ("dim_superset_chart_details", dims.dim_chart_sync),
+    ("dim_user", dims.dim_user_sync),
+    ("dim_database", dims.dim_database_sync),
+    ("dim_dataset", dims.dim_dataset_sync),
+    ("dim_chart", dims.dim_chart_sync),
 ])
 def test_sync_replay_matches_rules_by_hand(spark, scratch, folder, name, job):
     source_dir = os.path.join(data_root(), folder)

@@ -32,13 +32,13 @@ def test_nightly_runs_are_idempotent_and_keep_keys(spark, scratch):
         warehouse.nightly_run(spark, src, store, run_ts, previous, day)
         previous = run_ts
     before = {t: sorted(map(tuple, wh.read(store, t).collect())) for t in warehouse.APPEND_ONLY}
-    users_before = sorted(map(tuple, store.read_latest("dim_superset_user").collect()))
+    users_before = sorted(map(tuple, store.read_latest("dim_user").collect()))
     # Rerun the last run, as after a failure: nothing changes.
     run_ts, day = schedule[-1]
     warehouse.nightly_run(spark, src, store, run_ts, schedule[-2][0] if len(schedule) > 1 else None, day)
     after = {t: sorted(map(tuple, wh.read(store, t).collect())) for t in warehouse.APPEND_ONLY}
     assert before == after
-    assert users_before == sorted(map(tuple, store.read_latest("dim_superset_user").collect()))
+    assert users_before == sorted(map(tuple, store.read_latest("dim_user").collect()))
     # Every query id of the log has exactly one fact row and one query-dimension member.
     ids = src.query_log.where(F.col("id").isNotNull()).select("id").distinct().count()
     assert wh.read(store, warehouse.QUERY_DIM).count() == ids
@@ -52,4 +52,4 @@ def test_full_refresh_drops_deleted_members(spark, scratch):
     counts = {r.table_name: r.rows for r in warehouse.warehouse_full_refresh(spark, source, scratch).collect()}
     live = Sources(spark, source).users
     latest = live.where(F.col("extract_date") == live.agg(F.max("extract_date")).first()[0])
-    assert counts["dim_superset_user"] == latest.select("id").distinct().count()
+    assert counts["dim_user"] == latest.select("id").distinct().count()

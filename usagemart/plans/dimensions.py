@@ -161,12 +161,12 @@ def query_members(queries: DataFrame) -> DataFrame:
 
 # (members builder, natural key, surrogate key, tracked columns, output columns)
 MUTABLE_DIMENSIONS = {
-    "dim_superset_user": ("bi_users", user_members, "nk_superset_user", "sk_superset_user", USER_TRACKED, USER_DIM),
-    "dim_superset_database": ("bi_databases", database_members, "nk_superset_database", "sk_superset_database",
+    "dim_user": ("bi_users", user_members, "nk_superset_user", "sk_superset_user", USER_TRACKED, USER_DIM),
+    "dim_database": ("bi_databases", database_members, "nk_superset_database", "sk_superset_database",
                               DATABASE_TRACKED, DATABASE_DIM),
-    "dim_superset_dataset_details": ("bi_datasets", dataset_members, "nk_superset_dataset_details",
+    "dim_dataset": ("bi_datasets", dataset_members, "nk_superset_dataset_details",
                                      "sk_superset_dataset_details", DATASET_TRACKED, DATASET_DIM),
-    "dim_superset_chart_details": ("bi_charts", chart_members, "nk_superset_chart_details",
+    "dim_chart": ("bi_charts", chart_members, "nk_superset_chart_details",
                                    "sk_superset_chart_details", CHART_TRACKED, CHART_DIM),
 }
 
@@ -242,22 +242,22 @@ def _first_load_job(name: str):
 
 def dim_user_first_load(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
     """Replace the user dimension with a first load from the newest user extract."""
-    return _first_load_job("dim_superset_user")(spark, source_dir, run_ts, target)
+    return _first_load_job("dim_user")(spark, source_dir, run_ts, target)
 
 
 def dim_database_first_load(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
     """Replace the database dimension with a first load from the newest extract."""
-    return _first_load_job("dim_superset_database")(spark, source_dir, run_ts, target)
+    return _first_load_job("dim_database")(spark, source_dir, run_ts, target)
 
 
 def dim_dataset_first_load(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
     """Replace the dataset dimension with a first load from the newest extract."""
-    return _first_load_job("dim_superset_dataset_details")(spark, source_dir, run_ts, target)
+    return _first_load_job("dim_dataset")(spark, source_dir, run_ts, target)
 
 
 def dim_chart_first_load(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
     """Replace the chart dimension with a first load from the newest extract."""
-    return _first_load_job("dim_superset_chart_details")(spark, source_dir, run_ts, target)
+    return _first_load_job("dim_chart")(spark, source_dir, run_ts, target)
 
 
 def sync_run(store: TableStore, name: str, extract_rows: DataFrame, stamp_ts: _dt.datetime) -> DataFrame:
@@ -284,31 +284,31 @@ def replay_sync(spark: SparkSession, source_dir: str, name: str, store_root: str
 
 def dim_user_sync(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """The user dimension after syncing every nightly extract in order."""
-    return replay_sync(spark, source_dir, "dim_superset_user", store_root)
+    return replay_sync(spark, source_dir, "dim_user", store_root)
 
 
 def dim_database_sync(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """The database dimension after syncing every nightly extract in order."""
-    return replay_sync(spark, source_dir, "dim_superset_database", store_root)
+    return replay_sync(spark, source_dir, "dim_database", store_root)
 
 
 def dim_dataset_sync(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """The dataset dimension after syncing every nightly extract in order."""
-    return replay_sync(spark, source_dir, "dim_superset_dataset_details", store_root)
+    return replay_sync(spark, source_dir, "dim_dataset", store_root)
 
 
 def dim_chart_sync(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """The chart dimension after syncing every nightly extract in order."""
-    return replay_sync(spark, source_dir, "dim_superset_chart_details", store_root)
+    return replay_sync(spark, source_dir, "dim_chart", store_root)
 
 
 def chart_type_run(store: TableStore, charts_extract: DataFrame, labels: DataFrame, stamp_ts: _dt.datetime) -> DataFrame:
     """One run of the chart-type dimension: append codes not yet stored."""
     label = run_label(stamp_ts)
-    existing = store.read_all("dim_superset_chart_type", before=label)
-    store.append("dim_superset_chart_type", label,
+    existing = store.read_all("dim_chart_type", before=label)
+    store.append("dim_chart_type", label,
                  build_chart_type_rows(existing, charts_extract, labels, run_stamp(stamp_ts)))
-    return store.read_all("dim_superset_chart_type")
+    return store.read_all("dim_chart_type")
 
 
 def dim_chart_type(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:

@@ -114,16 +114,16 @@ def fact_queries(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, st
     store = TableStore(spark, store_root or fresh_dir(spark, "fact_queries"))
     label, stamp = run_label(run_ts), run_stamp(run_ts)
     current = current_log(src.query_log)
-    users = store.write("dim_superset_user", label,
-                        dims.build_first_load("dim_superset_user", snapshot(src.users), stamp), "nk_superset_user")
-    databases = store.write("dim_superset_database", label,
-                            dims.build_first_load("dim_superset_database", snapshot(src.databases), stamp),
+    users = store.write("dim_user", label,
+                        dims.build_first_load("dim_user", snapshot(src.users), stamp), "nk_superset_user")
+    databases = store.write("dim_database", label,
+                            dims.build_first_load("dim_database", snapshot(src.databases), stamp),
                             "nk_superset_database")
-    queries = store.write("dim_superset_query_details", label, dims.build_dim_query(current, stamp),
+    queries = store.write("dim_query", label, dims.build_dim_query(current, stamp),
                           "nk_superset_query_details")
     fact = build_fact_queries(build_stage_queries(current, stamp), users, databases, queries, stamp)
-    store.append("ft_superset_queries", label, fact)
-    return store.read_all("ft_superset_queries")
+    store.append("fact_queries", label, fact)
+    return store.read_all("fact_queries")
 
 
 def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
@@ -136,12 +136,12 @@ def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: s
     src = Sources(spark, source_dir)
     store = TableStore(spark, store_root or fresh_dir(spark, "fact_queries_incremental"))
     label, stamp = run_label(DEFAULT_RUN_TS), run_stamp(DEFAULT_RUN_TS)
-    users = store.write("dim_superset_user", label,
-                        dims.build_first_load("dim_superset_user", snapshot(src.users), stamp), "nk_superset_user")
-    databases = store.write("dim_superset_database", label,
-                            dims.build_first_load("dim_superset_database", snapshot(src.databases), stamp),
+    users = store.write("dim_user", label,
+                        dims.build_first_load("dim_user", snapshot(src.users), stamp), "nk_superset_user")
+    databases = store.write("dim_database", label,
+                            dims.build_first_load("dim_database", snapshot(src.databases), stamp),
                             "nk_superset_database")
-    queries = store.write("dim_superset_query_details", label, dims.build_dim_query_backfill(src.query_log),
+    queries = store.write("dim_query", label, dims.build_dim_query_backfill(src.query_log),
                           "nk_superset_query_details")
     log = src.query_log.where(F.col("id").isNotNull()).withColumn("_day", F.to_date("extracted_at"))
     in_first = log.withColumn("_first", F.min("_day").over(Window.partitionBy("id"))) \
@@ -157,8 +157,8 @@ def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: s
                        F.col("_seconds").alias("average_execution_time"),
                        F.lit(1).cast("bigint").alias("executions"),
                        stamp_col.alias("updated_at"))
-    store.append("ft_superset_queries", label, fact)
-    return store.read_all("ft_superset_queries")
+    store.append("fact_queries", label, fact)
+    return store.read_all("fact_queries")
 
 
 def fact_charts(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, store_root: str | None = None) -> DataFrame:
@@ -171,11 +171,11 @@ def fact_charts(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, sto
     for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
         stored[name] = store.write(name, label, dims.build_first_load(name, snapshot(src.raw(table)), stamp), nk)
     types = dims.dim_chart_type(spark, source_dir, store_root=store.root)
-    fact = build_fact_charts(charts, datasets, stored["dim_superset_user"], stored["dim_superset_database"],
-                             stored["dim_superset_dataset_details"], stored["dim_superset_chart_details"],
+    fact = build_fact_charts(charts, datasets, stored["dim_user"], stored["dim_database"],
+                             stored["dim_dataset"], stored["dim_chart"],
                              types, stamp)
-    store.append("ft_superset_charts", label, fact)
-    return store.read_all("ft_superset_charts")
+    store.append("fact_charts", label, fact)
+    return store.read_all("fact_charts")
 
 
 def chart_fact_run(store: TableStore, src: Sources, day: _dt.date, labels: DataFrame) -> None:
@@ -187,11 +187,11 @@ def chart_fact_run(store: TableStore, src: Sources, day: _dt.date, labels: DataF
         current[name] = dims.sync_run(store, name, extract_at(src.raw(table), day), stamp_ts)
     charts = extract_at(src.charts, day)
     types = dims.chart_type_run(store, charts, labels, stamp_ts)
-    rows = build_fact_charts(charts, extract_at(src.datasets, day), current["dim_superset_user"],
-                             current["dim_superset_database"], current["dim_superset_dataset_details"],
-                             current["dim_superset_chart_details"], types, stamp)
-    store.append("ft_superset_charts", label,
-                 unseen_rows(rows, store.read_all("ft_superset_charts", before=label), "sk_superset_chart_details"))
+    rows = build_fact_charts(charts, extract_at(src.datasets, day), current["dim_user"],
+                             current["dim_database"], current["dim_dataset"],
+                             current["dim_chart"], types, stamp)
+    store.append("fact_charts", label,
+                 unseen_rows(rows, store.read_all("fact_charts", before=label), "sk_superset_chart_details"))
 
 
 def fact_charts_incremental(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
@@ -201,4 +201,4 @@ def fact_charts_incremental(spark: SparkSession, source_dir: str, store_root: st
     labels = dims.chart_type_labels(spark)
     for day in extract_dates(src.charts):
         chart_fact_run(store, src, day, labels)
-    return store.read_all("ft_superset_charts")
+    return store.read_all("fact_charts")

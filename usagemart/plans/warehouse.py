@@ -31,17 +31,17 @@ from usagemart.sources.store import TableStore, fresh_dir, run_label
 from usagemart.sources.tables import Sources, snapshot, extract_at, extract_dates, current_log, latest_versions
 
 STAGED_EXTRACTS = {
-    "bi_users": ("stg_superset_ab_user", staging.build_stage_users),
-    "bi_databases": ("stg_superset_dbs", staging.build_stage_databases),
-    "bi_datasets": ("stg_superset_tables", staging.build_stage_datasets),
-    "bi_charts": ("stg_superset_slices", staging.build_stage_charts),
+    "bi_users": ("staged_users", staging.build_stage_users),
+    "bi_databases": ("staged_databases", staging.build_stage_databases),
+    "bi_datasets": ("staged_datasets", staging.build_stage_datasets),
+    "bi_charts": ("staged_charts", staging.build_stage_charts),
 }
-QUERY_VERSIONS = "stg_superset_query_versions"  # raw newest version per query id (UTC), for upserts
-STAGED_QUERIES = "stg_superset_query"
-QUERY_DIM = "dim_superset_query_details"
-CHART_TYPE_DIM = "dim_superset_chart_type"
-QUERY_FACT = "ft_superset_queries"
-CHART_FACT = "ft_superset_charts"
+QUERY_VERSIONS = "query_versions"  # raw newest version per query id (UTC), for upserts
+STAGED_QUERIES = "staged_queries"
+QUERY_DIM = "dim_query"
+CHART_TYPE_DIM = "dim_chart_type"
+QUERY_FACT = "fact_queries"
+CHART_FACT = "fact_charts"
 MINED = "query_tables"
 TABLES = ([t for t, _ in STAGED_EXTRACTS.values()] + [STAGED_QUERIES] + list(dims.MUTABLE_DIMENSIONS)
           + [CHART_TYPE_DIM, QUERY_DIM, QUERY_FACT, CHART_FACT, MINED])
@@ -89,10 +89,10 @@ def load_generation(spark: SparkSession, src: Sources, store: TableStore, run_ts
     store.append(QUERY_DIM, label, dims.build_dim_query(current, stamp))
     query_dim = store.read_all(QUERY_DIM)
     store.append(QUERY_FACT, label, facts.build_fact_queries(
-        staged, stored["dim_superset_user"], stored["dim_superset_database"], query_dim, stamp))
+        staged, stored["dim_user"], stored["dim_database"], query_dim, stamp))
     store.append(CHART_FACT, label, facts.build_fact_charts(
-        snaps["bi_charts"], snaps["bi_datasets"], stored["dim_superset_user"], stored["dim_superset_database"],
-        stored["dim_superset_dataset_details"], stored["dim_superset_chart_details"], types, stamp))
+        snaps["bi_charts"], snaps["bi_datasets"], stored["dim_user"], stored["dim_database"],
+        stored["dim_dataset"], stored["dim_chart"], types, stamp))
     mining.run_query_tables(spark, current, store, label)
 
 
@@ -141,8 +141,8 @@ def nightly_run(spark: SparkSession, src: Sources, store: TableStore, run_ts: _d
     store.append(QUERY_DIM, label,
                  dims.build_query_dim_rows(stored_queries, newest_in_batch, stamp))
     query_dim = store.read_all(QUERY_DIM, before=None)
-    users = store.read_latest("dim_superset_user")
-    databases = store.read_latest("dim_superset_database")
+    users = store.read_latest("dim_user")
+    databases = store.read_latest("dim_database")
     rows = facts.query_fact_rows(staging.build_stage_queries(newest_in_batch, stamp), users, databases, query_dim)
     fresh = facts.unseen_rows(rows, store.read_all(QUERY_FACT, before=label), "sk_superset_query_details")
     store.append(QUERY_FACT, label, fresh.groupBy(*facts.FACT_QUERIES[:5]).agg(*facts.query_measures())
@@ -152,8 +152,8 @@ def nightly_run(spark: SparkSession, src: Sources, store: TableStore, run_ts: _d
         types = store.read_all(CHART_TYPE_DIM)
         chart_rows = facts.build_fact_charts(
             extract_at(src.charts, extract_day), extract_at(src.datasets, extract_day),
-            users, databases, store.read_latest("dim_superset_dataset_details"),
-            store.read_latest("dim_superset_chart_details"), types, stamp)
+            users, databases, store.read_latest("dim_dataset"),
+            store.read_latest("dim_chart"), types, stamp)
         store.append(CHART_FACT, label,
                      facts.unseen_rows(chart_rows, store.read_all(CHART_FACT, before=label), "sk_superset_chart_details"))
     # Mine the newly staged queries.
@@ -209,8 +209,8 @@ def query_usage_report(spark: SparkSession, source_dir: str, store_root: str | N
     root = store_root or fresh_dir(spark, "query_usage_report")
     fact = facts.fact_queries(spark, source_dir, store_root=root)
     store = TableStore(spark, root)
-    return build_query_usage_report(fact, store.read_latest("dim_superset_user"),
-                                    store.read_latest("dim_superset_database"),
+    return build_query_usage_report(fact, store.read_latest("dim_user"),
+                                    store.read_latest("dim_database"),
                                     store.read_latest(QUERY_DIM))
 
 
