@@ -113,3 +113,21 @@ def test_sync_replay_matches_rules_by_hand(spark, scratch, folder, name, job):
     columns = dims.MUTABLE_DIMENSIONS[name][5]
     got = sorted(tuple(r[c] for c in columns) for r in job(spark, source_dir, store_root=scratch).collect())
     assert got == _replay_by_hand(spark, source_dir, name)
+
+
+def test_incremental_chart_fact_appends_each_chart_once_with_stable_keys(spark, scratch):
+    from usagemart.plans import facts
+    from usagemart.sources.store import TableStore
+    source = os.path.join(data_root(), "sf0.001")
+    fact = facts.fact_charts_incremental(spark, source, store_root=scratch).collect()
+    store = TableStore(spark, scratch)
+    chart_keys = {r.sk_superset_chart_details: r.nk_superset_chart_details
+                  for r in store.read_latest("dim_chart").collect()}
+    charts = Sources(spark, source).charts
+    first_seen = {r.id: r.d for r in charts.groupBy("id").agg(F.min("extract_date").alias("d")).collect()}
+    assert len(fact) == len(first_seen) == len({r.sk_superset_chart_details for r in fact})
+    for r in fact:
+        chart_id = chart_keys[r.sk_superset_chart_details]
+        stamp = dt.datetime.combine(first_seen[chart_id], dt.time(12))
+        local = spark.range(1).select(run_stamp(stamp).alias("s")).first().s
+        assert r.updated_at == local and r.count_of_charts == 1
