@@ -130,3 +130,28 @@ def build_query_concurrency_peak(current: DataFrame) -> DataFrame:
 def query_concurrency_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peak concurrent queries per database and UTC day, with the first instant it held."""
     return build_query_concurrency_peak(Sources(spark, source_dir).current_log())
+
+
+def build_query_status_transitions(log: DataFrame) -> DataFrame:
+    """Status changes between consecutive captured versions of each query, per database.
+
+    Versions are the distinct (id, changed_on, extracted_at, status,
+    database_id) rows, ordered per id by changed_on (NULL first) then
+    extracted_at.  Each consecutive pair whose status differs is one
+    transition, counted on the later version's database.  Partitions are
+    single query ids, which hold a handful of versions each.
+    """
+    versions = log.where(F.col("id").isNotNull()) \
+        .select("id", "changed_on", "extracted_at", "status", "database_id").distinct()
+    w = Window.partitionBy("id").orderBy(F.col("changed_on").asc_nulls_first(), F.col("extracted_at").asc_nulls_first(),
+                                         F.col("status").asc_nulls_first())
+    steps = versions.select("id", "database_id", F.lag("status").over(w).alias("from_status"),
+                            F.col("status").alias("to_status"), F.row_number().over(w).alias("_n"))
+    moved = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return moved.groupBy("database_id", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("queries"))
+
+
+def query_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How queries move between statuses across captured versions, per database."""
+    return build_query_status_transitions(Sources(spark, source_dir).query_log)
