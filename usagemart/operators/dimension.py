@@ -33,8 +33,17 @@ def first_load(members: DataFrame, nk: str, sk: str, stamp: Column, columns: lis
     return keyed.withColumn("is_deleted", F.lit(False)).withColumn("updated_at", stamp).select(*columns)
 
 
-def changed(existing: list[Column], incoming: list[Column], null_safe: bool = True) -> Column:
-    """Any pair differs.  NULL-safe by default; ``null_safe=False`` misses changes to or from NULL."""
+def changed(existing: list[Column], incoming: list[Column], null_safe: bool = True,
+            blank_nulls: bool = False) -> Column:
+    """Any pair differs.
+
+    NULL-safe by default.  ``null_safe=False`` misses changes to or from NULL;
+    ``blank_nulls=True`` reads a stored NULL as '' first, so only a change
+    from NULL to non-empty text counts among NULL changes.
+    """
+    if blank_nulls:
+        existing = [F.coalesce(a, F.lit("")) for a in existing]
+        null_safe = False
     if null_safe:
         diffs = [~a.eqNullSafe(b) for a, b in zip(existing, incoming)]
     else:

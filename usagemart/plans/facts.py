@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from usagemart.functions.timefmt import (
     DEFAULT_RUN_TS, run_stamp, to_local, minute_key, elapsed_seconds_decimal, noon_stamp)
+from usagemart.operators.incremental import unseen
 from usagemart.operators.keys import lookup_key
 from usagemart.plans import dimensions as dims
 from usagemart.plans.staging import build_stage_queries
@@ -32,15 +33,28 @@ FACT_CHARTS = ["sk_created_date", "sk_created_time", "sk_changed_date", "sk_chan
 _QUERY_KEYS = FACT_QUERIES[:5]
 
 
+def minute_keys(df: DataFrame, local_ts: str, time_dim: DataFrame, out_col: str) -> DataFrame:
+    """Add ``out_col``: the time dimension's key for the 'HH:mm' of ``local_ts``; 0 when NULL.
+
+    The time dimension has 1,440 rows, so it is always broadcast.
+    """
+    label = F.format_string("%02d:%02d", F.hour(local_ts), F.minute(local_ts))
+    side = F.broadcast(time_dim.select(F.col("nk_time").alias("_nk_time"), F.col("sk_time").alias("_sk_time")))
+    joined = df.withColumn("_label", F.when(F.col(local_ts).isNotNull(), label)) \
+        .join(side, F.col("_label") == F.col("_nk_time"), "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_sk_time"), F.lit(0)).cast("bigint")) \
+        .drop("_label", "_nk_time", "_sk_time")
+
+
 def query_fact_rows(staged: DataFrame, users_dim: DataFrame, databases_dim: DataFrame,
                     query_dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One keyed row per staged query (``changed_on`` already local), before grouping."""
     base = staged.select(
-        F.to_date("changed_on").alias("sk_executed_date"),
-        minute_key(F.col("changed_on")).alias("sk_time"),
+        F.to_date("changed_on").alias("sk_executed_date"), F.col("changed_on").alias("_local"),
         "user_id", "database_id", "id", "rows", *keep,
         elapsed_seconds_decimal("start_running_time", "end_time").alias("_seconds"),
     )
+    base = minute_keys(base, "_local", dims.time_dimension(staged.sparkSession), "sk_time").drop("_local")
     base = lookup_key(base, "user_id", users_dim, "nk_superset_user", "sk_superset_user", "sk_superset_user")
     base = lookup_key(base, "database_id", databases_dim, "nk_superset_database", "sk_superset_database",
                       "sk_superset_database")
@@ -76,9 +90,12 @@ def build_fact_charts(charts: DataFrame, datasets: DataFrame, users_dim: DataFra
     created, changed = to_local("created_on"), to_local("changed_on")
     base = charts.select(
         "id", "viz_type", "datasource_id", "created_by_fk", "changed_by_fk",
-        F.to_date(created).alias("sk_created_date"), minute_key(created).alias("sk_created_time"),
-        F.to_date(changed).alias("sk_changed_date"), minute_key(changed).alias("sk_changed_time"),
+        F.to_date(created).alias("sk_created_date"), created.alias("_created"),
+        F.to_date(changed).alias("sk_changed_date"), changed.alias("_changed"),
     )
+    time_dim = dims.time_dimension(charts.sparkSession)
+    base = minute_keys(base, "_created", time_dim, "sk_created_time")
+    base = minute_keys(base, "_changed", time_dim, "sk_changed_time").drop("_created", "_changed")
     ds = datasets.select(F.col("id").alias("_ds_id"), F.col("database_id").alias("_ds_database"))
     base = base.join(ds, F.col("datasource_id") == F.col("_ds_id"), "left")
     base = lookup_key(base, "created_by_fk", users_dim, "nk_superset_user", "sk_superset_user",
@@ -99,10 +116,7 @@ def build_fact_charts(charts: DataFrame, datasets: DataFrame, users_dim: DataFra
 
 def unseen_rows(rows: DataFrame, fact: DataFrame | None, key: str) -> DataFrame:
     """Rows whose detail key has no fact row yet (NULL-safe anti join)."""
-    if fact is None:
-        return rows
-    seen = fact.select(F.col(key).alias("_seen"))
-    return rows.join(seen, rows[key].eqNullSafe(seen["_seen"]), "left_anti")
+    return unseen(rows, fact, key)
 
 
 # Jobs -------------------------------------------------------------------------
