@@ -159,15 +159,15 @@ def query_members(queries: DataFrame) -> DataFrame:
     return queries.select(*query_member_columns())
 
 
-# (members builder, natural key, surrogate key, tracked columns, output columns)
+# name -> (source table, members builder, natural key, surrogate key, tracked columns, output columns)
 MUTABLE_DIMENSIONS = {
     "dim_user": ("bi_users", user_members, "nk_superset_user", "sk_superset_user", USER_TRACKED, USER_DIM),
     "dim_database": ("bi_databases", database_members, "nk_superset_database", "sk_superset_database",
-                              DATABASE_TRACKED, DATABASE_DIM),
-    "dim_dataset": ("bi_datasets", dataset_members, "nk_superset_dataset_details",
-                                     "sk_superset_dataset_details", DATASET_TRACKED, DATASET_DIM),
-    "dim_chart": ("bi_charts", chart_members, "nk_superset_chart_details",
-                                   "sk_superset_chart_details", CHART_TRACKED, CHART_DIM),
+                     DATABASE_TRACKED, DATABASE_DIM),
+    "dim_dataset": ("bi_datasets", dataset_members, "nk_superset_dataset_details", "sk_superset_dataset_details",
+                    DATASET_TRACKED, DATASET_DIM),
+    "dim_chart": ("bi_charts", chart_members, "nk_superset_chart_details", "sk_superset_chart_details",
+                  CHART_TRACKED, CHART_DIM),
 }
 
 
