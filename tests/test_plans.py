@@ -34,9 +34,10 @@ def test_scan_reads_only_needed_columns(src):
 
 @pytest.mark.parametrize("build", [
     lambda s: mining.build_query_tables(mining.build_pending_queries(s.current_log(), None)),
-    lambda s: reports.build_user_sql_feature_profile(s.current_log()),
+    lambda s: reports.build_user_sql_feature_profile(reports.current_flags(s.query_log, "user_id")),
     lambda s: reports.build_repeated_query_texts(s.current_log()),
-    lambda s: activity.build_failed_query_retries(s.current_log()),
+    lambda s: activity.build_failed_query_retries(reports.current_values(
+        s.query_log, "user_id", "database_id", "status", "start_time", activity.normalized_text_key().alias("_text"))),
     lambda s: activity.build_query_concurrency_peak(s.current_log()),
 ])
 def test_no_python_udfs(src, build):
@@ -54,3 +55,17 @@ def test_dense_keys_do_not_number_in_one_partition(spark):
     p = plan(dense_keys(df, "k", "sk", rows_per_bucket=2000))
     window_lines = [line for line in p.splitlines() if "Window [row_number()" in line]
     assert window_lines and all("_bucket" in line for line in window_lines)
+
+
+def test_text_is_reduced_before_the_dedupe_shuffle(src):
+    p = plan(reports.build_user_sql_feature_profile(reports.current_flags(src.query_log, "user_id")))
+    below = p[p.index("Exchange hashpartitioning(id"):]
+    projected = [line for line in below.splitlines() if "Project [" in line][0]
+    passed_through = projected.split("Project [")[1].split("coalesce(")[0]
+    assert "AS has_cte" in projected and "executed_sql" not in passed_through
+
+
+def test_lookup_snapshots_read_only_needed_columns(spark):
+    p = plan(reports.daily_queries_by_database(spark, os.path.join(data_root(), "sf0.001")))
+    scans = [line for line in p.splitlines() if "bi_databases" in line and "ReadSchema" in line]
+    assert all("sqlalchemy_uri" not in line for line in scans)

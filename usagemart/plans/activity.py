@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext
 from usagemart.functions.timefmt import epoch_ms_to_utc
-from usagemart.sources.tables import Sources
+from usagemart.sources.tables import Sources, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")
 RETRY_WINDOW_MS = 600_000
@@ -30,15 +30,17 @@ DAY_MS = 86_400_000
 def build_failed_query_retries(current: DataFrame, window_ms: int = RETRY_WINDOW_MS) -> DataFrame:
     """Per user: failures, and how many were retried with the same SQL within ``window_ms``.
 
+    ``current`` holds user_id, database_id, status, start_time and ``_text``,
+    a key of the normalized SQL (see ``normalized_text_key``).
+
     A failure at t is retried when the same user ran the same normalized SQL on
     the same database at some s with t < s <= t + window_ms.  With buckets of
     width window_ms, such an s lies in t's bucket (then max start of that
     bucket > t) or in the next one (then min start of that bucket <= t + window_ms).
     """
     width = F.lit(window_ms).cast("decimal(20,6)")
-    runs = current.where(F.col("user_id").isNotNull() & F.col("sql").isNotNull() & F.col("start_time").isNotNull()) \
-        .select("user_id", "database_id", "status", "start_time",
-                sqltext.normalize_sql("sql").alias("_text"),
+    runs = current.where(F.col("user_id").isNotNull() & F.col("_text").isNotNull() & F.col("start_time").isNotNull()) \
+        .select("user_id", "database_id", "status", "start_time", "_text",
                 F.floor(F.col("start_time") / width).cast("bigint").alias("_bucket"))
     key = ["user_id", "database_id", "_text"]
     spans = runs.groupBy(*key, "_bucket").agg(F.min("start_time").alias("_min"), F.max("start_time").alias("_max"))
@@ -54,9 +56,22 @@ def build_failed_query_retries(current: DataFrame, window_ms: int = RETRY_WINDOW
         .withColumn("retry_share", F.col("retried").cast("double") / F.col("failures").cast("double"))
 
 
+def normalized_text_key(sql: str = "sql"):
+    """A fixed-size key of the normalized SQL text: SHA-256 plus the length.
+
+    Joining and grouping on it moves 70 bytes per row instead of texts of up
+    to tens of kilobytes.
+    """
+    norm = sqltext.normalize_sql(sql)
+    return F.when(norm.isNotNull(), F.concat(F.sha2(norm, 256), F.lit(":"), F.length(norm).cast("string")))
+
+
 def failed_query_retries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: failed queries and how many were retried with the same SQL within ten minutes."""
-    return build_failed_query_retries(Sources(spark, source_dir).current_log())
+    log = Sources(spark, source_dir).query_log
+    current = current_values(log, "user_id", "database_id", "status", "start_time",
+                             normalized_text_key().alias("_text"))
+    return build_failed_query_retries(current)
 
 
 def build_user_query_sessions(current: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

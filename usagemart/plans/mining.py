@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from usagemart.functions import sqltext
 from usagemart.sources.store import TableStore, fresh_dir
-from usagemart.sources.tables import Sources, current_log, snapshot
+from usagemart.sources.tables import Sources, current_log, current_values, snapshot
 
 QUERY_TABLES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),
@@ -99,8 +99,9 @@ def referenced_tables_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def query_sql_features_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 11 feature flags of each current query's executed SQL, in strict mode."""
-    current = Sources(spark, source_dir).current_log()
-    return current.select("id", *sqltext.feature_flags("executed_sql", strict=True))
+    log = Sources(spark, source_dir).query_log
+    return current_values(log, *sqltext.feature_flags("executed_sql", strict=True)) \
+        .select("id", *sqltext.FEATURE_FLAGS)
 
 
 def build_dataset_lineage(datasets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from usagemart.functions.timefmt import (
     to_local, epoch_ms_to_utc, elapsed_seconds_decimal, elapsed_seconds_double, week_start,
     month_start, iso_weekday, minute_key, minute_label, ntz_literal)
 from usagemart.plans.dimensions import CHART_TYPE_LABELS, chart_type_labels, label_codes
-from usagemart.sources.tables import Sources, snapshot
+from usagemart.sources.tables import Sources, snapshot, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")
 LIMITING_FACTORS = ("QUERY", "DROPDOWN", "QUERY_AND_DROPDOWN")
@@ -62,7 +62,7 @@ def build_daily_queries_by_database(current: DataFrame, databases: DataFrame) ->
 def daily_queries_by_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queries, rows and mean run time per database and New York day."""
     src = Sources(spark, source_dir)
-    return build_daily_queries_by_database(src.current_log(), snapshot(src.databases))
+    return build_daily_queries_by_database(src.current_log(), snapshot(src.databases, columns=["id", "database_name"]))
 
 
 def build_distinct_users_by_database_day(current: DataFrame, approximate: bool = False) -> DataFrame:
@@ -136,7 +136,7 @@ def build_user_query_activity(current: DataFrame, users: DataFrame) -> DataFrame
 def user_query_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: queries, outcomes, rows, run time and first and last activity."""
     src = Sources(spark, source_dir)
-    return build_user_query_activity(src.current_log(), snapshot(src.users))
+    return build_user_query_activity(src.current_log(), snapshot(src.users, columns=["id", "username"]))
 
 
 def build_query_error_rate_by_database(current: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def build_top_users_by_run_time(current: DataFrame, users: DataFrame, k: int = 2
 def top_users_by_run_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty users whose queries ran longest in total."""
     src = Sources(spark, source_dir)
-    return build_top_users_by_run_time(src.current_log(), snapshot(src.users))
+    return build_top_users_by_run_time(src.current_log(), snapshot(src.users, columns=["id", "username"]))
 
 
 def build_limit_hit_rate_by_database(current: DataFrame) -> DataFrame:
@@ -294,24 +294,30 @@ def _flag_counts() -> list[Column]:
 
 
 def build_user_sql_feature_profile(current: DataFrame) -> DataFrame:
-    return current.select("user_id", *sqltext.feature_flags(F.lower("executed_sql"))) \
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("queries"), *_flag_counts())
+    """``current`` holds user_id and the flag columns (see ``current_flags``)."""
+    return current.groupBy("user_id").agg(F.count(F.lit(1)).alias("queries"), *_flag_counts())
+
+
+def current_flags(log: DataFrame, *columns) -> DataFrame:
+    """Current versions with the 11 flags of the lower-cased executed SQL, computed before the shuffle."""
+    return current_values(log, *columns, *sqltext.feature_flags(F.lower("executed_sql")))
 
 
 def user_sql_feature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: queries using each SQL feature."""
-    return build_user_sql_feature_profile(Sources(spark, source_dir).current_log())
+    return build_user_sql_feature_profile(current_flags(Sources(spark, source_dir).query_log, "user_id"))
 
 
 def build_sql_feature_adoption_monthly(current: DataFrame) -> DataFrame:
+    """``current`` holds changed_on and the flag columns (see ``current_flags``)."""
     return current.where(F.col("changed_on").isNotNull()) \
-        .select(month_start(_local_date()).alias("month_start"), *sqltext.feature_flags(F.lower("executed_sql"))) \
+        .select(month_start(_local_date()).alias("month_start"), *sqltext.FEATURE_FLAGS) \
         .groupBy("month_start").agg(F.count(F.lit(1)).alias("queries"), *_flag_counts())
 
 
 def sql_feature_adoption_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per local month: queries using each SQL feature."""
-    return build_sql_feature_adoption_monthly(Sources(spark, source_dir).current_log())
+    return build_sql_feature_adoption_monthly(current_flags(Sources(spark, source_dir).query_log))
 
 
 def build_weekly_active_users(current: DataFrame) -> DataFrame:
@@ -357,7 +363,7 @@ def build_inactive_users(log: DataFrame, users: DataFrame, log_end=DEFAULT_LOG_E
 def inactive_users(spark: SparkSession, source_dir: str, log_end=DEFAULT_LOG_END) -> DataFrame:
     """Active accounts with no query in the 30 days before the end of the log."""
     src = Sources(spark, source_dir)
-    return build_inactive_users(src.query_log, snapshot(src.users), log_end)
+    return build_inactive_users(src.query_log, snapshot(src.users, columns=["id", "username", "active"]), log_end)
 
 
 def build_query_feed_latency(log: DataFrame) -> DataFrame:
@@ -407,7 +413,8 @@ def build_charts_by_creator(charts: DataFrame, users: DataFrame) -> DataFrame:
 def charts_by_creator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: charts created and charts last changed."""
     src = Sources(spark, source_dir)
-    return build_charts_by_creator(snapshot(src.charts), snapshot(src.users))
+    return build_charts_by_creator(snapshot(src.charts, columns=["id", "created_by_fk", "changed_by_fk"]),
+                                   snapshot(src.users, columns=["id", "username"]))
 
 
 def build_dataset_chart_usage(datasets: DataFrame, charts: DataFrame) -> DataFrame:

@@ -28,14 +28,20 @@ def latest_extract_date(extracts: DataFrame):
     return extracts.select(F.max("extract_date")).scalar()
 
 
-def snapshot(extracts: DataFrame, keep_extract_date: bool = False) -> DataFrame:
+def snapshot(extracts: DataFrame, keep_extract_date: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Rows of the newest extract, each identical row once.
 
     The max(extract_date) bound is a scalar subquery, which Spark pushes into
     the parquet scan, so a table partitioned by extract_date reads one extract.
+    ``columns`` (which must include ``id``) projects before the de-duplication,
+    so the scan reads only those columns; rows of one extract with the same id
+    are copies, so this equals projecting afterwards.
     """
-    rows = extracts.where(F.col("extract_date") == latest_extract_date(extracts)).distinct()
-    return rows if keep_extract_date else rows.drop("extract_date")
+    rows = extracts.where(F.col("extract_date") == latest_extract_date(extracts))
+    if columns is not None:
+        rows = rows.select(*columns, *(["extract_date"] if keep_extract_date else []))
+    rows = rows.distinct()
+    return rows if keep_extract_date or columns is not None else rows.drop("extract_date")
 
 
 def extract_at(extracts: DataFrame, extract_date) -> DataFrame:
@@ -72,6 +78,16 @@ def current_log(log: DataFrame) -> DataFrame:
     return latest_versions(log.where(F.col("id").isNotNull()))
 
 
+def current_values(log: DataFrame, *columns) -> DataFrame:
+    """Current versions of only the given columns or expressions.
+
+    The expressions are evaluated on every version before the de-duplication
+    shuffle, so a value derived from long SQL text (a flag, a hash) crosses the
+    network instead of the text itself.
+    """
+    return current_log(log.select("id", "changed_on", "extracted_at", *columns))
+
+
 class Sources:
     """Lazy access to the five landings under one folder."""
 
