@@ -21,7 +21,8 @@ from usagemart.operators import dimension as dim
 from usagemart.operators.keys import dense_keys
 from usagemart.plans.common import replace_table
 from usagemart.sources.store import TableStore, fresh_dir, run_label
-from usagemart.sources.tables import Sources, snapshot, current_log, extract_at, extract_dates, version_order
+from usagemart.sources.tables import (
+    Sources, snapshot, current_log, current_values, extract_at, extract_dates, version_order)
 
 USER_DIM = ["sk_superset_user", "nk_superset_user", "is_deleted", "created_on", "user_email",
             "full_name", "username", "updated_at", "is_active"]
@@ -200,10 +201,19 @@ def build_query_dim_rows(existing: DataFrame | None, batch_versions: DataFrame,
 
 def build_dim_query(current: DataFrame, stamp: Column) -> DataFrame:
     """Query dimension from the current log: dense keys in id order."""
-    keyed = dense_keys(query_members(current), "nk_superset_query_details", "sk_superset_query_details")
+    return build_dim_query_from_members(query_members(current), stamp)
+
+
+def build_dim_query_from_members(members: DataFrame, stamp: Column) -> DataFrame:
+    keyed = dense_keys(members, "nk_superset_query_details", "sk_superset_query_details")
     return keyed.withColumn("updated_at", stamp).select(*QUERY_DIM)
 
 
+def current_query_members(log: DataFrame) -> DataFrame:
+    """Query members of the current log, with flags computed before the de-duplication shuffle."""
+    return current_values(log, *query_member_columns()).drop("id", "changed_on", "extracted_at")
+
+
 def build_dim_query_backfill(log: DataFrame) -> DataFrame:
     """The insert-only query dimension as daily landing batches would grow it, in one pass.
 
@@ -324,7 +334,7 @@ def dim_chart_type(spark: SparkSession, source_dir: str, store_root: str | None
 
 def dim_query(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
     """Replace the query dimension from the current log."""
-    df = build_dim_query(current_log(Sources(spark, source_dir).query_log), run_stamp(run_ts))
+    df = build_dim_query_from_members(current_query_members(Sources(spark, source_dir).query_log), run_stamp(run_ts))
     return replace_table(spark, df, target, "dim_query", cluster_by="nk_superset_query_details")
 
 

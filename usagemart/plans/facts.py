@@ -133,7 +133,8 @@ def fact_queries(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, st
     databases = store.write("dim_database", label,
                             dims.build_first_load("dim_database", snapshot(src.databases), stamp),
                             "nk_superset_database")
-    queries = store.write("dim_query", label, dims.build_dim_query(current, stamp),
+    queries = store.write("dim_query", label,
+                          dims.build_dim_query_from_members(dims.current_query_members(src.query_log), stamp),
                           "nk_superset_query_details")
     fact = build_fact_queries(build_stage_queries(current, stamp), users, databases, queries, stamp)
     store.append("fact_queries", label, fact)
