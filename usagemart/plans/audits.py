@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from usagemart.functions import uri
 from usagemart.operators.keys import dense_keys
+from usagemart.operators.rows import row_fingerprint
 from usagemart.sources.schemas import EXTRACT_TABLES
 from usagemart.sources.tables import Sources, snapshot
 
@@ -27,7 +28,8 @@ def build_source_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
             F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
             F.count_distinct("id").alias("distinct_ids"))
-        distinct_rows = rows.distinct()
+        # Whole rows are compared through their fingerprints, so texts never cross the shuffle.
+        distinct_rows = rows.select("_extract", "id", row_fingerprint(df).alias("_row")).distinct()
         whole = distinct_rows.groupBy(F.col("_extract").alias("_w")).agg(F.count(F.lit(1)).alias("_distinct_rows"))
         conflicts = distinct_rows.where(F.col("id").isNotNull()).groupBy("_extract", "id") \
             .agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1) \
@@ -106,7 +108,8 @@ def build_snapshot_change_classes(name: str, extracts: DataFrame) -> DataFrame:
     """Inserted, updated, deleted and revived ids between consecutive extracts of one table.
 
     Consecutive extracts are paired through a small table of extract dates
-    (one row per nightly extract), so every pair is compared in one join.
+    (one row per nightly extract, so broadcasting it is bounded by the number
+    of extracts), and every pair is compared in one join.
     """
     rows = extracts.distinct()
     attrs = [c for c in rows.columns if c not in ("id", "extract_date")]
@@ -114,14 +117,17 @@ def build_snapshot_change_classes(name: str, extracts: DataFrame) -> DataFrame:
     nxt = dates.select("extract_date",
                        F.lead("extract_date").over(Window.orderBy("extract_date")).alias("_next"))
     first = rows.groupBy("id").agg(F.min("extract_date").alias("_first"))
-    cur = rows.select("id", F.col("extract_date").alias("_e"), *[F.col(a).alias("_c_" + a) for a in attrs]) \
+    # Members are compared through fingerprints of their attributes, so only
+    # (id, extract, fingerprint) crosses the shuffles of the join.
+    printed = rows.select("id", "extract_date", row_fingerprint(rows, attrs).alias("_fp"))
+    cur = printed.select("id", F.col("extract_date").alias("_e"), F.col("_fp").alias("_c")) \
         .withColumn("_in_e", F.lit(True))
-    prev = rows.join(F.broadcast(nxt), "extract_date").where(F.col("_next").isNotNull()) \
-        .select("id", F.col("_next").alias("_e"), *[F.col(a).alias("_p_" + a) for a in attrs]) \
+    prev = printed.join(F.broadcast(nxt), "extract_date").where(F.col("_next").isNotNull()) \
+        .select("id", F.col("_next").alias("_e"), F.col("_fp").alias("_p")) \
         .withColumn("_in_p", F.lit(True))
     later = F.broadcast(nxt.where(F.col("_next").isNotNull()).select(F.col("_next").alias("_e")))
     both = cur.join(later, "_e").join(prev, ["id", "_e"], "full_outer").join(first, "id", "left")
-    diff = reduce(lambda x, y: x | y, [~F.col("_c_" + a).eqNullSafe(F.col("_p_" + a)) for a in attrs], F.lit(False))
+    diff = F.coalesce(F.col("_c") != F.col("_p"), F.lit(False))
     in_e, in_p = F.col("_in_e").isNotNull(), F.col("_in_p").isNotNull()
     cls = (F.when(in_e & ~in_p & (F.col("_e") == F.col("_first")), F.lit("inserted"))
            .when(in_e & ~in_p, F.lit("revived"))

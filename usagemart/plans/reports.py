@@ -17,6 +17,7 @@ from usagemart.functions import sqltext
 from usagemart.functions.timefmt import (
     to_local, epoch_ms_to_utc, elapsed_seconds_decimal, elapsed_seconds_double, week_start,
     month_start, iso_weekday, minute_key, minute_label, ntz_literal)
+from usagemart.operators.rows import row_fingerprint
 from usagemart.plans.dimensions import CHART_TYPE_LABELS, chart_type_labels, label_codes
 from usagemart.sources.tables import Sources, snapshot, current_values
 
@@ -368,8 +369,10 @@ def inactive_users(spark: SparkSession, source_dir: str, log_end=DEFAULT_LOG_END
 
 def build_query_feed_latency(log: DataFrame) -> DataFrame:
     lag = F.timestamp_diff("MICROSECOND", F.col("changed_on"), F.col("extracted_at")).cast("double") / F.lit(1e6)
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_row = copies.select(F.to_date("extracted_at").alias("landed_date"), lag.alias("_lag"), "_n")
+    # Identical rows share their fingerprint, landing day and lag; only those cross the shuffle.
+    rows = log.select(row_fingerprint(log).alias("_row"), F.to_date("extracted_at").alias("landed_date"),
+                      lag.alias("_lag"))
+    per_row = rows.groupBy("_row", "landed_date", "_lag").agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("landed_date").agg(
         F.sum("_n").alias("rows"),
         F.sum(F.when(F.col("_lag") > 3600, F.col("_n")).otherwise(F.lit(0))).alias("late_rows"),
