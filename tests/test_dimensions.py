@@ -131,3 +131,10 @@ def test_incremental_chart_fact_appends_each_chart_once_with_stable_keys(spark,
         stamp = dt.datetime.combine(first_seen[chart_id], dt.time(12))
         local = spark.range(1).select(run_stamp(stamp).alias("s")).first().s
         assert r.updated_at == local and r.count_of_charts == 1
+
+
+def test_dense_keys_on_text_keys_across_buckets(spark):
+    codes = spark.range(0, 3000).select(F.format_string("code_%05d", (F.col("id") * 7919) % 3001).alias("c")).distinct()
+    keyed = dense_keys(codes, "c", "sk", rows_per_bucket=250)
+    got = sorted((r.c, r.sk) for r in keyed.collect())
+    assert got == [(c, i + 1) for i, c in enumerate(sorted(r.c for r in codes.collect()))]

@@ -3,7 +3,7 @@
 ``dense_keys`` numbers rows 1..n (plus an offset) in key order without the
 single-partition window that ``row_number().over(Window.orderBy(key))``
 plans.  The key range is cut at approximate quantiles into buckets of
-similar size; each bucket is numbered by a window partitioned on the bucket,
+similar size (count and quantiles come from one aggregation pass); each bucket is numbered by a window partitioned on the bucket,
 and a bucket's offset is the row count of all lower buckets.  Bucket counts
 are one row per bucket, so only that small table is broadcast.  The result
 does not depend on where the cuts fall, only on the key order.
@@ -15,9 +15,14 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per numbering task; a bucket of this size sorts comfortably in one task.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
+# Quantiles computed for the cut points: up to this many buckets, each cut
+# within 1/QUANTILE_ACCURACY of the rows of its target rank.
+QUANTILE_GRID = 1024
+QUANTILE_ACCURACY = 100_000
 
 
 def _bucket_of(key: Column, cuts: list) -> Column:
@@ -33,6 +38,38 @@ def _bucket_of(key: Column, cuts: list) -> Column:
     return tree(0, len(cuts))
 
 
+def _cut_points(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[int, list]:
+    """Row count and ascending cut points splitting ``order_col`` into buckets of about ``rows_per_bucket``.
+
+    Numeric, date and timestamp keys get the count and a fixed grid of
+    approximate quantiles in one aggregation pass.  Other keys (text) are
+    counted, then cut at evenly spaced values of a sorted sample whose size
+    is bounded by the number of buckets.
+    """
+    dtype = df.schema[order_col].dataType
+    if isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+        stats = df.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx(order_col, grid, QUANTILE_ACCURACY).alias("q")).first()
+        n = stats["n"]
+        buckets = min(QUANTILE_GRID, max(1, math.ceil(n / rows_per_bucket)))
+        if buckets == 1 or not stats["q"]:
+            return n, []
+        step = QUANTILE_GRID / buckets
+        return n, sorted(set(stats["q"][round(i * step) - 1] for i in range(1, buckets)))
+    n = df.count()
+    buckets = min(QUANTILE_GRID, max(1, math.ceil(n / rows_per_bucket)))
+    if buckets == 1:
+        return n, []
+    per_bucket = 64
+    fraction = min(1.0, per_bucket * buckets / n)
+    sample = sorted(r[0] for r in df.select(order_col).sample(fraction=fraction, seed=17).collect()
+                    if r[0] is not None)
+    if not sample:
+        return n, []
+    return n, sorted(set(sample[min(len(sample) - 1, (i * len(sample)) // buckets)] for i in range(1, buckets)))
+
+
 def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: Column | int = 0,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``key_col`` = offset + rank of ``order_col`` (1..n, no gaps).
@@ -41,12 +78,7 @@ def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: Column | int
     column (for example a scalar subquery on the stored maximum key).
     """
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    cuts: list = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001)))
+    n, cuts = _cut_points(df, order_col, rows_per_bucket)
     bucketed = df.withColumn("_bucket", _bucket_of(F.col(order_col), cuts))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

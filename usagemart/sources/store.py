@@ -88,11 +88,12 @@ class TableStore:
     def write(self, table: str, label: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Write ``df`` as version ``label`` of ``table`` and return it read back.
 
-        ``cluster_by`` range-partitions and sorts the output by that column,
-        so readers get tight min/max statistics for the key.
+        ``cluster_by`` hash-partitions the output on that column and sorts each
+        file by it: one shuffle with no sampling pass, each key in one file,
+        and tight row-group statistics for lookups by key.
         """
         if cluster_by is not None:
-            df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+            df = df.repartition(cluster_by).sortWithinPartitions(cluster_by)
         path = self.version_dir(table, label)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
