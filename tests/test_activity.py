@@ -30,3 +30,34 @@ def test_status_transitions(spark, folder):
     got = {(r.database_id, r.from_status, r.to_status): (r.transitions, r.queries)
            for r in activity.query_status_transitions(spark, os.path.join(data_root(), folder)).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}
+
+
+def test_sessions_across_hour_buckets(spark):
+    from decimal import Decimal
+    minute = 60_000
+    # Made-up start times (ms): a long chain every 20 minutes over many hours, an exact
+    # 30-minute gap (same session), a 30 minutes + 1 ms gap (new session), ties, a second user.
+    starts = [(1, i * 20 * minute, "success") for i in range(40)]
+    base = 100 * 60 * minute
+    starts += [(1, base, "failed"), (1, base, "success"), (1, base + 30 * minute, "success"),
+               (1, base + 60 * minute + 1, "timed_out")]
+    starts += [(2, 5 * minute, "success"), (2, 3 * 60 * minute, "failed")]
+    rows = [(i, u, Decimal(t), s) for i, (u, t, s) in enumerate(starts)]
+    df = spark.createDataFrame(rows, "id long, user_id long, start_time decimal(20,6), status string")
+    by_user = {}
+    for i, u, t, s in rows:
+        by_user.setdefault(u, []).append((t, i, s))
+    expected = set()
+    for u, items in by_user.items():
+        items.sort()
+        session = [items[0]]
+        for prev, cur in zip(items, items[1:]):
+            if cur[0] - prev[0] > 1_800_000:
+                expected.add((u, session[0][0], session[-1][0], len(session),
+                              sum(x[2] in ("failed", "timed_out") for x in session)))
+                session = []
+            session.append(cur)
+        expected.add((u, session[0][0], session[-1][0], len(session),
+                      sum(x[2] in ("failed", "timed_out") for x in session)))
+    got = {tuple(r) for r in activity.build_user_query_sessions(df).collect()}
+    assert got == expected

@@ -5,8 +5,8 @@ Each one is exact and avoids pairing queries with each other:
 * retries compare a failure with per-(user, text, database, 10-minute bucket)
   minimum and maximum start times, so a script re-running the same SQL all
   day is pre-aggregated instead of self-joined;
-* sessions use Spark's ``session_window`` aggregation, which merges sessions
-  inside each input partition before the shuffle;
+* sessions are split inside (user, hour) buckets first, and only each
+  bucket's first and last pieces are chained per user afterwards;
 * concurrency is a sweep line whose running count restarts every UTC day
   from the net count carried in from earlier days, so no task sees more than
   one database-day of events.
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext
-from usagemart.functions.timefmt import epoch_ms_to_utc
 from usagemart.sources.tables import Sources, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")
 RETRY_WINDOW_MS = 600_000
 SESSION_GAP_MS = 1_800_000
+SESSION_BUCKET_MS = 3_600_000
 DAY_MS = 86_400_000
 
 
@@ -74,20 +74,45 @@ def failed_query_retries(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_failed_query_retries(current)
 
 
-def build_user_query_sessions(current: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def build_user_query_sessions(current: DataFrame, gap_ms: int = SESSION_GAP_MS,
+                              bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
     """Sessions per user: a gap of more than ``gap_ms`` between query starts opens a new one.
 
-    A session window of gap+1 microsecond merges two starts exactly when they
-    are at most ``gap_ms`` apart (start times have microsecond precision).
+    Two levels, so no task holds more than one user-hour of queries:
+
+    1. Within each (user, hour) bucket, starts are split at gaps into
+       sub-sessions (a window over the bucket).  Consecutive sub-sessions of a
+       bucket are more than ``gap_ms`` apart by construction, so only a
+       bucket's first and last sub-sessions can join a neighbouring bucket.
+    2. Those boundary sub-sessions - at most two per user-hour - are chained
+       per user across buckets; the inner sub-sessions are final as they are.
     """
+    failed = F.col("status").isin(*FAILED_STATUSES)
     runs = current.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()) \
-        .select("user_id", "start_time", "status", epoch_ms_to_utc("start_time").alias("_ts"))
-    gap = f"{gap_ms // 1000} seconds 1 microsecond"
-    return runs.groupBy("user_id", F.session_window("_ts", gap)).agg(
+        .select("user_id", "id", "start_time", failed.alias("_failed"),
+                F.floor(F.col("start_time") / F.lit(bucket_ms)).cast("bigint").alias("_bucket"))
+    gap = F.lit(gap_ms).cast("decimal(20,6)")
+    w1 = Window.partitionBy("user_id", "_bucket").orderBy("start_time", "id")
+    opened = (F.lag("start_time").over(w1).isNull()
+              | ((F.col("start_time") - F.lag("start_time").over(w1)) > gap)).cast("int")
+    numbered = runs.withColumn("_open", opened) \
+        .withColumn("_sub", F.sum("_open").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    subs = numbered.groupBy("user_id", "_bucket", "_sub").agg(
         F.min("start_time").alias("session_start"), F.max("start_time").alias("session_end"),
-        F.count(F.lit(1)).alias("queries"),
-        F.count(F.when(F.col("status").isin(*FAILED_STATUSES), 1)).alias("failures"),
-    ).select("user_id", "session_start", "session_end", "queries", "failures")
+        F.count(F.lit(1)).alias("queries"), F.count(F.when(F.col("_failed"), 1)).alias("failures"))
+    last_sub = F.max("_sub").over(Window.partitionBy("user_id", "_bucket"))
+    subs = subs.withColumn("_edge", (F.col("_sub") == 1) | (F.col("_sub") == last_sub))
+    inner = subs.where(~F.col("_edge")).select("user_id", "session_start", "session_end", "queries", "failures")
+    edges = subs.where(F.col("_edge"))
+    w2 = Window.partitionBy("user_id").orderBy("session_start")
+    chained = edges.withColumn(
+        "_open", (F.lag("session_end").over(w2).isNull()
+                  | ((F.col("session_start") - F.lag("session_end").over(w2)) > gap)).cast("int")) \
+        .withColumn("_chain", F.sum("_open").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = chained.groupBy("user_id", "_chain").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("queries").cast("bigint").alias("queries"), F.sum("failures").cast("bigint").alias("failures"))
+    return inner.unionByName(merged.drop("_chain"))
 
 
 def user_query_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
