@@ -61,3 +61,34 @@ def test_sessions_across_hour_buckets(spark):
                       sum(x[2] in ("failed", "timed_out") for x in session)))
     got = {tuple(r) for r in activity.build_user_query_sessions(df).collect()}
     assert got == expected
+
+
+def test_concurrency_edges(spark):
+    import datetime as dt
+    from decimal import Decimal
+    day, hour = 86_400_000, 3_600_000
+    d0 = 20_000 * day
+    # Made-up run intervals (ms): one ending exactly at midnight, one starting there,
+    # one spanning four days, back-to-back half-open intervals, a zero-length run.
+    intervals = [
+        (1, d0 + 22 * hour, d0 + day), (1, d0 + day, d0 + day + hour), (1, d0 + 23 * hour, d0 + day + 30 * 60_000),
+        (1, d0 + 2 * hour, d0 + 5 * day + hour), (1, d0 + 3 * day + 5, d0 + 3 * day + 10),
+        (1, d0 + 3 * day + 10, d0 + 3 * day + 20), (2, d0, d0), (2, d0 + 5, d0 + 6),
+    ]
+    rows = [(i, db, Decimal(s), Decimal(e)) for i, (db, s, e) in enumerate(intervals)]
+    df = spark.createDataFrame(rows, "id long, database_id long, start_running_time decimal(20,6), end_time decimal(20,6)")
+    expected = {}
+    for db in {r[1] for r in rows}:
+        iv = [(int(s), int(e)) for _, d, s, e in rows if d == db and e > s]
+        days = {dd for s, e in iv for dd in range(s // day, (e - 1) // day + 1)}
+        for dd in days:
+            cands = sorted({dd * day} | {t for s, e in iv for t in (s, e) if dd * day <= t < (dd + 1) * day})
+            counts = [(sum(s <= t < e for s, e in iv), t) for t in cands]
+            peak = max(c for c, _ in counts)
+            if peak > 0:
+                expected[(db, dd)] = (peak, min(t for c, t in counts if c == peak))
+    got = {}
+    for r in activity.build_query_concurrency_peak(df).collect():
+        dd = (r.day - dt.date(1970, 1, 1)).days
+        got[(r.database_id, dd)] = (r.peak_running, int(r.peak_at))
+    assert got == expected

@@ -7,9 +7,9 @@ Each one is exact and avoids pairing queries with each other:
   day is pre-aggregated instead of self-joined;
 * sessions are split inside (user, hour) buckets first, and only each
   bucket's first and last pieces are chained per user afterwards;
-* concurrency is a sweep line whose running count restarts every UTC day
-  from the net count carried in from earlier days, so no task sees more than
-  one database-day of events.
+* concurrency is a sweep line whose running count restarts every UTC hour
+  from the net count carried in from earlier hours, so no task sees more than
+  one database-hour of events.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ RETRY_WINDOW_MS = 600_000
 SESSION_GAP_MS = 1_800_000
 SESSION_BUCKET_MS = 3_600_000
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def build_failed_query_retries(current: DataFrame, window_ms: int = RETRY_WINDOW_MS) -> DataFrame:
@@ -124,43 +125,53 @@ def build_query_concurrency_peak(current: DataFrame) -> DataFrame:
     """Peak number of running queries per database and UTC day, and when it first held.
 
     Intervals are [start_running_time, end_time).  Events (+1 at a start, -1
-    at an end) are grouped by database and UTC day; a prefix sum over the
-    per-day net counts gives the count carried into each day, and a running
-    sum within the day gives the count at each event time.  Days covered by a
-    long query without any event of their own get the carried count from
-    midnight.
+    at an end) are grouped by database and UTC hour.  The count carried into
+    an hour is the net of all earlier days (a prefix over one row per
+    database-day) plus the net of the earlier hours of its day (at most 23
+    rows); a running sum within the hour gives the count at each event time,
+    so no task sees more than one database-hour of events.  Midnight of each
+    event day is a candidate with the count carried into the day.  Days
+    covered by a long query without any event of their own get the count left
+    at the end of the previous event day, from midnight.
     """
-    day = lambda t: F.floor(t / F.lit(DAY_MS)).cast("bigint")
+    as_bucket = lambda t, width: F.floor(t / F.lit(width)).cast("bigint")
     iv = current.where(F.col("start_running_time").isNotNull() & F.col("end_time").isNotNull()
                        & (F.col("end_time") > F.col("start_running_time"))) \
         .select("database_id", F.col("start_running_time").alias("_s"), F.col("end_time").alias("_e"))
     events = iv.select("database_id", F.col("_s").alias("_t"), F.lit(1).alias("_d")) \
         .unionByName(iv.select("database_id", F.col("_e").alias("_t"), F.lit(-1).alias("_d"))) \
-        .withColumn("_day", day(F.col("_t")))
-    per_day = events.groupBy("database_id", "_day").agg(F.sum("_d").alias("_net"))
+        .withColumn("_day", as_bucket(F.col("_t"), DAY_MS)).withColumn("_hour", as_bucket(F.col("_t"), HOUR_MS))
+    day_start = (F.col("_day") * F.lit(DAY_MS)).cast("decimal(20,6)")
+    per_day = events.groupBy("database_id", "_day").agg(
+        F.sum("_d").alias("_net"), F.sum(F.when(F.col("_t") == day_start, F.col("_d")).otherwise(0)).alias("_at_midnight"))
     w_days = Window.partitionBy("database_id").orderBy("_day")
-    carried = per_day.select(
-        "database_id", "_day", "_net",
-        F.coalesce(F.sum("_net").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"),
+    days = per_day.select(
+        "database_id", "_day", "_net", "_at_midnight",
+        F.coalesce(F.sum("_net").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry_day"),
         F.lead("_day").over(w_days).alias("_next_day"))
-    day_start = (F.col("_day") * F.lit(DAY_MS)).cast("decimal(20,6)")
-    # One zero-delta event at midnight of every event day, so the carried count is a candidate.
-    midnights = carried.select("database_id", "_day", day_start.alias("_t"), F.lit(0).alias("_d"))
-    all_events = events.select("database_id", "_day", "_t", "_d").unionByName(midnights)
-    w_in_day = Window.partitionBy("database_id", "_day").orderBy("_t") \
+    per_hour = events.groupBy("database_id", "_day", "_hour").agg(F.sum("_d").alias("_hour_net"))
+    w_hours = Window.partitionBy("database_id", "_day").orderBy("_hour")
+    hours = per_hour.join(days.select("database_id", "_day", "_carry_day"), ["database_id", "_day"]).select(
+        "database_id", "_hour",
+        (F.col("_carry_day") + F.coalesce(F.sum("_hour_net").over(w_hours.rowsBetween(Window.unboundedPreceding, -1)),
+                                          F.lit(0))).alias("_carry_hour"))
+    w_in_hour = Window.partitionBy("database_id", "_hour").orderBy("_t") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = all_events.withColumn("_run", F.sum("_d").over(w_in_day)) \
-        .join(carried.select("database_id", "_day", "_carry"), ["database_id", "_day"]) \
-        .withColumn("_count", F.col("_carry") + F.col("_run"))
-    peaks = counted.groupBy("database_id", "_day").agg(
+    at_events = events.withColumn("_run", F.sum("_d").over(w_in_hour)) \
+        .join(hours, ["database_id", "_hour"]) \
+        .select("database_id", "_day", "_t", (F.col("_carry_hour") + F.col("_run")).alias("_count"))
+    at_midnight = days.select("database_id", "_day", day_start.alias("_t"),
+                              (F.col("_carry_day") + F.col("_at_midnight")).alias("_count"))
+    peaks = at_events.unionByName(at_midnight).groupBy("database_id", "_day").agg(
         F.max(F.struct("_count", (-F.col("_t")).alias("_neg_t"))).alias("_best"))
     event_days = peaks.select("database_id", "_day", F.col("_best._count").alias("peak_running"),
                               (-F.col("_best._neg_t")).alias("peak_at"))
-    # Days strictly between two event days inherit the count left at the end of the earlier day.
-    gaps = carried.where((F.col("_carry") + F.col("_net") > 0) & (F.col("_next_day") > F.col("_day") + 1)) \
+    # Days strictly between two event days keep the count left at the end of the earlier day.
+    left = F.col("_carry_day") + F.col("_net")
+    gap_days = days.where((left > 0) & (F.col("_next_day") > F.col("_day") + 1)) \
         .select("database_id", F.explode(F.sequence(F.col("_day") + 1, F.col("_next_day") - 1)).alias("_day"),
-                (F.col("_carry") + F.col("_net")).alias("peak_running"))
-    gap_days = gaps.select("database_id", "_day", "peak_running", (F.col("_day") * F.lit(DAY_MS)).cast("decimal(20,6)").alias("peak_at"))
+                left.alias("peak_running")) \
+        .withColumn("peak_at", day_start)
     out = event_days.unionByName(gap_days).where(F.col("peak_running") > 0)
     return out.select("database_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day").cast("int")).alias("day"),
                       F.col("peak_running").cast("bigint").alias("peak_running"),
