@@ -1,7 +1,6 @@
 """Worked cases of SQL-text cleaning, feature flags and table extraction."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext, uri
 from usagemart.plans.mining import build_query_tables, build_dataset_lineage

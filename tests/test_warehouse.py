@@ -1,12 +1,11 @@
 """Whole-warehouse runs: dependency order, restartable runs and full refresh."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from usagemart.plans import warehouse
-from usagemart.sources.store import TableStore, run_label
+from usagemart.sources.store import run_label
 from usagemart.sources.tables import Sources
 
 from conftest import data_root

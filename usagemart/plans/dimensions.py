@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext
@@ -22,7 +22,7 @@ from usagemart.operators.keys import dense_keys
 from usagemart.plans.common import replace_table
 from usagemart.sources.store import TableStore, fresh_dir, run_label
 from usagemart.sources.tables import (
-    Sources, snapshot, current_log, current_values, extract_at, extract_dates, version_order)
+    Sources, snapshot, current_values, extract_at, extract_dates, first_batch_versions)
 
 USER_DIM = ["sk_superset_user", "nk_superset_user", "is_deleted", "created_on", "user_email",
             "full_name", "username", "updated_at", "is_active"]
@@ -223,12 +223,7 @@ def build_dim_query_backfill(log: DataFrame) -> DataFrame:
     a batch, so the key order is (first landing day, id).  The stamp is the
     New York time of the end of that landing day.
     """
-    rows = log.where(F.col("id").isNotNull()).withColumn("_day", F.to_date("extracted_at"))
-    first_day = F.min("_day").over(Window.partitionBy("id"))
-    in_first = rows.withColumn("_first", first_day).where(F.col("_day") == F.col("_first"))
-    w = Window.partitionBy("id").orderBy(*version_order())
-    chosen = in_first.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-    members = chosen.select(*query_member_columns(), "_day")
+    members = first_batch_versions(log).select(*query_member_columns(), "_day")
     # Keys follow (first landing day, id): both packed into one sortable decimal
     # so the bucketed numbering of dense_keys applies unchanged.
     packed = (F.datediff("_day", F.lit("1970-01-01")).cast("decimal(38,0)") * F.lit(str(10 ** 20)).cast("decimal(38,0)")

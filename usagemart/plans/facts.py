@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemart.functions.timefmt import (
-    DEFAULT_RUN_TS, run_stamp, to_local, minute_key, elapsed_seconds_decimal, noon_stamp)
+    DEFAULT_RUN_TS, run_stamp, to_local, elapsed_seconds_decimal, noon_stamp)
 from usagemart.operators.incremental import unseen
 from usagemart.operators.keys import lookup_key
 from usagemart.plans import dimensions as dims
 from usagemart.plans.staging import build_stage_queries
 from usagemart.sources.store import TableStore, fresh_dir, run_label
-from usagemart.sources.tables import Sources, snapshot, current_log, extract_at, extract_dates, version_order
+from usagemart.sources.tables import Sources, snapshot, current_log, extract_at, extract_dates, first_batch_versions
 
 FACT_QUERIES = ["sk_executed_date", "sk_time", "sk_superset_user", "sk_superset_database",
                 "sk_superset_query_details", "total_rows", "average_rows", "average_execution_time",
@@ -158,11 +158,7 @@ def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: s
                             "nk_superset_database")
     queries = store.write("dim_query", label, dims.build_dim_query_backfill(src.query_log),
                           "nk_superset_query_details")
-    log = src.query_log.where(F.col("id").isNotNull()).withColumn("_day", F.to_date("extracted_at"))
-    in_first = log.withColumn("_first", F.min("_day").over(Window.partitionBy("id"))) \
-        .where(F.col("_day") == F.col("_first"))
-    chosen = in_first.withColumn("_v", F.row_number().over(Window.partitionBy("id").orderBy(*version_order()))) \
-        .where(F.col("_v") == 1)
+    chosen = first_batch_versions(src.query_log)
     staged = chosen.select("id", "user_id", "database_id", "rows", "start_running_time", "end_time", "_day",
                            to_local("changed_on").alias("changed_on"))
     rows = query_fact_rows(staged, users, databases, queries, keep=("_day",))

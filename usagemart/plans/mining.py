@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from usagemart.functions import sqltext
 from usagemart.sources.store import TableStore, fresh_dir
-from usagemart.sources.tables import Sources, current_log, current_values, snapshot
+from usagemart.sources.tables import Sources, current_values, snapshot
 
 QUERY_TABLES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),

@@ -18,7 +18,7 @@ from usagemart.functions.timefmt import (
     to_local, epoch_ms_to_utc, elapsed_seconds_decimal, elapsed_seconds_double, week_start,
     month_start, iso_weekday, minute_key, minute_label, ntz_literal)
 from usagemart.operators.rows import row_fingerprint
-from usagemart.plans.dimensions import CHART_TYPE_LABELS, chart_type_labels, label_codes
+from usagemart.plans.dimensions import chart_type_labels, label_codes
 from usagemart.sources.tables import Sources, snapshot, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, to_local, noon_stamp
+from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, noon_stamp
 from usagemart.plans import dimensions as dims
 from usagemart.plans import facts, mining, staging
 from usagemart.plans.audits import build_source_key_audit, assert_no_conflicting_ids

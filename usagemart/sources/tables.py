@@ -73,6 +73,19 @@ def latest_versions(log: DataFrame, key: str = "id") -> DataFrame:
     return log.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
+def first_batch_versions(log: DataFrame) -> DataFrame:
+    """Per query id, its newest version among the rows of its first landing day.
+
+    Adds ``_day``, the UTC landing day.  This is the version a daily batch
+    load sees when it first meets the id.  One ranked window (landing day
+    first, then the version order), so Spark keeps one row per id in each
+    map task before the shuffle, however many versions a query has.
+    """
+    rows = log.where(F.col("id").isNotNull()).withColumn("_day", F.to_date("extracted_at"))
+    w = Window.partitionBy("id").orderBy(F.col("_day").asc(), *version_order())
+    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+
+
 def current_log(log: DataFrame) -> DataFrame:
     """The current query log: one row per non-NULL query id, its newest version."""
     return latest_versions(log.where(F.col("id").isNotNull()))
