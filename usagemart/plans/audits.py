@@ -99,7 +99,9 @@ def build_orphan_references(rows: dict[str, DataFrame], targets: dict[str, DataF
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Referential-integrity audit of every reference column against the newest extracts."""
     src = Sources(spark, source_dir)
-    snaps = {name: snapshot(src.raw(name)) for name in EXTRACT_TABLES}
+    needed = {"bi_users": ["id"], "bi_databases": ["id"], "bi_datasets": ["id", "created_by_fk", "database_id"],
+              "bi_charts": ["id", "created_by_fk", "changed_by_fk", "datasource_id", "datasource_type"]}
+    snaps = {name: snapshot(src.raw(name), columns=cols) for name, cols in needed.items()}
     rows = dict(snaps, bi_query_log=src.current_log())
     return build_orphan_references(rows, snaps)
 
@@ -150,7 +152,8 @@ def build_connection_uri_audit(databases: DataFrame) -> DataFrame:
 
 def connection_uri_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connections whose URI exposes a password, with a masked URI for each."""
-    return build_connection_uri_audit(snapshot(Sources(spark, source_dir).databases))
+    return build_connection_uri_audit(
+        snapshot(Sources(spark, source_dir).databases, columns=["id", "database_name", "sqlalchemy_uri"]))
 
 
 def dense_query_keys(spark: SparkSession, source_dir: str) -> DataFrame:

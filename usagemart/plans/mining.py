@@ -113,7 +113,7 @@ def build_dataset_lineage(datasets: DataFrame) -> DataFrame:
 
 def dataset_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse tables named by the SQL of each SQL-backed dataset, in first-seen order."""
-    return build_dataset_lineage(snapshot(Sources(spark, source_dir).datasets))
+    return build_dataset_lineage(snapshot(Sources(spark, source_dir).datasets, columns=["id", "sql"]))
 
 
 def build_chart_table_lineage(charts: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def build_chart_table_lineage(charts: DataFrame, datasets: DataFrame) -> DataFra
 def chart_table_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each chart traced through its dataset to the warehouse tables it reads."""
     src = Sources(spark, source_dir)
-    return build_chart_table_lineage(snapshot(src.charts), snapshot(src.datasets))
+    return build_chart_table_lineage(snapshot(src.charts, columns=["id", "datasource_type", "datasource_id"]),
+                                     snapshot(src.datasets, columns=["id", "sql", "schema", "table_name"]))
 
 
 def build_extraction_quality(current: DataFrame, mined: DataFrame) -> DataFrame:

@@ -399,7 +399,8 @@ def build_charts_by_type(charts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def charts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Charts, creators and datasets per chart type, with the type's display label."""
-    return build_charts_by_type(snapshot(Sources(spark, source_dir).charts), chart_type_labels(spark))
+    charts = snapshot(Sources(spark, source_dir).charts, columns=["id", "viz_type", "created_by_fk", "datasource_id"])
+    return build_charts_by_type(charts, chart_type_labels(spark))
 
 
 def build_charts_by_creator(charts: DataFrame, users: DataFrame) -> DataFrame:
@@ -433,7 +434,8 @@ def build_dataset_chart_usage(datasets: DataFrame, charts: DataFrame) -> DataFra
 def dataset_chart_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Charts and chart types per dataset, datasets without charts included."""
     src = Sources(spark, source_dir)
-    return build_dataset_chart_usage(snapshot(src.datasets), snapshot(src.charts))
+    return build_dataset_chart_usage(snapshot(src.datasets, columns=["id", "table_name", "database_id"]),
+                                     snapshot(src.charts, columns=["id", "datasource_id", "datasource_type", "viz_type"]))
 
 
 def build_database_usage_summary(databases: DataFrame, current: DataFrame, datasets: DataFrame,
@@ -456,8 +458,10 @@ def build_database_usage_summary(databases: DataFrame, current: DataFrame, datas
 def database_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per database connection: queries and users, datasets on it and charts on those datasets."""
     src = Sources(spark, source_dir)
-    return build_database_usage_summary(snapshot(src.databases), src.current_log(), snapshot(src.datasets),
-                                        snapshot(src.charts))
+    return build_database_usage_summary(
+        snapshot(src.databases, columns=["id", "database_name"]), src.current_log(),
+        snapshot(src.datasets, columns=["id", "database_id"]),
+        snapshot(src.charts, columns=["id", "datasource_type", "datasource_id"]))
 
 
 def build_virtual_vs_physical_datasets(datasets: DataFrame) -> DataFrame:
@@ -473,7 +477,8 @@ def build_virtual_vs_physical_datasets(datasets: DataFrame) -> DataFrame:
 
 def virtual_vs_physical_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Physical, virtual, SQL-backed and templated datasets per database."""
-    return build_virtual_vs_physical_datasets(snapshot(Sources(spark, source_dir).datasets))
+    return build_virtual_vs_physical_datasets(
+        snapshot(Sources(spark, source_dir).datasets, columns=["id", "database_id", "is_sqllab_view", "sql"]))
 
 
 def build_chart_edit_activity(charts: DataFrame) -> DataFrame:
@@ -492,4 +497,5 @@ def build_chart_edit_activity(charts: DataFrame) -> DataFrame:
 
 def chart_edit_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per local month: charts created and charts last edited, with distinct editors."""
-    return build_chart_edit_activity(snapshot(Sources(spark, source_dir).charts))
+    return build_chart_edit_activity(snapshot(Sources(spark, source_dir).charts,
+                                              columns=["id", "created_on", "changed_on", "changed_by_fk"]))
