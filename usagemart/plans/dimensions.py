@@ -172,6 +172,26 @@ MUTABLE_DIMENSIONS = {
 }
 
 
+# Source columns each mutable dimension reads from its extract.
+SOURCE_COLUMNS = {
+    "dim_user": ["id", "created_on", "email", "first_name", "last_name", "username", "active"],
+    "dim_database": ["id", "database_name", "allow_run_async", "cache_timeout", "configuration_method",
+                     "expose_in_sqllab", "sqlalchemy_uri", "force_ctas_schema", "created_on"],
+    "dim_dataset": ["id", "is_sqllab_view", "table_name", "schema", "sql", "changed_on"],
+    "dim_chart": ["id", "slice_name", "description"],
+}
+
+
+def dimension_snapshot(src: Sources, name: str) -> DataFrame:
+    """The newest extract of a dimension's source table, only the columns it reads."""
+    return snapshot(src.raw(MUTABLE_DIMENSIONS[name][0]), columns=SOURCE_COLUMNS[name])
+
+
+def dimension_extract(src: Sources, name: str, day) -> DataFrame:
+    """One extract of a dimension's source table, only the columns it reads."""
+    return extract_at(src.raw(MUTABLE_DIMENSIONS[name][0]), day, columns=SOURCE_COLUMNS[name])
+
+
 def build_first_load(name: str, extract_rows: DataFrame, stamp: Column) -> DataFrame:
     """First load of mutable dimension ``name`` from one extract's rows."""
     _, members, nk, sk, _, columns = MUTABLE_DIMENSIONS[name]
@@ -239,8 +259,8 @@ def build_dim_query_backfill(log: DataFrame) -> DataFrame:
 
 def _first_load_job(name: str):
     def job(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
-        table, _, nk, _, _, _ = MUTABLE_DIMENSIONS[name]
-        df = build_first_load(name, snapshot(Sources(spark, source_dir).raw(table)), run_stamp(run_ts))
+        nk = MUTABLE_DIMENSIONS[name][2]
+        df = build_first_load(name, dimension_snapshot(Sources(spark, source_dir), name), run_stamp(run_ts))
         return replace_table(spark, df, target, name, cluster_by=nk)
     return job
 
@@ -280,10 +300,10 @@ def replay_sync(spark: SparkSession, source_dir: str, name: str, store_root: str
     dimension the previous run wrote, so lineage stays one run long.
     """
     store = TableStore(spark, store_root or fresh_dir(spark, name))
-    extracts = Sources(spark, source_dir).raw(MUTABLE_DIMENSIONS[name][0])
+    src = Sources(spark, source_dir)
     result = None
-    for day in extract_dates(extracts):
-        result = sync_run(store, name, extract_at(extracts, day), noon_stamp(day))
+    for day in extract_dates(src.raw(MUTABLE_DIMENSIONS[name][0])):
+        result = sync_run(store, name, dimension_extract(src, name, day), noon_stamp(day))
     return result
 
 
@@ -323,7 +343,7 @@ def dim_chart_type(spark: SparkSession, source_dir: str, store_root: str | None
     labels = chart_type_labels(spark)
     result = None
     for day in extract_dates(charts):
-        result = chart_type_run(store, extract_at(charts, day), labels, noon_stamp(day))
+        result = chart_type_run(store, extract_at(charts, day, columns=["id", "viz_type"]), labels, noon_stamp(day))
     return result
 
 

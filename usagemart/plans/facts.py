@@ -31,6 +31,9 @@ FACT_CHARTS = ["sk_created_date", "sk_created_time", "sk_changed_date", "sk_chan
                "sk_superset_dataset_details", "sk_superset_chart_type", "sk_superset_chart_details",
                "count_of_charts", "updated_at"]
 _QUERY_KEYS = FACT_QUERIES[:5]
+# Chart columns the chart fact reads.
+CHART_FACT_SOURCE_COLUMNS = ["id", "viz_type", "datasource_id", "created_by_fk", "changed_by_fk", "created_on",
+                             "changed_on"]
 
 
 def minute_keys(df: DataFrame, local_ts: str, time_dim: DataFrame, out_col: str) -> DataFrame:
@@ -129,9 +132,10 @@ def fact_queries(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, st
     label, stamp = run_label(run_ts), run_stamp(run_ts)
     current = current_log(src.query_log)
     users = store.write("dim_user", label,
-                        dims.build_first_load("dim_user", snapshot(src.users), stamp), "nk_superset_user")
+                        dims.build_first_load("dim_user", dims.dimension_snapshot(src, "dim_user"), stamp),
+                        "nk_superset_user")
     databases = store.write("dim_database", label,
-                            dims.build_first_load("dim_database", snapshot(src.databases), stamp),
+                            dims.build_first_load("dim_database", dims.dimension_snapshot(src, "dim_database"), stamp),
                             "nk_superset_database")
     queries = store.write("dim_query", label,
                           dims.build_dim_query_from_members(dims.current_query_members(src.query_log), stamp),
@@ -152,9 +156,10 @@ def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: s
     store = TableStore(spark, store_root or fresh_dir(spark, "fact_queries_incremental"))
     label, stamp = run_label(DEFAULT_RUN_TS), run_stamp(DEFAULT_RUN_TS)
     users = store.write("dim_user", label,
-                        dims.build_first_load("dim_user", snapshot(src.users), stamp), "nk_superset_user")
+                        dims.build_first_load("dim_user", dims.dimension_snapshot(src, "dim_user"), stamp),
+                        "nk_superset_user")
     databases = store.write("dim_database", label,
-                            dims.build_first_load("dim_database", snapshot(src.databases), stamp),
+                            dims.build_first_load("dim_database", dims.dimension_snapshot(src, "dim_database"), stamp),
                             "nk_superset_database")
     queries = store.write("dim_query", label, dims.build_dim_query_backfill(src.query_log),
                           "nk_superset_query_details")
@@ -177,10 +182,11 @@ def fact_charts(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, sto
     src = Sources(spark, source_dir)
     store = TableStore(spark, store_root or fresh_dir(spark, "fact_charts"))
     label, stamp = run_label(run_ts), run_stamp(run_ts)
-    charts, datasets = snapshot(src.charts), snapshot(src.datasets)
+    charts = snapshot(src.charts, columns=CHART_FACT_SOURCE_COLUMNS)
+    datasets = snapshot(src.datasets, columns=["id", "database_id"])
     stored = {}
-    for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
-        stored[name] = store.write(name, label, dims.build_first_load(name, snapshot(src.raw(table)), stamp), nk)
+    for name, (_, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
+        stored[name] = store.write(name, label, dims.build_first_load(name, dims.dimension_snapshot(src, name), stamp), nk)
     types = dims.dim_chart_type(spark, source_dir, store_root=store.root)
     fact = build_fact_charts(charts, datasets, stored["dim_user"], stored["dim_database"],
                              stored["dim_dataset"], stored["dim_chart"],
@@ -194,11 +200,11 @@ def chart_fact_run(store: TableStore, src: Sources, day: _dt.date, labels: DataF
     stamp_ts = noon_stamp(day)
     label, stamp = run_label(stamp_ts), run_stamp(stamp_ts)
     current = {}
-    for name, (table, _, _, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
-        current[name] = dims.sync_run(store, name, extract_at(src.raw(table), day), stamp_ts)
-    charts = extract_at(src.charts, day)
+    for name in dims.MUTABLE_DIMENSIONS:
+        current[name] = dims.sync_run(store, name, dims.dimension_extract(src, name, day), stamp_ts)
+    charts = extract_at(src.charts, day, columns=CHART_FACT_SOURCE_COLUMNS)
     types = dims.chart_type_run(store, charts, labels, stamp_ts)
-    rows = build_fact_charts(charts, extract_at(src.datasets, day), current["dim_user"],
+    rows = build_fact_charts(charts, extract_at(src.datasets, day, columns=["id", "database_id"]), current["dim_user"],
                              current["dim_database"], current["dim_dataset"],
                              current["dim_chart"], types, stamp)
     store.append("fact_charts", label,

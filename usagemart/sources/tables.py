@@ -44,9 +44,11 @@ def snapshot(extracts: DataFrame, keep_extract_date: bool = False, columns: list
     return rows if keep_extract_date or columns is not None else rows.drop("extract_date")
 
 
-def extract_at(extracts: DataFrame, extract_date) -> DataFrame:
-    """Rows of one given extract (a ``datetime.date`` or column), each identical row once."""
-    return extracts.where(F.col("extract_date") == F.lit(extract_date)).drop("extract_date").distinct()
+def extract_at(extracts: DataFrame, extract_date, columns: list[str] | None = None) -> DataFrame:
+    """Rows of one given extract, each identical row once (``columns`` as in ``snapshot``)."""
+    rows = extracts.where(F.col("extract_date") == F.lit(extract_date))
+    rows = rows.drop("extract_date") if columns is None else rows.select(*columns)
+    return rows.distinct()
 
 
 def extract_dates(extracts: DataFrame) -> list:
