@@ -82,8 +82,10 @@ class TableStore:
             return None
         return self.read_version(table, newest)
 
-    def read_version(self, table: str, label: str) -> DataFrame:
-        return self.spark.read.parquet(self.version_dir(table, label))
+    def read_version(self, table: str, label: str, schema=None) -> DataFrame:
+        """One version; pass ``schema`` when the version may hold no rows (an empty partitioned write)."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.version_dir(table, label))
 
     def write(self, table: str, label: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Write ``df`` as version ``label`` of ``table`` and return it read back.
@@ -98,9 +100,16 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def append(self, table: str, label: str, df: DataFrame) -> None:
-        """Add ``df`` as version ``label`` of an append-only table (one folder per run)."""
-        df.write.mode("overwrite").parquet(self.version_dir(table, label))
+    def append(self, table: str, label: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Add ``df`` as version ``label`` of an append-only table (one folder per run).
+
+        ``partition_by`` splits the version into sub-folders by that column, so
+        readers filtering on it list and read only the matching folders.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.version_dir(table, label))
 
     def read_all(self, table: str, before: str | None = None) -> DataFrame | None:
         """Every version of an append-only table (labels < ``before`` when given), without the run column."""
