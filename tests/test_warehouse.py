@@ -52,3 +52,19 @@ def test_full_refresh_drops_deleted_members(spark, scratch):
     live = Sources(spark, source).users
     latest = live.where(F.col("extract_date") == live.agg(F.max("extract_date")).first()[0])
     assert counts["dim_user"] == latest.select("id").distinct().count()
+
+
+def test_load_stops_on_conflicting_ids(spark):
+    import pytest
+    from usagemart.plans.audits import ConflictingKeysError, assert_no_conflicting_ids, build_source_key_audit
+    import datetime as dt
+    # Made-up extract: id 2 is delivered twice with different names; id 1 twice identically.
+    users = spark.createDataFrame(
+        [(1, "a", dt.date(2024, 1, 1)), (1, "a", dt.date(2024, 1, 1)), (2, "b", dt.date(2024, 1, 1)),
+         (2, "B", dt.date(2024, 1, 1))], "id long, username string, extract_date date")
+    audit = build_source_key_audit({"bi_users": users})
+    row = audit.first()
+    assert (row.row_count, row.distinct_ids, row.identical_repeats, row.conflicting_ids) == (4, 2, 1, 1)
+    with pytest.raises(ConflictingKeysError):
+        assert_no_conflicting_ids(audit)
+    assert_no_conflicting_ids(build_source_key_audit({"bi_users": users.where("username != 'B'")}))

@@ -95,14 +95,22 @@ def build_stage_queries_backfill(log: DataFrame) -> DataFrame:
 def upsert_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert raw log versions by id: an incoming version replaces a stored one only if newer.
 
-    Both sides carry ``changed_on`` and ``extracted_at`` in UTC.  The union is
-    reduced to one row per id with the same ordering as ``current_log``; the
-    stored row wins ties, so replaying a batch changes nothing.
+    Both sides carry ``changed_on`` and ``extracted_at`` in UTC.  Only stored
+    rows whose id occurs in the batch are ranked against the batch (same
+    ordering as ``current_log``, the stored row winning ties, so replaying a
+    batch changes nothing); the other stored rows pass through without a
+    shuffle when the batch's id list is small enough to broadcast.
     """
     incoming = batch.where(F.col("id").isNotNull()).withColumn("_stored", F.lit(0))
-    rows = incoming if stored is None else stored.withColumn("_stored", F.lit(1)).unionByName(incoming)
     w = Window.partitionBy("id").orderBy(*version_order(), F.col("_stored").desc())
-    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "_stored")
+    if stored is None:
+        return incoming.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "_stored")
+    ids = incoming.select("id").distinct()
+    untouched = stored.join(ids, "id", "left_anti")
+    touched = stored.join(ids, "id", "left_semi").withColumn("_stored", F.lit(1))
+    winners = touched.unionByName(incoming).withColumn("_v", F.row_number().over(w)) \
+        .where(F.col("_v") == 1).drop("_v", "_stored")
+    return untouched.unionByName(winners)
 
 
 # Jobs ------------------------------------------------------------------------
