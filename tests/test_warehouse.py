@@ -25,7 +25,9 @@ def test_nightly_runs_are_idempotent_and_keep_keys(spark, scratch):
     src = Sources(spark, source)
     schedule = warehouse.run_schedule(src)
     wh = warehouse.Warehouse(spark, scratch)
-    store = wh.generation(run_label(schedule[0][0]))
+    assert wh.latest_generation() is None
+    store = wh.start_generation(run_label(schedule[0][0]))
+    assert wh.latest_generation().root == store.root
     previous = None
     for run_ts, day in schedule:
         warehouse.nightly_run(spark, src, store, run_ts, previous, day)
@@ -68,3 +70,18 @@ def test_load_stops_on_conflicting_ids(spark):
     with pytest.raises(ConflictingKeysError):
         assert_no_conflicting_ids(audit)
     assert_no_conflicting_ids(build_source_key_audit({"bi_users": users.where("username != 'B'")}))
+
+
+def test_nightly_run_after_first_load_continues_the_generation(spark, scratch):
+    import datetime as dt
+    source = os.path.join(data_root(), "sf0.001")
+    warehouse.warehouse_first_load(spark, source, scratch)
+    wh = warehouse.Warehouse(spark, scratch)
+    store = wh.latest_generation()
+    before = {t: wh.read(store, t).count() for t in (warehouse.QUERY_FACT, warehouse.QUERY_DIM, "dim_user")}
+    # A later log-only run over everything landed so far adds nothing new.
+    src = Sources(spark, source)
+    last = src.query_log.agg(F.max("extracted_at")).first()[0]
+    warehouse.nightly_run(spark, src, store, last + dt.timedelta(days=1), None, None)
+    after = {t: wh.read(store, t).count() for t in before}
+    assert after == before

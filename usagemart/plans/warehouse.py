@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,21 @@ class Warehouse:
     def generation(self, label: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/gen={label}")
 
+    def start_generation(self, label: str) -> TableStore:
+        """Record generation ``label`` as the newest and return its store (idempotent)."""
+        row = self.spark.range(1).select(F.lit(label).alias("label"))
+        row.write.mode("overwrite").parquet(f"{self.root}/_generations/label={label}")
+        return self.generation(label)
+
+    def latest_generation(self) -> TableStore | None:
+        """Store of the newest recorded generation, or None for an empty root."""
+        try:
+            labels = self.spark.read.parquet(f"{self.root}/_generations")
+        except AnalysisException:
+            return None
+        newest = labels.agg(F.max("label")).first()[0]
+        return None if newest is None else self.generation(newest)
+
     def read(self, store: TableStore, table: str) -> DataFrame | None:
         return store.read_all(table) if table in APPEND_ONLY else store.read_latest(table)
 
@@ -99,7 +115,7 @@ def load_generation(spark: SparkSession, src: Sources, store: TableStore, run_ts
 def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Start a warehouse generation at ``root`` from the landings; returns table row counts."""
     wh = Warehouse(spark, root)
-    store = wh.generation(run_label(run_ts))
+    store = wh.start_generation(run_label(run_ts))
     load_generation(spark, Sources(spark, source_dir), store, run_ts)
     return wh.summary(store)
 
@@ -178,7 +194,7 @@ def nightly(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     src = Sources(spark, source_dir)
     schedule = run_schedule(src)
     wh = Warehouse(spark, root)
-    store = wh.generation(run_label(schedule[0][0]))
+    store = wh.latest_generation() or wh.start_generation(run_label(schedule[0][0]))
     previous = None
     for run_ts, day in schedule:
         nightly_run(spark, src, store, run_ts, previous, day)
