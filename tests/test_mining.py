@@ -183,3 +183,11 @@ def test_table_popularity(spark, logs):
     got = {r.table_name: (r.queries, r.users, r.first_seen, r.last_seen)
            for r in mining.build_table_popularity(current, mined).collect()}
     assert got == expected
+
+
+def test_query_tables_mines_each_query_once(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    first = mining.query_tables(spark, source, store_root=scratch).count()
+    second = mining.query_tables(spark, source, store_root=scratch)
+    assert second.count() == first == second.select("id").distinct().count()
+    assert first == Sources(spark, source).query_log.select("id").distinct().count()

@@ -46,6 +46,13 @@ def test_nightly_runs_are_idempotent_and_keep_keys(spark, scratch):
     assert wh.read(store, warehouse.QUERY_FACT).agg(F.sum("executions")).first()[0] == ids
     keys = wh.read(store, warehouse.QUERY_DIM).select("sk_superset_query_details")
     assert keys.distinct().count() == ids and keys.agg(F.max("sk_superset_query_details")).first()[0] == ids
+    # The log loaded in landing batches equals one full staging, stamps aside.
+    from usagemart.functions.timefmt import run_stamp
+    from usagemart.plans.staging import build_stage_queries
+    from usagemart.sources.tables import current_log
+    batched = store.read_latest(warehouse.STAGED_QUERIES).drop("dw_loaded_at")
+    whole = build_stage_queries(current_log(src.query_log), run_stamp()).drop("dw_loaded_at")
+    assert batched.exceptAll(whole).count() == 0 and whole.exceptAll(batched).count() == 0
 
 
 def test_full_refresh_drops_deleted_members(spark, scratch):
