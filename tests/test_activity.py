@@ -92,3 +92,33 @@ def test_concurrency_edges(spark):
         dd = (r.day - dt.date(1970, 1, 1)).days
         got[(r.database_id, dd)] = (r.peak_running, int(r.peak_at))
     assert got == expected
+
+
+def test_status_transitions_across_hour_buckets(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    hour = dt.timedelta(hours=1)
+    # Made-up versions of two queries: many versions over many hours, NULL times and statuses, a copy.
+    rows = [(1, None, t0, "running", 1), (1, None, t0 + hour, None, 1)]
+    statuses = ["running", "running", "success", "failed", "failed", "running", None, "timed_out"]
+    for k, st in enumerate(statuses):
+        rows.append((1, t0 + k * 40 * dt.timedelta(minutes=1), t0 + k * hour, st, 1 + k % 2))
+    rows.append(rows[-1])
+    rows += [(2, t0, t0, "running", 3), (2, t0, t0, "success", 3), (2, t0 + 5 * hour, t0 + 6 * hour, "success", 3)]
+    df = spark.createDataFrame(rows, "id long, changed_on timestamp_ntz, extracted_at timestamp_ntz, status string, database_id long")
+    from collections import defaultdict
+    low = lambda v: (v is not None, v)
+    per_id = defaultdict(set)
+    for r in rows:
+        per_id[r[0]].add(r[1:])
+    counts = defaultdict(lambda: [0, set()])
+    for i, vs in per_id.items():
+        ordered = sorted(vs, key=lambda v: (low(v[0]), low(v[1]), low(v[2])))
+        for prev, cur in zip(ordered, ordered[1:]):
+            if prev[2] != cur[2]:
+                c = counts[(cur[3], prev[2], cur[2])]
+                c[0] += 1
+                c[1].add(i)
+    got = {(r.database_id, r.from_status, r.to_status): (r.transitions, r.queries)
+           for r in activity.build_query_status_transitions(df).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}

@@ -183,22 +183,43 @@ def query_concurrency_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_query_concurrency_peak(Sources(spark, source_dir).current_log())
 
 
-def build_query_status_transitions(log: DataFrame) -> DataFrame:
+def build_query_status_transitions(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Status changes between consecutive captured versions of each query, per database.
 
     Versions are the distinct (id, changed_on, extracted_at, status,
-    database_id) rows, ordered per id by changed_on (NULL first) then
-    extracted_at.  Each consecutive pair whose status differs is one
-    transition, counted on the later version's database.  Partitions are
-    single query ids, which hold a handful of versions each.
+    database_id) rows, ordered per id by changed_on (NULL first), then
+    extracted_at, then status (NULL first).  Each consecutive pair whose
+    status differs is one transition, counted on the later version's database.
+
+    Two levels, so a query with very many versions is not one task: pairs
+    inside an (id, hour of changed_on) bucket come from a window over the
+    bucket; pairs across buckets join each bucket's first version to the
+    previous bucket's last one, taken with min/max aggregates that Spark
+    pre-aggregates map-side.  Versions with NULL changed_on form the first
+    bucket of their id.
     """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("changed_on"))
     versions = log.where(F.col("id").isNotNull()) \
-        .select("id", "changed_on", "extracted_at", "status", "database_id").distinct()
-    w = Window.partitionBy("id").orderBy(F.col("changed_on").asc_nulls_first(), F.col("extracted_at").asc_nulls_first(),
-                                         F.col("status").asc_nulls_first())
-    steps = versions.select("id", "database_id", F.lag("status").over(w).alias("from_status"),
-                            F.col("status").alias("to_status"), F.row_number().over(w).alias("_n"))
-    moved = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+        .select("id", "changed_on", "extracted_at", "status", "database_id").distinct() \
+        .withColumn("_bucket", F.coalesce(F.floor(micros / F.lit(bucket_ms * 1000)), F.lit(-1)).cast("bigint"))
+    order = [F.col("changed_on").asc_nulls_first(), F.col("extracted_at").asc_nulls_first(),
+             F.col("status").asc_nulls_first()]
+    w1 = Window.partitionBy("id", "_bucket").orderBy(*order)
+    inside = versions.select("id", "database_id", F.lag("status").over(w1).alias("from_status"),
+                             F.col("status").alias("to_status"), F.row_number().over(w1).alias("_n")) \
+        .where(F.col("_n") > 1).drop("_n")
+    # A sortable form of the version order: within one bucket changed_on is all NULL or all set.
+    key = F.struct(F.coalesce(F.col("changed_on"), epoch).alias("c"), F.col("extracted_at").alias("e"),
+                   F.col("status").isNotNull().alias("has_status"), F.coalesce(F.col("status"), F.lit("")).alias("s"),
+                   F.col("status").alias("status"), F.col("database_id").alias("database_id"))
+    edges = versions.groupBy("id", "_bucket").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    w2 = Window.partitionBy("id").orderBy("_bucket")
+    across = edges.select("id", F.col("_first.database_id").alias("database_id"),
+                          F.lag("_last.status").over(w2).alias("from_status"),
+                          F.col("_first.status").alias("to_status"), F.row_number().over(w2).alias("_n")) \
+        .where(F.col("_n") > 1).drop("_n")
+    moved = inside.unionByName(across).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return moved.groupBy("database_id", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("queries"))
 
