@@ -49,3 +49,28 @@ def test_runtime_percentile_rank_error(spark, folder):
             assert v in vals
             below, at_or_below = bisect.bisect_left(vals, v), bisect.bisect_right(vals, v)
             assert below <= p * n + 0.01 * n and at_or_below >= p * n - 0.01 * n
+
+
+def test_exact_percentiles_by_buckets(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up run times: one large group with many repeats and negatives, tiny groups of 1 and 2 rows.
+    rows = [(1, float(rng.choice([rng.uniform(-5, 50), 7.0, 7.0, 0.0]))) for _ in range(3000)]
+    rows += [(2, 3.5), (3, 1.0), (3, 9.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: (r.queries, r.p50, r.p95, r.p99) for r in reports.build_exact_percentiles(df, "k", "v", buckets=16).collect()}
+    expected = {}
+    for key in {k for k, _ in rows}:
+        vals = sorted(v for k, v in rows if k == key)
+        n = len(vals)
+        def pct(p):
+            pos = p * (n - 1)
+            lo = int(pos)
+            hi = min(lo + 1, n - 1)
+            return vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+        expected[key] = (n, pct(0.5), pct(0.95), pct(0.99))
+    assert got.keys() == expected.keys()
+    for key in got:
+        assert got[key][0] == expected[key][0]
+        for a, b in zip(got[key][1:], expected[key][1:]):
+            assert abs(a - b) <= 1e-9 * max(1.0, abs(b))
