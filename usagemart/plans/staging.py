@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemart.functions.sqltext import clean_sql
@@ -18,7 +18,6 @@ from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, to_local, day
 from usagemart.plans.common import replace_table
 from usagemart.sources.schemas import STAGED_QUERY_COLUMNS
 from usagemart.sources.tables import Sources, snapshot, current_log, version_order
-from pyspark.sql import Window
 
 USER_COLUMNS = ["id", "active", "changed_on", "created_on", "email", "fail_login_count",
                 "first_name", "last_login", "last_name", "login_count", "username"]
@@ -85,9 +84,7 @@ def build_stage_queries_backfill(log: DataFrame) -> DataFrame:
     batch it landed in, so ``dw_loaded_at`` is the end of that landing day in
     New York time.
     """
-    w = Window.partitionBy("id").orderBy(*version_order())
-    newest = (log.where(F.col("id").isNotNull())
-              .withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v"))
+    newest = current_log(log)
     landed_end = F.timestamp_add("DAY", F.lit(1), F.to_date("extracted_at").cast("timestamp_ntz"))
     return newest.select(*stage_query_columns(newest), to_local(landed_end).alias("dw_loaded_at"))
 
