@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m usagemart <job> <source_dir> [--out PATH] [--show N]
+    python -m usagemart <job> <source_dir> [--out PATH] [--show N] [--work-dir DIR]
 
 ``job`` is the name of any job function in ``usagemart.plans`` or
 ``usagemart.streaming.jobs`` (for example ``daily_queries_by_database`` or
@@ -34,8 +34,10 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="write the result here as parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default="*", help="local cores when no cluster session is configured")
+    parser.add_argument("--work-dir", help="shared folder for tables the job stores (sets spark.checkpoint.dir)")
     args = parser.parse_args(argv)
-    spark = local_session(cores=args.master)
+    extra = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else None
+    spark = local_session(cores=args.master, extra=extra)
     result = find_job(args.job)(spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
