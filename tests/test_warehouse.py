@@ -53,6 +53,16 @@ def test_nightly_runs_are_idempotent_and_keep_keys(spark, scratch):
     batched = store.read_latest(warehouse.STAGED_QUERIES).drop("dw_loaded_at")
     whole = build_stage_queries(current_log(src.query_log), run_stamp()).drop("dw_loaded_at")
     assert batched.exceptAll(whole).count() == 0 and whole.exceptAll(batched).count() == 0
+    # A full refresh starts a new generation: soft-deleted members are gone and keys run 1..n again.
+    nightly_users = store.read_latest("dim_user")
+    assert nightly_users.where("is_deleted").count() > 0
+    warehouse.full_refresh(spark, source, scratch, run_ts="2026-03-20 12:00:00")
+    refreshed = wh.latest_generation()
+    assert refreshed.root != store.root
+    users = refreshed.read_latest("dim_user")
+    live = nightly_users.where("NOT is_deleted").count()
+    assert users.count() == live and users.where("is_deleted").count() == 0
+    assert sorted(r.sk_superset_user for r in users.collect()) == list(range(1, live + 1))
 
 
 def test_full_refresh_drops_deleted_members(spark, scratch):
