@@ -11,6 +11,8 @@ band as wide as the similarity allows.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -98,32 +100,46 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, SKETCHED)
 
 
-def aligned(a: list[int], b: list[int], similarity: float = SIMILARITY) -> bool:
+def labelled(values: Iterable[int]) -> list[tuple[int, int]]:
+    """Each value with the number of times it came before, so that all items are different."""
+    seen: Counter[int] = Counter()
+    items = []
+    for value in values:
+        items.append((value, seen[value]))
+        seen[value] += 1
+    return items
+
+
+def aligned(a: list, b: list, similarity: float = SIMILARITY) -> bool:
     """Whether an alignment matches enough items: matched / (all - matched) >= ``similarity``.
 
-    Follows the farthest point on each diagonal for a growing number of
-    unmatched items, and stops at the number that the similarity allows; no
-    diagonal outside that band is ever visited.
+    The items of each list must differ.  Matches may lie as far off the
+    diagonal as the similarity allows unmatched items, no farther.  One row of
+    the alignment within this band is one integer, whose zero bits mark where
+    the number of matches grows; each item of ``b`` updates all its bits at once.
     """
     total = len(a) + len(b)
-    allowed = int(total * (1 - similarity) / (1 + similarity) + 1e-9)
-    if abs(len(a) - len(b)) > allowed:
+    band = int(total * (1 - similarity) / (1 + similarity) + 1e-9)
+    if abs(len(a) - len(b)) > band:
+        return False
+    place = {item: i for i, item in enumerate(a)}
+    if total - 2 * len(place.keys() & set(b)) > band:
         return False
-    farthest = {1: 0}
-    for unmatched in range(allowed + 1):
-        for diagonal in range(-unmatched, unmatched + 1, 2):
-            if diagonal == -unmatched or diagonal != unmatched and farthest.get(diagonal - 1, -1) < farthest.get(diagonal + 1, -1):
-                x = farthest.get(diagonal + 1, 0)
-            else:
-                x = farthest.get(diagonal - 1, -1) + 1
-            y = x - diagonal
-            while x < len(a) and y < len(b) and a[x] == b[y]:
-                step = 64 if a[x:x + 64] == b[y:y + 64] and x + 64 <= len(a) and y + 64 <= len(b) else 1
-                x, y = x + step, y + step
-            farthest[diagonal] = x
-            if x >= len(a) and y >= len(b):
-                return True
-    return False
+    base, top, matched = 0, min(len(a), band), 0
+    row = (1 << top) - 1
+    for j, item in enumerate(b):
+        if top < len(a) and top <= j + band:
+            row |= 1 << top - base
+            top += 1
+        if base < j - band and base < top:
+            matched += not row & 1
+            row >>= 1
+            base += 1
+        i = place.get(item, -1)
+        if base <= i < top and (match := row & 1 << i - base):
+            row = (row + match | row - match) & (1 << top - base) - 1
+    matched += top - base - row.bit_count()
+    return total - 2 * matched <= band
 
 
 def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,8 +149,8 @@ def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches):
         @lru_cache(maxsize=64)
-        def items(text: bytes) -> list[int]:
-            return runs([words(text)])[0].tolist()
+        def items(text: bytes) -> list[tuple[int, int]]:
+            return labelled(runs([words(text)])[0].tolist())
 
         for batch in small_batches(batches, 500):
             fits = [aligned(items(a), items(b)) for a, b in zip(text_bytes(batch.column(2)), text_bytes(batch.column(3)))]
