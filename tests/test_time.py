@@ -44,3 +44,10 @@ def test_elapsed_seconds(spark):
 def test_epoch_ms_to_utc(spark):
     df = spark.createDataFrame([(Decimal("1756685541762.158000"),)], "ms decimal(20,6)")
     assert df.select(timefmt.epoch_ms_to_utc("ms").alias("t")).first().t == dt.datetime(2025, 9, 1, 0, 12, 21, 762158)
+
+
+def test_mean_is_rounded_once(spark):
+    from usagemart.functions.timefmt import half_up_mean
+    rows = spark.range(10001).selectExpr("cast(if(id < 5000, 0.01, 0) as decimal(10, 2)) as s")
+    assert rows.agg(half_up_mean("s")).first()[0] == 0
+    assert str(spark.sql("select cast(-0.01 as decimal(10,2)) s union all select 0.00").agg(half_up_mean("s")).first()[0]) == "-0.01"

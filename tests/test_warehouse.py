@@ -102,3 +102,16 @@ def test_nightly_run_after_first_load_continues_the_generation(spark, scratch):
     warehouse.nightly_run(spark, src, store, last + dt.timedelta(days=1), None, None)
     after = {t: wh.read(store, t).count() for t in before}
     assert after == before
+
+
+def test_repeated_runs_on_one_root_keep_every_query_once(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    ids = Sources(spark, source).query_log.where("id is not null").select("id").distinct().count()
+    wh = warehouse.Warehouse(spark, scratch)
+    roots = set()
+    for run in (warehouse.warehouse_first_load, warehouse.warehouse_full_refresh, warehouse.warehouse_nightly_run, warehouse.warehouse_nightly_run):
+        counts = {r.table_name: r.rows for r in run(spark, source, scratch).collect()}
+        roots.add(wh.latest_generation().root)
+        assert counts[warehouse.QUERY_DIM] == counts[warehouse.MINED] == ids
+        assert wh.read(wh.latest_generation(), warehouse.QUERY_FACT).agg(F.sum("executions")).first()[0] == ids
+    assert len(roots) == 2

@@ -63,15 +63,12 @@ STRICT_FEATURE_PATTERNS = {
 FEATURE_FLAGS = tuple(FEATURE_PATTERNS)
 TEMPLATE_FLAGS = tuple(TEMPLATE_PATTERNS)
 
-# Marker put where a FROM or JOIN starts a segment of text (default mode).
-SEGMENT_MARKER = "<<key>>"
-
-# Keywords blanked before the first token of a segment is taken (default mode).
-_BLANKED_KEYWORDS = (
-    "(group by{ws})|(where{ws})|(limit{ws})|(order by{ws})|(having{ws})|(right{ws})|"
-    "(left{ws})|(inner{ws})|({ws}on{ws})|(union{ws})|(select{ws})|({ws}as{ws})|(full{ws})|(and{ws})"
-)
-_SEGMENT_START = "({ws}join{ws})|({ws}from{ws})"
+# Words that start the name of a table, in default mode with white space on both sides.
+NAME_STARTS = ("join", "from")
+# Words that can't be a table's name in default mode: those that only need white space after them,
+# and those that need it on both sides.
+SKIPPED_BEFORE_SPACE = ("group by", "where", "limit", "order by", "having", "right", "left", "inner", "union", "select", "full", "and")
+SKIPPED_BETWEEN_SPACES = ("on", "as")
 
 INVALID_TABLES = "scrapping invalid"
 MAX_STORED_CHARS = 65000
@@ -117,16 +114,24 @@ def referenced_names(clean_text: Column | str) -> Column:
     a trailing ',' or ';', misses comma joins and cuts names that end in a
     blanked keyword.
     """
-    ws = UNICODE_SPACE
-    t = _col(clean_text)
-    marked = F.regexp_replace(t, F.lit("(?U)" + _SEGMENT_START.format(ws=ws)), F.lit(" " + SEGMENT_MARKER))
-    blanked = F.regexp_replace(marked, F.lit("(?U)" + _BLANKED_KEYWORDS.format(ws=ws)), F.lit(" "))
-    spaced = F.translate(blanked, "\n\r\t", "   ")
-    segments = F.filter(F.split(spaced, SEGMENT_MARKER), lambda s, i: i > 0)
-    firsts = F.transform(segments, lambda s: F.regexp_extract(s, r"^ *([^ ]+)", 1))
-    kept = F.filter(firsts, lambda tok: ~tok.rlike(r"[()*]"))
-    names = F.array_distinct(F.transform(kept, lambda tok: F.replace(tok, F.lit("--"), F.lit(""))))
-    return F.when(F.exists(firsts, lambda tok: tok == F.lit("")), F.lit(None)).otherwise(names)
+    ws, either = UNICODE_SPACE, "|".join
+    after_start = F.split(_col(clean_text), f"(?U){ws}(?:{either(NAME_STARTS)}){ws}", -1)
+    skipped = f"(?U)(?:{either(SKIPPED_BEFORE_SPACE)}|{ws}(?:{either(SKIPPED_BETWEEN_SPACES)})){ws}"
+
+    def candidate(part: Column) -> Column:
+        # the white space before the next FROM or JOIN ends this part's last word
+        return F.regexp_extract(F.regexp_replace(part, skipped, " "), r"^[ \t\r\n]*([^ \t\r\n]+)", 1)
+
+    parts = F.slice(after_start, 2, F.greatest(F.size(after_start) - 1, F.lit(0)))
+    found = F.transform(parts, lambda part, i: candidate(F.when(i < F.size(parts) - 1, F.concat(part, F.lit(" "))).otherwise(part)))
+    names = F.transform(F.filter(found, lambda name: ~name.rlike(r"[()*]")), lambda name: F.replace(name, F.lit("--"), F.lit("")))
+    return F.when(F.array_contains(found, ""), F.lit(None)).otherwise(F.array_distinct(names))
+
+
+def lineage_names(clean_text: Column | str) -> Column:
+    """``referenced_names`` as lineage counts them: an unparsable text, or one whose only name is empty, has none."""
+    names = referenced_names(clean_text)
+    return F.when(names.isNull() | (names == F.array(F.lit(""))), F.array().cast("array<string>")).otherwise(names)
 
 
 def referenced_tables(clean_text: Column | str) -> Column:
@@ -152,7 +157,8 @@ def truncate_stored(text: Column | str) -> Column:
 
 # Strict extraction: whole words FROM / JOIN in any case, then the maximal run
 # of identifier characters and double-quoted parts after optional white space.
-STRICT_NAME_PATTERN = r'(?iU)\b(?:from|join)\b\s*((?:[\w$.]|"[^"]*")+)'
+# The name is only looked at, not consumed, as it may be such a word itself.
+STRICT_NAME_PATTERN = r'(?iU)\b(?:from|join)\b(?=\s*((?:[\w$.]|"[^"]*")+))'
 
 
 def strict_names(text: Column | str) -> Column:

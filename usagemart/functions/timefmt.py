@@ -97,3 +97,9 @@ def elapsed_seconds_double(start_ms: Column | str, end_ms: Column | str) -> Colu
     start_ms = F.col(start_ms) if isinstance(start_ms, str) else start_ms
     end_ms = F.col(end_ms) if isinstance(end_ms, str) else end_ms
     return ((end_ms - start_ms) / F.lit(1000).cast("decimal(4,0)")).cast("double")
+
+
+def half_up_mean(seconds: str) -> Column:
+    """Mean of a DECIMAL(.., 2) column, rounded half-up once to DECIMAL(8,2) by whole-number division."""
+    hundredths, count = f"cast(abs(sum({seconds})) * 100 as decimal(38, 0))", f"count({seconds})"
+    return F.expr(f"try_cast(sign(sum({seconds})) * ((2 * {hundredths} + {count}) div nullif(2 * {count}, 0)) * 0.01BD as decimal(8, 2))")

@@ -5,9 +5,9 @@ created AS (
     FROM charts WHERE created_on IS NOT NULL GROUP BY 1
 ),
 edited AS (
-    SELECT CAST(date_trunc('month', (changed_on AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York') AS DATE) AS month_start, count(DISTINCT id) AS edited,
-           count(DISTINCT changed_by_fk) AS editors
-    FROM charts WHERE changed_on > created_on GROUP BY 1
+    SELECT CAST(date_trunc('month', (changed_on AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York') AS DATE) AS month_start, count(DISTINCT id) FILTER (changed_on > created_on) AS edited,
+           count(DISTINCT changed_by_fk) FILTER (changed_on > created_on) AS editors
+    FROM charts WHERE changed_on IS NOT NULL GROUP BY 1
 )
 SELECT coalesce(c.month_start, e.month_start) AS month_start, coalesce(c.created, 0) AS created,
        coalesce(e.edited, 0) AS edited, coalesce(e.editors, 0) AS editors

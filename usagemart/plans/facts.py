@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.functions.timefmt import (
+from usagemart.functions.timefmt import (half_up_mean, 
     DEFAULT_RUN_TS, run_stamp, to_local, elapsed_seconds_decimal, noon_stamp)
 from usagemart.operators.incremental import unseen
 from usagemart.operators.keys import lookup_key
@@ -70,7 +70,7 @@ def query_measures() -> list[Column]:
     return [
         F.sum("rows").alias("total_rows"),
         F.expr("sum(`rows`) div nullif(count(`rows`), 0)").alias("average_rows"),
-        F.round(F.avg("_seconds"), 2).cast("decimal(8,2)").alias("average_execution_time"),
+        half_up_mean("_seconds").alias("average_execution_time"),
         F.count(F.lit(1)).alias("executions"),
     ]
 

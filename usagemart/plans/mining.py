@@ -61,7 +61,7 @@ def mined_names(mined: DataFrame) -> DataFrame:
 
 def run_query_tables(spark: SparkSession, current: DataFrame, store: TableStore, label: str) -> DataFrame:
     """Mine the queries the store has not seen and append them as run ``label``."""
-    mined = store.read_all("query_tables")
+    mined = store.read_all("query_tables", before=label)
     fresh = build_query_tables(build_pending_queries(current, mined)).to(QUERY_TABLES_SCHEMA)
     store.append("query_tables", label, fresh)
     return spark.read.schema(QUERY_TABLES_SCHEMA).parquet(store.table_dir("query_tables"))
@@ -105,7 +105,7 @@ def query_sql_features_strict(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_dataset_lineage(datasets: DataFrame) -> DataFrame:
-    names = sqltext.referenced_names(F.lower("sql"))
+    names = sqltext.lineage_names(F.lower("sql"))
     return (datasets.where(F.col("sql").isNotNull())
             .select(F.col("id").alias("dataset_id"), F.posexplode(names).alias("_pos", "table_name"))
             .select("dataset_id", "table_name", (F.col("_pos") + 1).cast("int").alias("position")))
@@ -122,7 +122,7 @@ def build_chart_table_lineage(charts: DataFrame, datasets: DataFrame) -> DataFra
     ds = datasets.select(
         F.col("id").alias("_ds"),
         F.when(F.col("sql").isNull(), F.array(physical))
-         .otherwise(F.coalesce(sqltext.referenced_names(F.lower("sql")), F.array().cast("array<string>")))
+         .otherwise(sqltext.lineage_names(F.lower("sql")))
          .alias("_names"),
         F.when(F.col("sql").isNull(), F.lit("physical")).otherwise(F.lit("sql")).alias("via"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext
-from usagemart.functions.timefmt import (
+from usagemart.functions.timefmt import (half_up_mean, 
     to_local, epoch_ms_to_utc, elapsed_seconds_decimal, elapsed_seconds_double, week_start,
     month_start, iso_weekday, minute_key, minute_label, ntz_literal)
 from usagemart.operators.rows import row_fingerprint
@@ -53,7 +53,7 @@ def build_daily_queries_by_database(current: DataFrame, databases: DataFrame) ->
     ).groupBy("local_date", "database_id").agg(
         F.count(F.lit(1)).alias("executions"),
         F.sum("rows").alias("total_rows"),
-        F.round(F.avg("_seconds"), 2).cast("decimal(8,2)").alias("average_execution_time"),
+        half_up_mean("_seconds").alias("average_execution_time"),
     )
     names = databases.select(F.col("id").alias("database_id"), "database_name")
     return per_day.join(names, "database_id", "left").select(
@@ -555,8 +555,10 @@ def build_chart_edit_activity(charts: DataFrame) -> DataFrame:
     created = charts.where(F.col("created_on").isNotNull()) \
         .select(month_start(F.to_date(to_local("created_on"))).alias("month_start"), "id") \
         .groupBy("month_start").agg(F.count_distinct("id").alias("created"))
-    edited = charts.where(F.col("changed_on") > F.col("created_on")) \
-        .select(month_start(F.to_date(to_local("changed_on"))).alias("month_start"), "id", "changed_by_fk") \
+    later = F.col("changed_on") > F.col("created_on")
+    edited = charts.where(F.col("changed_on").isNotNull()) \
+        .select(month_start(F.to_date(to_local("changed_on"))).alias("month_start"),
+                F.when(later, F.col("id")).alias("id"), F.when(later, F.col("changed_by_fk")).alias("changed_by_fk")) \
         .groupBy("month_start").agg(F.count_distinct("id").alias("edited"),
                                     F.count_distinct("changed_by_fk").alias("editors"))
     out = created.join(edited, "month_start", "full_outer")

@@ -74,6 +74,25 @@ class Warehouse:
         newest = labels.agg(F.max("label")).first()[0]
         return None if newest is None else self.generation(newest)
 
+    def finish_run(self, store: TableStore, label: str) -> None:
+        """Record that run ``label`` has written all its tables (idempotent)."""
+        self.spark.range(1).select(F.lit(label).alias("finished")).write.mode("overwrite").parquet(f"{store.root}/_runs/label={label}")
+
+    def last_run(self, store: TableStore | None) -> _dt.datetime | None:
+        """Time of the newest finished run of a generation."""
+        try:
+            newest = None if store is None else self.spark.read.parquet(f"{store.root}/_runs").agg(F.max("label")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return None if newest is None else _dt.datetime.strptime(newest, "r%Y%m%d%H%M%S")
+
+    def next_load_time(self) -> _dt.datetime:
+        """A time for a new generation: the default one, or a second after the newest run if that is later."""
+        default, last = _dt.datetime.strptime(run_label(DEFAULT_RUN_TS), "r%Y%m%d%H%M%S"), self.last_run(self.latest_generation())
+        return default if last is None or last < default else last + _dt.timedelta(seconds=1)
+
     def read(self, store: TableStore, table: str) -> DataFrame | None:
         return store.read_all(table) if table in APPEND_ONLY else store.read_latest(table)
 
@@ -112,15 +131,21 @@ def load_generation(spark: SparkSession, src: Sources, store: TableStore, run_ts
     mining.run_query_tables(spark, current, store, label)
 
 
-def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Start a warehouse generation at ``root`` from the landings; returns table row counts."""
+def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> DataFrame:
+    """Start a warehouse generation at ``root`` from the landings; returns table row counts.
+
+    Without ``run_ts`` a root that already holds a warehouse gets a new
+    generation after its newest run, so nothing stored is overwritten.
+    """
     wh = Warehouse(spark, root)
+    run_ts = run_ts or wh.next_load_time()
     store = wh.start_generation(run_label(run_ts))
     load_generation(spark, Sources(spark, source_dir), store, run_ts)
+    wh.finish_run(store, run_label(run_ts))
     return wh.summary(store)
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> DataFrame:
     """Rebuild every table from the newest sources as a new generation.
 
     Soft-deleted members are dropped and keys renumbered; facts are rebuilt
@@ -133,6 +158,7 @@ def nightly_run(spark: SparkSession, src: Sources, store: TableStore, run_ts: _d
                 log_from: _dt.datetime | None, extract_day: _dt.date | None) -> None:
     """One incremental run: the extract of ``extract_day`` (if any) and the log rows landed in [log_from, run_ts)."""
     label, stamp = run_label(run_ts), run_stamp(run_ts)
+    after = label + "~"  # sorts after this run and before the next, so a rerun never sees later state
     labels = dims.chart_type_labels(spark)
     if extract_day is not None:
         extracts = {n: extract_at(src.raw(n), extract_day) for n in EXTRACT_TABLES}
@@ -156,20 +182,20 @@ def nightly_run(spark: SparkSession, src: Sources, store: TableStore, run_ts: _d
     stored_queries = store.read_all(QUERY_DIM, before=label)
     store.append(QUERY_DIM, label,
                  dims.build_query_dim_rows(stored_queries, newest_in_batch, stamp))
-    query_dim = store.read_all(QUERY_DIM, before=None)
-    users = store.read_latest("dim_user")
-    databases = store.read_latest("dim_database")
+    query_dim = store.read_all(QUERY_DIM, before=after)
+    users = store.read_latest("dim_user", before=after)
+    databases = store.read_latest("dim_database", before=after)
     rows = facts.query_fact_rows(staging.build_stage_queries(newest_in_batch, stamp), users, databases, query_dim)
     fresh = facts.unseen_rows(rows, store.read_all(QUERY_FACT, before=label), "sk_superset_query_details")
     store.append(QUERY_FACT, label, fresh.groupBy(*facts.FACT_QUERIES[:5]).agg(*facts.query_measures())
                  .withColumn("updated_at", stamp).select(*facts.FACT_QUERIES))
     # Charts of this extract not yet in the fact.
     if extract_day is not None:
-        types = store.read_all(CHART_TYPE_DIM)
+        types = store.read_all(CHART_TYPE_DIM, before=after)
         chart_rows = facts.build_fact_charts(
             extract_at(src.charts, extract_day), extract_at(src.datasets, extract_day),
-            users, databases, store.read_latest("dim_dataset"),
-            store.read_latest("dim_chart"), types, stamp)
+            users, databases, store.read_latest("dim_dataset", before=after),
+            store.read_latest("dim_chart", before=after), types, stamp)
         store.append(CHART_FACT, label,
                      facts.unseen_rows(chart_rows, store.read_all(CHART_FACT, before=label), "sk_superset_chart_details"))
     # Mine the newly staged queries.
@@ -190,14 +216,15 @@ def run_schedule(src: Sources) -> list[tuple[_dt.datetime, _dt.date | None]]:
 
 
 def nightly(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Run every scheduled nightly run in order into the newest generation (a new one if none)."""
+    """Run, in order, the scheduled nightly runs after the newest finished one of the newest generation (a new one if none)."""
     src = Sources(spark, source_dir)
     schedule = run_schedule(src)
     wh = Warehouse(spark, root)
     store = wh.latest_generation() or wh.start_generation(run_label(schedule[0][0]))
-    previous = None
-    for run_ts, day in schedule:
+    previous = wh.last_run(store)
+    for run_ts, day in schedule if previous is None else [run for run in schedule if run[0] > previous]:
         nightly_run(spark, src, store, run_ts, previous, day)
+        wh.finish_run(store, run_label(run_ts))
         previous = run_ts
     return wh.summary(store)
 
