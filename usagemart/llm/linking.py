@@ -20,7 +20,7 @@ def verified_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     a bucket of one group takes one comparison per member and a mixed bucket is
     worked off until nothing is left.  There is no cap on buckets or rounds.
     """
-    open_members = stored(_shared(members), "buckets")
+    open_members = stored(shared(members), "buckets")
     links, leaders_each = None, 1
     while not open_members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(leaders_each)), F.lit(leaders_each))
@@ -33,12 +33,12 @@ def verified_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
         links = similar if links is None else links.unionByName(similar)
         settled = compared.where("id = leader").select("bucket", "id").unionByName(
             compared.join(similar, ["a", "b"], "left_semi").select("bucket", "id")).distinct()
-        open_members = stored(_shared(open_members.join(settled, ["bucket", "id"], "left_anti")), "buckets")
+        open_members = stored(shared(open_members.join(settled, ["bucket", "id"], "left_anti")), "buckets")
         leaders_each *= 4
     return members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links.distinct()
 
 
-def _shared(members: DataFrame) -> DataFrame:
+def shared(members: DataFrame) -> DataFrame:
     """Members of buckets that hold at least two different ids."""
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
     return members.join(shared, "bucket", "left_semi").select("bucket", "id")
