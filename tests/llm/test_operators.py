@@ -74,6 +74,27 @@ def test_near_lines(spark):
     assert out[1].text == rows[1][1] and out[3].text is None and out[4].text == "" and out[None].text == line
 
 
+def test_texts_under_one_id_lose_only_their_own_repeated_lines(spark):
+    # made-up rows: one id comes with two texts, one of them twice
+    rows = [(1, "shared line\nkept here"), (5, "own words\nshared line"), (5, "other start\nunique end"), (5, "own words\nshared line"), (6, "ab\nab\n\nc")]
+    out = sorted((r.doc_id, r.text, r.n_dropped_lines) for r in near_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert out == [(1, "shared line\nkept here", 0), (5, "other start\nunique end", 0), (5, "own words", 1), (5, "own words", 1), (6, "ab\n\nc", 1)]
+    assert near_lines.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_lines_share_a_bucket():
+    rng = random.Random(2)
+    runs = lambda line: {line[at:at + 8] for at in range(max(len(line) - 7, 1))}
+    pairs = []
+    for _ in range(3000):
+        tokens = prose(rng, rng.randint(5, 60)).split()
+        changed = tokens[:-1] + [rng.choice(WORDS)]
+        pairs.append((" ".join(tokens), " ".join(changed)))
+    pairs = [(a, b) for a, b in pairs if a != b and near_lines.similar(runs(a), runs(b))]
+    a, b = (near_lines.buckets(list(lines)) for lines in zip(*pairs))
+    assert len(pairs) > 500 and (a == b).any(axis=1).mean() > 0.99
+
+
 def test_quality(docs, texts):
     entries = quality.ledger(quality.measurements(docs))
     rows = {r.doc_id: r for r in entries.withColumn("kept", quality.passes("prose-1")).collect()}
