@@ -33,6 +33,8 @@ def test_watermark_through_a_dimension(spark):
     fact = spark.createDataFrame([(1,), (2,)], "sk long")
     src = spark.createDataFrame([(15,), (20,), (25,), (35,)], "nk long")
     assert _ids(inc.after_fact_watermark(src, "nk", fact, dim_df, "sk", "nk"), "nk") == [25, 35]
+    with_zero = spark.createDataFrame([(0,), (5,)], "nk long")
+    assert _ids(inc.after_fact_watermark(with_zero, "nk", fact.limit(0), dim_df, "sk", "nk"), "nk") == [0, 5]
 
 
 def test_unseen_is_null_safe(spark):

@@ -40,12 +40,12 @@ def after_fact_watermark(df: DataFrame, col: str, fact: DataFrame | None, dim: D
 
     The fact holds surrogate keys, so the mark is read through the dimension:
     the dimension members the fact points at (a semi join), then their maximum
-    natural key.
+    natural key.  A fact without rows admits every row.
     """
     if fact is None:
         return df
     referenced = dim.join(fact.select(F.col(sk)).distinct(), sk, "left_semi")
-    return after_watermark(df, col, referenced, nk, floor=F.lit(0).cast("bigint"))
+    return after_watermark(df, col, referenced, nk)
 
 
 def unseen(df: DataFrame, existing: DataFrame | None, key: str, existing_key: str | None = None) -> DataFrame:
