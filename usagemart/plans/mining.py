@@ -195,6 +195,7 @@ def build_table_cooccurrence(mined: DataFrame) -> DataFrame:
     thus spread over many tasks instead of building all its pairs in one.
     """
     per_name = mined.select("id", F.array_distinct(sqltext.split_names("tables")).alias("_names")) \
+        .where(F.size("_names") > 1) \
         .select("id", "_names", F.posexplode("_names").alias("_pos", "table_a"))
     spread = per_name.repartition("id", "_pos")
     pairs = spread.select(
