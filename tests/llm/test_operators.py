@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from usagemart.llm import bpe, decontamination, near_documents, near_lines, pseudonyms, quality, repeats, toxicity, urls, warc
+from usagemart.llm import bpe, decontamination, linking, near_documents, near_lines, pseudonyms, quality, repeats, toxicity, urls, warc
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean plain quarry ridge shore tidal".split()
 
@@ -66,6 +66,49 @@ def test_near_documents(docs, texts):
     assert near_documents.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_are_grouped_through_an_original_with_a_middle_id(spark):
+    # made-up texts: each copy is similar to the original, but hardly any to another copy
+    rng = random.Random(8)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    rows = []
+    for i in range(61):
+        tokens = list(original)
+        for at in rng.sample(range(5, 295), 5) if i != 30 else []:
+            tokens[at] = f"c{i}x{at}"
+        rows.append((i, " ".join(tokens)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in near_documents.near_duplicates(table).collect()} == {0}
+
+
+def test_groups_equal_full_comparison(spark):
+    # made-up sets of numbers in a few crowded buckets: chains, hubs and separate clusters
+    rng = random.Random(3)
+    sets = []
+    for _ in range(6):
+        base = rng.sample(range(400), 60)
+        for _ in range(25):
+            base = base if rng.random() < 0.7 else sets[-1] if sets else base
+            sets.append([*rng.sample(sorted(base), 60 - (changed := rng.randint(1, 9))), *rng.sample(range(1000, 9000), changed)])
+    ids = rng.sample(range(10**6), len(sets))
+    items = dict(zip(ids, map(set, sets)))
+    buckets = [(bucket, i) for bucket in range(3) for i in ids if rng.random() < 0.6]
+
+    def verify(pairs):
+        found = [(a, b, near_lines.similar(items[a], items[b])) for a, b in pairs.collect() if linking.near(items[a], items[b])]
+        return spark.createDataFrame(found, "a long, b long, linked boolean")
+
+    root = {i: i for i in ids}
+    for bucket in range(3):
+        inside = [i for b, i in buckets if b == bucket]
+        for a in inside:
+            for b in inside:
+                if root[a] != root[b] and near_lines.similar(items[a], items[b]):
+                    low, high = sorted((root[a], root[b]))
+                    root = {i: low if r == high else r for i, r in root.items()}
+    found = {r.id: r.root for r in linking.similar_groups(spark.createDataFrame(buckets, "bucket long, id long"), verify).collect()}
+    assert {i: found.get(i, i) for i in ids} == root and 6 < len(set(root.values())) < len(ids)
+
+
 def test_near_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank in the evening"
     rows = [(2, "first\n" + line), (1, line.replace("lazy", "hazy") + "\n\nown line"), (3, None), (4, ""), (None, line)]

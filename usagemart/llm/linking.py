@@ -10,32 +10,71 @@ from pyspark.sql import functions as F
 from usagemart.llm.tables import stored
 
 
-def verified_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links (a, b) between similar items that share a bucket.
-
-    ``members`` has (bucket, id); ``verify`` takes candidate pairs (a, b), a < b,
-    and returns those that are similar.  In each round every member of a bucket
-    is compared with the bucket's leaders, one at first.  Members that no
-    leader resembles stay for the next round, which has four times as many, so
-    a bucket of one group takes one comparison per member and a mixed bucket is
-    worked off until nothing is left.  There is no cap on buckets or rounds.
+def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups (id, root) of items that are linked, directly or through others, by similar pairs within buckets.
+
+    ``members`` has (bucket, id).  ``verify`` takes candidate pairs (a, b),
+    a < b, and returns (a, b, linked) for those that are linked, plus all that
+    could both resemble a third item.  The result is the same as if every two
+    members of a bucket were compared.  In each round a bucket's leaders are
+    compared with all its members outside their group.  A member leaves only
+    when no link of its own can be missing:
+
+    * as a leader, since it has met everyone;
+    * after it was linked to a leader, if no member outside the group is near
+      enough to that leader to resemble the linked one;
+    * when its bucket holds a single group.
+
+    A bucket starts with one leader and gets more in each round.
     """
-    open_members = stored(shared(members), "buckets")
-    links, leaders_each = None, 1
+    none = F.lit(None).cast("long")
+    start = members.select("bucket", "id", F.col("id").alias("root"), F.lit(0).cast("long").alias("links"))
+    open_members = stored(several_groups(start), "buckets")
+    groups, leaders_each = stored(members.select("id", none.alias("root")).limit(0), "groups"), 1
     while not open_members.isEmpty():
-        slot = F.pmod(F.xxhash64("id", F.lit(leaders_each)), F.lit(leaders_each))
+        # Every group sends its best linked member, which may be what the others were copied from; slots by id let large groups send more.
+        slots = F.array(F.pmod(F.xxhash64("root", F.lit(leaders_each)), F.lit(leaders_each)),
+                        F.pmod(F.xxhash64("id", F.lit(leaders_each)), F.lit(max(leaders_each // 4, 1))) + leaders_each)
         # buckets lean on different leaders, so that no single odd item decides for all of them
-        leaders = open_members.groupBy("bucket", slot.alias("slot")).agg(
-            F.when(F.col("bucket") % 2 == 0, F.min("id")).otherwise(F.max("id")).alias("leader"))
-        compared = open_members.join(leaders.select("bucket", "leader"), "bucket")
-        compared = compared.withColumns({"a": F.least("id", "leader"), "b": F.greatest("id", "leader")})
-        similar = stored(verify(compared.where("id != leader").select("a", "b").distinct()).select("a", "b"), "links")
-        links = similar if links is None else links.unionByName(similar)
-        settled = compared.where("id = leader").select("bucket", "id").unionByName(
-            compared.join(similar, ["a", "b"], "left_semi").select("bucket", "id")).distinct()
-        open_members = stored(shared(open_members.join(settled, ["bucket", "id"], "left_anti")), "buckets")
+        rank = F.struct("links", F.when(F.col("bucket") % 2 == 0, F.bitwise_not("id")).otherwise(F.col("id")))
+        leaders = stored(open_members.withColumn("slot", F.explode(slots)).groupBy("bucket", "slot").agg(F.max_by(F.struct("id", "root"), rank).alias("leader")).select(
+            "bucket", F.col("leader.id").alias("leader"), F.col("leader.root").alias("leader_root")).distinct(), "leaders")
+        compared = open_members.join(leaders, "bucket").where("root != leader_root").select(
+            "bucket", "leader", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        verified = stored(verify(compared.select("a", "b").distinct()).select("a", "b", "linked"), "links")
+        links = verified.where("linked").select("a", "b")
+        groups = components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+
+        root_of = lambda name: groups.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
+        met = compared.join(verified, ["a", "b"]).select("bucket", "leader", "id", "linked")
+        outside = met.where("not linked").join(root_of("id"), "id", "left").join(root_of("leader"), "leader", "left").where(
+            F.coalesce("id_root", "id") != F.coalesce("leader_root", "leader"))
+        settled = met.where("linked").join(outside.select("bucket", "leader"), ["bucket", "leader"], "left_anti").select("bucket", "id")
+        gone = settled.unionByName(leaders.select("bucket", F.col("leader").alias("id"))).distinct()
+        counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("new_links"))
+        rest = open_members.join(gone, ["bucket", "id"], "left_anti").join(root_of("id"), "id", "left").join(counts, "id", "left").select(
+            "bucket", "id", F.coalesce("id_root", "id").alias("root"), (F.col("links") + F.coalesce("new_links", F.lit(0))).alias("links"))
+        open_members = stored(several_groups(rest), "buckets")
         leaders_each *= 4
-    return members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links.distinct()
+    return groups
+
+
+def near(a: set, b: set) -> bool:
+    """Whether a third set can have a Jaccard similarity of 0.8 or more with both.
+
+    One minus the similarity is a distance, so sets within 0.2 of a third are
+    within 0.4 of each other: they share at least 0.6 of their items.
+    """
+    if 5 * min(len(a), len(b)) < 3 * max(len(a), len(b)):
+        return False
+    common = len(a & b)
+    return 5 * common >= 3 * (len(a) + len(b) - common)
+
+
+def several_groups(members: DataFrame) -> DataFrame:
+    """Members (bucket, id, root, links) of buckets that hold at least two groups."""
+    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    return members.join(several, "bucket", "left_semi").select("bucket", "id", "root", "links")
 
 
 def shared(members: DataFrame) -> DataFrame:

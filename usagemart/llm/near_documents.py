@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.llm.linking import components, verified_links
+from usagemart.llm.linking import near, similar_groups
 from usagemart.llm.tables import read_table, small_batches, stored, text_bytes
 from usagemart.llm.words import words
 
@@ -143,20 +143,26 @@ def aligned(a: list, b: list, similarity: float = SIMILARITY) -> bool:
 
 
 def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts, from ``texts`` (id, text), align."""
+    """Pairs (a, b) of texts from ``texts`` (id, text), and whether they align.
+
+    Pairs that neither align nor could both align with a third text are left out.
+    """
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches):
         @lru_cache(maxsize=64)
-        def items(text: bytes) -> list[tuple[int, int]]:
-            return labelled(runs([words(text)])[0].tolist())
+        def items(text: bytes) -> tuple[list[tuple[int, int]], set[tuple[int, int]]]:
+            found = labelled(runs([words(text)])[0].tolist())
+            return found, set(found)
 
         for batch in small_batches(batches, 500):
-            fits = [aligned(items(a), items(b)) for a, b in zip(text_bytes(batch.column(2)), text_bytes(batch.column(3)))]
-            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+            pairs = [(items(a), items(b)) for a, b in zip(text_bytes(batch.column(2)), text_bytes(batch.column(3)))]
+            close = [near(a[1], b[1]) for a, b in pairs]
+            linked = [fits and aligned(a[0], b[0]) for fits, (a, b) in zip(close, pairs)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"]).filter(pa.array(close, pa.bool_()))
 
-    return both.mapInArrow(run, "a long, b long")
+    return both.mapInArrow(run, "a long, b long, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = distinct.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     candidates = distinct.join(shared, "bucket", "left_semi").select("id").distinct()
     texts = stored(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    groups = components(verified_links(distinct, lambda pairs: similar_texts(pairs, texts)))
+    groups = similar_groups(distinct, lambda pairs: similar_texts(pairs, texts))
     classes = first.join(groups, first.text_id == groups.id, "left").select("copy", "text_id", F.coalesce("root", "text_id").alias("class_id"))
     return sketched.join(classes, "copy", "left").select(
         F.col("id").alias("doc_id"), F.when(F.col("id").isNotNull(), F.col("class_id")).alias("class_id"), F.when(F.col("id").isNotNull(), F.col("text_id")).alias("text_id"),
