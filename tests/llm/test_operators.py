@@ -117,6 +117,17 @@ def test_near_lines(spark):
     assert out[1].text == rows[1][1] and out[3].text is None and out[4].text == "" and out[None].text == line
 
 
+def test_short_lines_that_differ_in_a_year_a_number_or_a_word_are_similar(spark):
+    # made-up page furniture
+    lines = [("Copyright 2019 Amber Media Ltd. All rights reserved", "Copyright 2020 Amber Media Ltd. All rights reserved"),
+             ("There are 17 comments on this article so far", "There are 18 comments on this article so far"),
+             ("Sign up for the free newsletter and get the latest amber news in your inbox every week", "Sign up for the free newsletter and get the latest cedar news in your inbox every week")]
+    other = "Copyright law protects the authors of original works"
+    rows = [(1, "\n".join(a for a, _ in lines)), (2, "\n".join([*(b for _, b in lines), other]))]
+    out = {r.doc_id: r.text for r in near_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: other}
+
+
 def test_texts_under_one_id_lose_only_their_own_repeated_lines(spark):
     # made-up rows: one id comes with two texts, one of them twice
     rows = [(1, "shared line\nkept here"), (5, "own words\nshared line"), (5, "other start\nunique end"), (5, "own words\nshared line"), (6, "ab\nab\n\nc")]
@@ -127,7 +138,7 @@ def test_texts_under_one_id_lose_only_their_own_repeated_lines(spark):
 
 def test_similar_lines_share_a_bucket():
     rng = random.Random(2)
-    runs = lambda line: {line[at:at + 8] for at in range(max(len(line) - 7, 1))}
+    runs = lambda line: {line[at:at + 4] for at in range(max(len(line) - 3, 1))}
     pairs = []
     for _ in range(3000):
         tokens = prose(rng, rng.randint(5, 60)).split()
