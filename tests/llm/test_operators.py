@@ -228,6 +228,23 @@ def test_pseudonyms(spark):
     assert moved.count() == 50
 
 
+def test_pseudonyms_of_other_phone_and_date_forms(spark):
+    # made-up personal data
+    phones = ["171-555-2028", "171.555.2028", "+1 171 555 2028", "+44 20 7946 0958", "020 7946 0958", "+442079460958", "01 23 45 67 89", "030/1234567", "+45 12 34 56 78"]
+    dates = ["29.02.2024", "02/29/2024", "29/02/2024", "2024/02/29", "29-02-2024", "2024-02-29"]
+    left = ["30.02.2024", "13/13/2024", "1.2.3", "12-34", "3.14159", "1,171.555"]
+    table = spark.createDataFrame([(i, f"on {v}, then") for i, v in enumerate(phones + dates + left)], "doc_id long, text string")
+    rows = sorted(pseudonyms.pseudonymise(table, "key").collect(), key=lambda r: r.doc_id)
+    assert [r.found for r in rows] == [["phone"]] * len(phones) + [["date"]] * len(dates) + [[]] * len(left)
+    new = [r.text[3:-6] for r in rows]
+    assert new[-len(left):] == left and not set(new[:-len(left)]) & set(phones + dates)
+    assert [re.sub(r"\d", "9", v) for v in new] == [re.sub(r"\d", "9", v) for v in phones + dates + left]
+    digits = [re.sub(r"\D", "", v) for v in new]
+    assert digits[0] == digits[1] == digits[2][1:] and digits[3] == digits[5] and digits[3][2:] == digits[4][1:] and digits[3][:2] == "44"
+    day, month, year = new[len(phones)].split(".")
+    assert new[len(phones):-len(left)] == [f"{day}.{month}.{year}", f"{month}/{day}/{year}", new[len(phones) + 2], f"{year}/{month}/{day}", f"{day}-{month}-{year}", f"{year}-{month}-{day}"]
+
+
 def test_toxicity_learns_words(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.choice([10, 60, 200])) + (" vilest " + prose(rng, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]

@@ -19,12 +19,22 @@ ROUNDS = 10
 #: Dates are permuted within this many days (271 squared) up to the last one.
 LAST_DATE, DAYS, DAYS_ROOT = "2099-12-31", 271 * 271, 271
 
+#: Country codes have one to three digits; those of one or two are listed.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: Phone numbers without an area code in brackets, by length and prefix.
+PHONE_FORMS = [
+    r"(?:(?:\+|00)?1[ .-]?)?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3}[ -])\d{4}",
+    rf"(?:\+|00(?=\d{{1,3}}[ ./-]))(?=(?:[ ./()-]{{0,2}}\d){{8}}){COUNTRY}(?:[ .-]?\(0\))?(?:[ ./-]?\(?\d\)?){{6,12}}",
+    r"0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})",
+    r"0\d{2,3}[ -]\d{3,4}[ -]\d{4}",
+    r"0[1-9]\d{1,3}[ /-]\d{6,8}",
+]
 #: What may be personal data, by kind; validation follows where a kind has one.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "phone": r"(?<![\d(])(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"(?<![\d(])(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + "|".join(rf"(?<!\d)(?<!\d[.,/-]){form}(?!\d)(?![.-]\d)" for form in PHONE_FORMS),
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    "date": r"(?<![\d-])(?<!\d[./])(?:\d{4}(?:-\d{2}-\d{2}|/\d{1,2}/\d{1,2}|\.\d{1,2}\.\d{1,2})|\d{1,2}(?:-\d{1,2}-|/\d{1,2}/|\.\d{1,2}\.)\d{4})(?![\d-])(?![./]\d)",
     "token": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
@@ -87,15 +97,31 @@ def pseudonym(value: Column, key: str) -> tuple[Column, Column]:
     as_written = lambda text: F.when(value == F.upper(value), F.upper(text)).otherwise(text)
 
     mail = as_written(F.concat(F.translate(F.substring(secret("email", 256), 1, 12), "0123456789", "ghijklmnop"), F.lit("@mail.example")))
-    local = F.right(digits, F.lit(10))
-    phone = refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(local, key, "phone")))
+    prefix = F.when(value.rlike(r"^(?:\+|00)"), F.regexp_extract(digits, f"^(?:00)?{COUNTRY}", 0)).when(digits.startswith("0"), F.lit("0")).otherwise(F.lit(""))
+    local_size = F.least(F.lit(10), F.length(digits) - F.length(prefix))
+    local = F.right(digits, local_size)
+    phone = refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - local_size), permuted_digits(local, key, "phone")))
     octets = F.transform(F.split(value, r"\."), lambda octet: octet.cast("int"))
     octet = lambda i: F.get(octets, F.lit(i))
     address = permuted(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), F.lit(65536), F.lit(65536), key, F.lit("ip"))
     ip = F.concat_ws(".", *((half / 256).cast("int").cast("string") if high else (half % 256).cast("string") for half in (address.l, address.r) for high in (True, False)))
-    before_last = F.datediff(F.lit(LAST_DATE).cast("date"), F.try_to_date(value, "yyyy-MM-dd"))
+    parts, sign = F.split(value, "[-/.]"), F.regexp_extract(value, "[-/.]", 0)
+    part = lambda i: F.get(parts, F.lit(i))
+    year_first = F.length(part(0)) == 4
+    # 02/03/2024 is read as month first, 02.03.2024 and 02-03-2024 as day first, unless that month can't be
+    month_first = F.when(sign == "/", part(0).try_cast("int") <= 12).otherwise(part(1).try_cast("int") > 12)
+    in_order = lambda a, b: F.when(month_first, a).otherwise(b)
+    two = lambda number: F.lpad(number, 2, "0")
+    written = F.when(year_first, F.concat_ws("-", part(0), two(part(1)), two(part(2)))).otherwise(
+        F.concat_ws("-", part(2), two(in_order(part(0), part(1))), two(in_order(part(1), part(0)))))
+    before_last = F.datediff(F.lit(LAST_DATE).cast("date"), F.try_to_date(written, "yyyy-MM-dd"))
     day = permuted((before_last / DAYS_ROOT).cast("long"), before_last % DAYS_ROOT, F.lit(DAYS_ROOT), F.lit(DAYS_ROOT), key, F.lit("date"))
-    date = F.date_sub(F.lit(LAST_DATE).cast("date"), (day.l * DAYS_ROOT + day.r).cast("int")).cast("string")
+    moved = F.date_sub(F.lit(LAST_DATE).cast("date"), (day.l * DAYS_ROOT + day.r).cast("int"))
+    short = value.rlike(r"(?<!\d)\d(?!\d)")
+    number = lambda pattern: F.when(short, F.regexp_replace(F.date_format(moved, pattern), "^0", "")).otherwise(F.date_format(moved, pattern))
+    year, month, of_month = F.date_format(moved, "yyyy"), number("MM"), number("dd")
+    date = F.when(year_first, F.concat(year, sign, month, sign, of_month)).otherwise(
+        F.concat(in_order(month, of_month), sign, in_order(of_month, month), sign, year))
     token = as_written(F.substring(secret("token", 256), F.lit(1), F.length(value)))
     payload = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     card = refilled(value, F.concat(payload, F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)).cast("string")))
