@@ -79,13 +79,12 @@ def repeated_words(ids: np.ndarray, distinct: int, size: int = REPEAT_WORDS) ->
     if len(ids) <= size:
         return 0
     names, many = ids, distinct
-    for width in range(1, size):  # name windows one word longer at a time, so names stay exact and small
-        pairs = names[:-1] * distinct + ids[width:]
-        if many * distinct < 1 << 62 and width < size - 1:
-            names, many = pairs, many * distinct
-        else:
-            _, names, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-            many = len(counts)
+    for width in range(1, size):  # name windows one word longer at a time, so names stay exact
+        if many * distinct >= 1 << 62:
+            found, names = np.unique(names, return_inverse=True)
+            many = len(found)
+        names, many = names[:-1] * distinct + ids[width:], many * distinct
+    _, names, counts = np.unique(names, return_inverse=True, return_counts=True)
     change = np.zeros(len(ids) + 1, np.int64)
     at = np.flatnonzero(counts[names] > 1)
     change[at] += 1
