@@ -1,82 +1,116 @@
-"""Whole-warehouse runs: dependency order, restartable runs and full refresh."""
+"""Whole-warehouse loads: continuing, repeating, interrupting, undoing and refreshing."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from usagemart.plans import warehouse
-from usagemart.sources.store import run_label
+from usagemart.plans.audits import ConflictingKeysError, assert_no_conflicting_ids, build_source_key_audit
+from usagemart.plans.staging import build_stage_queries
+from usagemart.functions.timefmt import run_stamp
+from usagemart.sources.commits import CommitConflict, CommittedTables
+from usagemart.sources.schemas import EXTRACT_TABLES
 from usagemart.sources.tables import Sources
 
 from conftest import data_root
 
 
-def test_first_load_writes_every_table(spark, scratch):
-    source = os.path.join(data_root(), "sf0.001")
-    counts = {r.table_name: r.rows for r in warehouse.warehouse_first_load(spark, source, scratch).collect()}
-    assert set(counts) == set(warehouse.TABLES)
-    src = Sources(spark, source)
-    assert counts[warehouse.QUERY_FACT] == src.current_log().count()
-    assert counts[warehouse.MINED] == counts[warehouse.QUERY_DIM]
+@pytest.fixture(scope="module")
+def source():
+    return os.path.join(data_root(), "sf0.001")
 
 
-def test_nightly_runs_are_idempotent_and_keep_keys(spark, scratch):
-    source = os.path.join(data_root(), "sf0.001")
+def landings(spark, source, folder, day):
+    """The part of ``source`` that had landed by noon of ``day``."""
     src = Sources(spark, source)
-    schedule = warehouse.run_schedule(src)
+    for name in EXTRACT_TABLES:
+        src.raw(name).where(F.col("extract_date") <= F.lit(day)).write.parquet(f"{folder}/{name}.parquet")
+    src.query_log.where(F.col("extracted_at") <= F.lit(dt.datetime.combine(day, dt.time(12))).cast("timestamp_ntz")).write.parquet(f"{folder}/bi_query_log.parquet")
+    return folder
+
+
+def contents(wh, table):
+    return sorted(map(str, wh.read(table).collect()))
+
+
+def sound(wh, source):
+    rows = warehouse.reconciled(wh, Sources(wh.spark, source)).collect()
+    assert {row.table_name for row in rows} == set(warehouse.TABLES)
+    return [row for row in rows if row.missing_keys or row.repeated_keys or row.broken_references]
+
+
+def test_nightly_run_after_an_early_first_load_finds_all_new_rows(spark, source, scratch):
+    early = landings(spark, source, f"{scratch}/early", dt.date(2026, 3, 7))
+    wh = warehouse.first_load(spark, early, f"{scratch}/warehouse")
+    assert not sound(wh, early)
+    users, facts = {row.nk_superset_user: row.sk_superset_user for row in wh.read("dim_user").collect()}, contents(wh, warehouse.QUERY_FACT)
+    stamps = {row.id: row.dw_loaded_at for row in wh.read(warehouse.STAGED_QUERIES).collect()}
+    wh = warehouse.nightly(spark, source, f"{scratch}/warehouse")
+    assert not sound(wh, source) and len(wh.tables.numbers()) == 3
+    # keys and facts stay as they were, and only queries with a newer version get a new stamp
+    assert users.items() <= {row.nk_superset_user: row.sk_superset_user for row in wh.read("dim_user").collect()}.items()
+    assert set(facts) <= set(contents(wh, warehouse.QUERY_FACT))
+    newer = {row.id for row in Sources(spark, source).query_log.where("extracted_at > timestamp_ntz'2026-03-07 12:00:00'").select("id").distinct().collect()}
+    assert {row.id for row in wh.read(warehouse.STAGED_QUERIES).collect() if row.dw_loaded_at != stamps.get(row.id)} <= newer
+    # the staged log equals one made from the whole log, stamps aside
+    whole = build_stage_queries(Sources(spark, source).current_log(), run_stamp()).drop("dw_loaded_at")
+    staged = wh.read(warehouse.STAGED_QUERIES).drop("dw_loaded_at")
+    assert staged.exceptAll(whole).isEmpty() and whole.exceptAll(staged).isEmpty()
+    before = {table: contents(wh, table) for table in warehouse.TABLES}
+    again = warehouse.nightly(spark, source, f"{scratch}/warehouse")
+    assert len(again.tables.numbers()) == 3 and before == {table: contents(again, table) for table in warehouse.TABLES}
+
+
+def test_interrupted_first_load_leaves_no_trace(spark, source, scratch, monkeypatch):
+    def fail(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "load_log", fail)
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.first_load(spark, source, scratch)
     wh = warehouse.Warehouse(spark, scratch)
-    assert wh.latest_generation() is None
-    store = wh.start_generation(run_label(schedule[0][0]))
-    assert wh.latest_generation().root == store.root
-    previous = None
-    for run_ts, day in schedule:
-        warehouse.nightly_run(spark, src, store, run_ts, previous, day)
-        previous = run_ts
-    before = {t: sorted(map(tuple, wh.read(store, t).collect())) for t in warehouse.APPEND_ONLY}
-    users_before = sorted(map(tuple, store.read_latest("dim_user").collect()))
-    # Rerun the last run, as after a failure: nothing changes.
-    run_ts, day = schedule[-1]
-    warehouse.nightly_run(spark, src, store, run_ts, schedule[-2][0] if len(schedule) > 1 else None, day)
-    after = {t: sorted(map(tuple, wh.read(store, t).collect())) for t in warehouse.APPEND_ONLY}
-    assert before == after
-    assert users_before == sorted(map(tuple, store.read_latest("dim_user").collect()))
-    # Every query id of the log has exactly one fact row and one query-dimension member.
-    ids = src.query_log.where(F.col("id").isNotNull()).select("id").distinct().count()
-    assert wh.read(store, warehouse.QUERY_DIM).count() == ids
-    assert wh.read(store, warehouse.QUERY_FACT).agg(F.sum("executions")).first()[0] == ids
-    keys = wh.read(store, warehouse.QUERY_DIM).select("sk_superset_query_details")
-    assert keys.distinct().count() == ids and keys.agg(F.max("sk_superset_query_details")).first()[0] == ids
-    # The log loaded in landing batches equals one full staging, stamps aside.
-    from usagemart.functions.timefmt import run_stamp
-    from usagemart.plans.staging import build_stage_queries
-    from usagemart.sources.tables import current_log
-    batched = store.read_latest(warehouse.STAGED_QUERIES).drop("dw_loaded_at")
-    whole = build_stage_queries(current_log(src.query_log), run_stamp()).drop("dw_loaded_at")
-    assert batched.exceptAll(whole).count() == 0 and whole.exceptAll(batched).count() == 0
-    # A full refresh starts a new generation: soft-deleted members are gone and keys run 1..n again.
-    nightly_users = store.read_latest("dim_user")
-    assert nightly_users.where("is_deleted").count() > 0
-    warehouse.full_refresh(spark, source, scratch, run_ts="2026-03-20 12:00:00")
-    refreshed = wh.latest_generation()
-    assert refreshed.root != store.root
-    users = refreshed.read_latest("dim_user")
-    live = nightly_users.where("NOT is_deleted").count()
-    assert users.count() == live and users.where("is_deleted").count() == 0
-    assert sorted(r.sk_superset_user for r in users.collect()) == list(range(1, live + 1))
-
-
-def test_full_refresh_drops_deleted_members(spark, scratch):
-    source = os.path.join(data_root(), "sf0.001")
-    counts = {r.table_name: r.rows for r in warehouse.warehouse_full_refresh(spark, source, scratch).collect()}
-    live = Sources(spark, source).users
-    latest = live.where(F.col("extract_date") == live.agg(F.max("extract_date")).first()[0])
-    assert counts["dim_user"] == latest.select("id").distinct().count()
+    assert wh.tables.numbers() == [] and wh.read("dim_user") is None
+    assert not sound(warehouse.nightly(spark, source, scratch), source)
+
+
+def test_undone_runs_are_loaded_again(spark, source, scratch):
+    rows = {row.table_name: row for row in warehouse.warehouse_rollback(spark, source, scratch).collect()}
+    assert set(rows) == set(warehouse.TABLES)
+    wh = warehouse.Warehouse(spark, scratch)
+    for table, row in rows.items():
+        first = wh.read(table, 1)
+        assert (row.rows_restored, row.rows_reloaded) == (first.count(), row.rows_loaded)
+        assert row.changed_keys >= row.rows_loaded - row.rows_restored
+        assert contents(wh, table) == sorted(map(str, wh.read(table, 3).collect()))
+    assert rows["dim_user"].changed_keys > 0 and not sound(wh, source)
+
+
+def test_full_refresh_drops_deleted_members_and_renumbers(spark, source, scratch):
+    nightly = warehouse.nightly(spark, source, scratch).read("dim_user")
+    live = nightly.where("not is_deleted").count()
+    assert nightly.count() > live
+    counts = {row.table_name: row.rows for row in warehouse.warehouse_full_refresh(spark, source, scratch, "2026-03-20 12:00:00").collect()}
+    users = warehouse.Warehouse(spark, scratch).read("dim_user").collect()
+    assert counts["dim_user"] == len(users) == live and sorted(row.sk_superset_user for row in users) == list(range(1, live + 1))
+    assert {row.updated_at for row in users} == {dt.datetime(2026, 3, 20, 8)}
+
+
+def test_missing_extract_stops_the_run(spark, source, scratch):
+    partial = landings(spark, source, f"{scratch}/partial", dt.date(2026, 3, 9))
+    users = Sources(spark, source).users.where("extract_date < date'2026-03-09'")
+    users.write.parquet(f"{scratch}/late/bi_users.parquet")
+    for name in (*EXTRACT_TABLES, "bi_query_log"):
+        if name != "bi_users":
+            spark.read.parquet(f"{partial}/{name}.parquet").write.parquet(f"{scratch}/late/{name}.parquet")
+    with pytest.raises(warehouse.MissingExtract, match="bi_users"):
+        warehouse.nightly(spark, f"{scratch}/late", f"{scratch}/warehouse")
+    wh = warehouse.Warehouse(spark, f"{scratch}/warehouse")
+    assert wh.tables.state()["loaded"]["bi_users"] == "2026-03-08"
 
 
 def test_load_stops_on_conflicting_ids(spark):
-    import pytest
-    from usagemart.plans.audits import ConflictingKeysError, assert_no_conflicting_ids, build_source_key_audit
-    import datetime as dt
     # Made-up extract: id 2 is delivered twice with different names; id 1 twice identically.
     users = spark.createDataFrame(
         [(1, "a", dt.date(2024, 1, 1)), (1, "a", dt.date(2024, 1, 1)), (2, "b", dt.date(2024, 1, 1)),
@@ -89,29 +123,38 @@ def test_load_stops_on_conflicting_ids(spark):
     assert_no_conflicting_ids(build_source_key_audit({"bi_users": users.where("username != 'B'")}))
 
 
-def test_nightly_run_after_first_load_continues_the_generation(spark, scratch):
-    import datetime as dt
-    source = os.path.join(data_root(), "sf0.001")
-    warehouse.warehouse_first_load(spark, source, scratch)
-    wh = warehouse.Warehouse(spark, scratch)
-    store = wh.latest_generation()
-    before = {t: wh.read(store, t).count() for t in (warehouse.QUERY_FACT, warehouse.QUERY_DIM, "dim_user")}
-    # A later log-only run over everything landed so far adds nothing new.
-    src = Sources(spark, source)
-    last = src.query_log.agg(F.max("extracted_at")).first()[0]
-    warehouse.nightly_run(spark, src, store, last + dt.timedelta(days=1), None, None)
-    after = {t: wh.read(store, t).count() for t in before}
-    assert after == before
-
-
-def test_repeated_runs_on_one_root_keep_every_query_once(spark, scratch):
-    source = os.path.join(data_root(), "sf0.001")
-    ids = Sources(spark, source).query_log.where("id is not null").select("id").distinct().count()
-    wh = warehouse.Warehouse(spark, scratch)
-    roots = set()
-    for run in (warehouse.warehouse_first_load, warehouse.warehouse_full_refresh, warehouse.warehouse_nightly_run, warehouse.warehouse_nightly_run):
-        counts = {r.table_name: r.rows for r in run(spark, source, scratch).collect()}
-        roots.add(wh.latest_generation().root)
-        assert counts[warehouse.QUERY_DIM] == counts[warehouse.MINED] == ids
-        assert wh.read(wh.latest_generation(), warehouse.QUERY_FACT).agg(F.sum("executions")).first()[0] == ids
-    assert len(roots) == 2
+# The tables underneath ------------------------------------------------------------
+
+
+def test_upserts_write_only_their_rows_and_the_newest_wins(spark, scratch):
+    store, expected = CommittedTables(spark, scratch), {}
+    for night, (low, high) in enumerate([(0, 1000), (900, 1010), (1005, 1020), (5, 6), (2000, 2000), (1019, 1021)]):
+        load = store.begin()
+        rows = spark.range(low, high).select("id", F.lit(night).alias("night"))
+        assert load.upsert("t", rows, "id").count() == high - low
+        load.commit()
+        expected |= dict.fromkeys(range(low, high), night)
+        assert {row.id: row.night for row in store.read("t").collect()} == expected
+    layers = [layer["rows"] for layer in store.state()["tables"]["t"]["layers"]]
+    assert layers[0] == 1000 and all(a >= 2 * b for a, b in zip(layers, layers[1:]))
+    assert store.read("t", 1).count() == 1000 and store.read("t", 2).where("night = 0").count() == 900
+
+
+def test_looking_for_new_keys_opens_only_layers_that_can_hold_them(spark, scratch):
+    load = CommittedTables(spark, scratch).begin()
+    for low, n in ((0, 900), (1000, 300), (5000, 100)):
+        load.append("t", spark.range(low, low + n), "id")
+    near = lambda low, high: load.read_near("t", spark.range(low, high))
+    assert len({os.path.dirname(file) for file in near(1100, 1400).inputFiles()}) == 1 and near(1100, 1400).count() == 200
+    assert near(880, 1001).count() == 21 and near(7000, 7100).count() == 0 and near(0, 0).count() == 0
+
+
+def test_second_of_two_loads_at_once_fails(spark, scratch):
+    store = CommittedTables(spark, scratch)
+    first, second = store.begin(), store.begin()
+    for load in (first, second):
+        load.replace("t", spark.range(3))
+    first.commit()
+    with pytest.raises(CommitConflict):
+        second.commit()
+    assert store.restore(0) == 2 and store.read("t") is None and store.read("t", 1).count() == 3

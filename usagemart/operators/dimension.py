@@ -70,10 +70,11 @@ def classify(existing: DataFrame, members: DataFrame, nk: str, sk: str, tracked:
 
 
 def sync(existing: DataFrame | None, members: DataFrame, nk: str, sk: str, tracked: list[str],
-         stamp: Column, columns: list[str]) -> DataFrame:
+         stamp: Column, columns: list[str], changes_only: bool = False) -> DataFrame:
     """Next state of a mutable dimension from the stored one and the incoming members.
 
     ``members`` has one row per natural key.  ``existing`` is None on a first run.
+    ``changes_only`` leaves out the members that stay the same.
     """
     if existing is None:
         return first_load(members, nk, sk, stamp, columns)
@@ -88,7 +89,7 @@ def sync(existing: DataFrame | None, members: DataFrame, nk: str, sk: str, track
          .when(take_new, F.lit(False)).otherwise(F.col("is_deleted")).alias("is_deleted"),
         F.when(touched, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    kept = out.where(F.col("_class") != NEW).drop("_class")
+    kept = out.where(~F.col("_class").isin(*([NEW, SAME] if changes_only else [NEW]))).drop("_class")
     added = dense_keys(out.where(F.col("_class") == NEW).drop("_class", sk), nk, sk,
                        offset=max_key(existing, sk))
     return kept.select(*columns).unionByName(added.select(*columns))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from usagemart.functions import sqltext
 from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, to_local, noon_stamp
 from usagemart.operators import dimension as dim
-from usagemart.operators.keys import dense_keys
+from usagemart.operators.incremental import unseen
+from usagemart.operators.keys import dense_keys, max_key
 from usagemart.plans.common import replace_table
 from usagemart.sources.store import TableStore, fresh_dir, run_label
 from usagemart.sources.tables import (
@@ -198,10 +199,10 @@ def build_first_load(name: str, extract_rows: DataFrame, stamp: Column) -> DataF
     return dim.first_load(members(extract_rows), nk, sk, stamp, columns)
 
 
-def build_sync(name: str, existing: DataFrame | None, extract_rows: DataFrame, stamp: Column) -> DataFrame:
-    """Next state of mutable dimension ``name`` after one extract."""
+def build_sync(name: str, existing: DataFrame | None, extract_rows: DataFrame, stamp: Column, changes_only: bool = False) -> DataFrame:
+    """Next state of mutable dimension ``name`` after one extract, or only its changed rows."""
     _, members, nk, sk, tracked, columns = MUTABLE_DIMENSIONS[name]
-    return dim.sync(existing, members(extract_rows), nk, sk, tracked, stamp, columns)
+    return dim.sync(existing, members(extract_rows), nk, sk, tracked, stamp, columns, changes_only)
 
 
 def build_chart_type_rows(existing: DataFrame | None, charts_extract: DataFrame, labels: DataFrame,
@@ -219,6 +220,17 @@ def build_query_dim_rows(existing: DataFrame | None, batch_versions: DataFrame,
                       "sk_superset_query_details", stamp, QUERY_DIM)
 
 
+def extended(near: DataFrame | None, stored: DataFrame | None, staged: DataFrame, stamp: Column) -> DataFrame:
+    """Rows for the queries of ``staged`` that are new to the query dimension.
+
+    ``near`` is the part of the dimension ``stored`` that can hold them; keys
+    continue after the greatest one of the whole.
+    """
+    nk, sk = "nk_superset_query_details", "sk_superset_query_details"
+    fresh = unseen(query_members(staged), near, nk)
+    return dense_keys(fresh, nk, sk, offset=max_key(stored, sk)).withColumn("updated_at", stamp).select(*QUERY_DIM)
+
+
 def build_dim_query(current: DataFrame, stamp: Column) -> DataFrame:
     """Query dimension from the current log: dense keys in id order."""
     return build_dim_query_from_members(query_members(current), stamp)

@@ -110,6 +110,21 @@ def upsert_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
+def newer_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The newest version of each id in ``batch``, if it is newer than the stored one.
+
+    ``stored`` has ``id`` and its version's ``changed_on`` and ``extracted_at``
+    (UTC).  Only what has to be written is returned, so a repeated batch gives
+    no rows.
+    """
+    newest = current_log(batch)
+    if stored is None:
+        return newest
+    known = stored.select(F.col("id").alias("_id"), F.struct("changed_on", "extracted_at").alias("_version"))
+    version = F.struct("changed_on", "extracted_at")  # compared field by field, NULL lowest
+    return newest.join(known, newest["id"] == known["_id"], "left").where(F.col("_id").isNull() | (version > F.col("_version"))).drop("_id", "_version")
+
+
 # Jobs ------------------------------------------------------------------------
 
 

@@ -1,17 +1,17 @@
-"""Whole-warehouse runs: first load, nightly incremental runs and full refresh.
-
-A warehouse lives under one root folder as *generations*: a first load or
-a full refresh starts a new generation ``gen=<label>``; nightly runs add
-versions to the newest one.  Inside a generation every table is kept by a
-``TableStore``: replaced tables (staging, mutable dimensions) get one version
-per run, append-only tables (the insert-only dimensions, both facts and the
-mined query tables) get one folder per run.  A run reads only versions
-labelled before its own, so rerunning a failed run rewrites exactly its own
-versions: runs are restartable and idempotent.
-
-Order within a run: key audit (fails on conflicting ids), staging, the
-dimensions, then the facts, so a fact never points at a key that is not
-stored yet.
+"""Whole-warehouse loads: first load, nightly runs, full refresh, undo and reconciliation.
+
+A warehouse keeps its tables in ``CommittedTables``: every load publishes all
+tables at once, together with what it has loaded (the newest extract of each
+source table, and how far it has read the query log).  The next run continues
+from there, however many nights it has missed, and an interrupted run is simply
+repeated.
+
+A run writes in proportion to what has changed: staged extracts are replaced,
+dimensions and the staged log get their new and changed rows, facts and mined
+tables the rows of new queries and charts.
+
+Order within a load: key audit (fails on conflicting ids), staging, the
+dimensions, then the facts, so a fact never points at a key that isn't stored.
 """
 
 from __future__ import annotations
@@ -19,26 +19,26 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, noon_stamp
+from usagemart.functions.timefmt import noon_stamp, ntz_literal, run_stamp
+from usagemart.operators.rows import row_fingerprint
 from usagemart.plans import dimensions as dims
 from usagemart.plans import facts, mining, staging
 from usagemart.plans.audits import build_source_key_audit, assert_no_conflicting_ids
+from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.schemas import EXTRACT_TABLES
-from usagemart.sources.store import TableStore, fresh_dir, run_label
-from usagemart.sources.tables import Sources, snapshot, extract_at, extract_dates, current_log, latest_versions
+from usagemart.sources.store import TableStore, fresh_dir
+from usagemart.sources.tables import Sources, extract_at, extract_dates
 
 STAGED_EXTRACTS = {
-    "bi_users": ("staged_users", staging.build_stage_users),
-    "bi_databases": ("staged_databases", staging.build_stage_databases),
-    "bi_datasets": ("staged_datasets", staging.build_stage_datasets),
-    "bi_charts": ("staged_charts", staging.build_stage_charts),
+    "bi_users": ("stage_users", staging.build_stage_users),
+    "bi_databases": ("stage_databases", staging.build_stage_databases),
+    "bi_datasets": ("stage_datasets", staging.build_stage_datasets),
+    "bi_charts": ("stage_charts", staging.build_stage_charts),
 }
-QUERY_VERSIONS = "query_versions"  # raw newest version per query id (UTC), for upserts
-STAGED_QUERIES = "staged_queries"
+STAGED_QUERIES = "stage_queries"
 QUERY_DIM = "dim_query"
 CHART_TYPE_DIM = "dim_chart_type"
 QUERY_FACT = "fact_queries"
@@ -46,205 +46,223 @@ CHART_FACT = "fact_charts"
 MINED = "query_tables"
 TABLES = ([t for t, _ in STAGED_EXTRACTS.values()] + [STAGED_QUERIES] + list(dims.MUTABLE_DIMENSIONS)
           + [CHART_TYPE_DIM, QUERY_DIM, QUERY_FACT, CHART_FACT, MINED])
-APPEND_ONLY = (CHART_TYPE_DIM, QUERY_DIM, QUERY_FACT, CHART_FACT, MINED)
+QUERY_LOG = "bi_query_log"
+#: The source's own times of a staged query version, kept beside it to compare later versions with.
+VERSION = {"changed_on": "version_changed_on", "extracted_at": "version_extracted_at"}
+
+
+class MissingExtract(RuntimeError):
+    """A source table has no rows for an extract date that others have."""
 
 
 class Warehouse:
-    """A warehouse root folder and its newest generation."""
+    """The tables under a root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def generation(self, label: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/gen={label}")
-
-    def start_generation(self, label: str) -> TableStore:
-        """Record generation ``label`` as the newest and return its store (idempotent)."""
-        row = self.spark.range(1).select(F.lit(label).alias("label"))
-        row.write.mode("overwrite").parquet(f"{self.root}/_generations/label={label}")
-        return self.generation(label)
-
-    def latest_generation(self) -> TableStore | None:
-        """Store of the newest recorded generation, or None for an empty root."""
-        try:
-            labels = self.spark.read.parquet(f"{self.root}/_generations")
-        except AnalysisException:
-            return None
-        newest = labels.agg(F.max("label")).first()[0]
-        return None if newest is None else self.generation(newest)
-
-    def finish_run(self, store: TableStore, label: str) -> None:
-        """Record that run ``label`` has written all its tables (idempotent)."""
-        self.spark.range(1).select(F.lit(label).alias("finished")).write.mode("overwrite").parquet(f"{store.root}/_runs/label={label}")
-
-    def last_run(self, store: TableStore | None) -> _dt.datetime | None:
-        """Time of the newest finished run of a generation."""
-        try:
-            newest = None if store is None else self.spark.read.parquet(f"{store.root}/_runs").agg(F.max("label")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return None if newest is None else _dt.datetime.strptime(newest, "r%Y%m%d%H%M%S")
-
-    def next_load_time(self) -> _dt.datetime:
-        """A time for a new generation: the default one, or a second after the newest run if that is later."""
-        default, last = _dt.datetime.strptime(run_label(DEFAULT_RUN_TS), "r%Y%m%d%H%M%S"), self.last_run(self.latest_generation())
-        return default if last is None or last < default else last + _dt.timedelta(seconds=1)
-
-    def read(self, store: TableStore, table: str) -> DataFrame | None:
-        return store.read_all(table) if table in APPEND_ONLY else store.read_latest(table)
-
-    def summary(self, store: TableStore) -> DataFrame:
-        """Row count of every table of a generation (lazy)."""
-        parts = []
-        for table in TABLES:
-            df = self.read(store, table)
-            if df is not None:
-                parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
-        return reduce(DataFrame.unionByName, parts)
-
-
-def load_generation(spark: SparkSession, src: Sources, store: TableStore, run_ts) -> None:
-    """Build every table of a new generation from the newest extracts and the whole log."""
-    assert_no_conflicting_ids(build_source_key_audit({n: src.raw(n) for n in EXTRACT_TABLES}))
-    label, stamp = run_label(run_ts), run_stamp(run_ts)
-    snaps = {name: snapshot(src.raw(name)) for name in EXTRACT_TABLES}
+        self.tables = CommittedTables(spark, root)
+
+    def read(self, table: str, number: int | None = None) -> DataFrame | None:
+        """A table as of commit ``number``, the newest by default; None if it was never loaded."""
+        df = self.tables.read(table, number)
+        return df if df is None else df.drop(*VERSION.values())
+
+    def summary(self) -> DataFrame:
+        """Row count of every table."""
+        return reduce(DataFrame.unionByName, [self.read(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+                                              for table in TABLES])
+
+
+def load_extracts(load: Load, src: Sources, day: _dt.date, stamp) -> None:
+    """Stage the extracts of ``day``, sync the dimensions and add fact rows for new charts."""
+    delivered = {name: src.raw(name).where(F.col("extract_date") == F.lit(day)) for name in EXTRACT_TABLES}
+    audit = build_source_key_audit(delivered)
+    missing = set(EXTRACT_TABLES) - {row.table_name for row in audit.where("row_count > 0").collect()}
+    if missing:
+        raise MissingExtract(f"no rows for extract {day}: {', '.join(sorted(missing))}; a sync would delete every member")
+    assert_no_conflicting_ids(audit)
+    extracts = {name: extract_at(src.raw(name), day) for name in EXTRACT_TABLES}
     for name, (table, build) in STAGED_EXTRACTS.items():
-        store.write(table, label, build(snaps[name], stamp), cluster_by="id")
-    current = store.write(QUERY_VERSIONS, label, current_log(src.query_log), cluster_by="id")
-    staged = store.write(STAGED_QUERIES, label, staging.build_stage_queries(current, stamp), cluster_by="id")
-    stored = {}
+        load.replace(table, build(extracts[name], stamp), "id")
     for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
-        stored[name] = store.write(name, label, dims.build_first_load(name, snaps[table], stamp), cluster_by=nk)
-    store.append(CHART_TYPE_DIM, label,
-                 dims.build_chart_type_rows(None, snaps["bi_charts"], dims.chart_type_labels(spark), stamp))
-    types = store.read_all(CHART_TYPE_DIM)
-    store.append(QUERY_DIM, label, dims.build_dim_query(current, stamp))
-    query_dim = store.read_all(QUERY_DIM)
-    store.append(QUERY_FACT, label, facts.build_fact_queries(
-        staged, stored["dim_user"], stored["dim_database"], query_dim, stamp))
-    store.append(CHART_FACT, label, facts.build_fact_charts(
-        snaps["bi_charts"], snaps["bi_datasets"], stored["dim_user"], stored["dim_database"],
-        stored["dim_dataset"], stored["dim_chart"], types, stamp))
-    mining.run_query_tables(spark, current, store, label)
-
-
-def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> DataFrame:
-    """Start a warehouse generation at ``root`` from the landings; returns table row counts.
-
-    Without ``run_ts`` a root that already holds a warehouse gets a new
-    generation after its newest run, so nothing stored is overwritten.
+        load.upsert(name, dims.build_sync(name, load.read(name), extracts[table], stamp, changes_only=True), nk)
+    load.append(CHART_TYPE_DIM, dims.build_chart_type_rows(load.read(CHART_TYPE_DIM), extracts["bi_charts"], dims.chart_type_labels(load.spark), stamp))
+    rows = facts.build_fact_charts(extracts["bi_charts"], extracts["bi_datasets"], load.read("dim_user"), load.read("dim_database"),
+                                   load.read("dim_dataset"), load.read("dim_chart"), load.read(CHART_TYPE_DIM), stamp)
+    load.append(CHART_FACT, facts.unseen_rows(rows, load.read(CHART_FACT), "sk_superset_chart_details"))
+    load.loaded.update(dict.fromkeys(EXTRACT_TABLES, day.isoformat()))
+
+
+def load_log(load: Load, batch: DataFrame, stamp) -> None:
+    """Upsert the query versions of ``batch``, then extend the query dimension, the query fact and the mined tables by the new queries."""
+    stored = load.read_near(STAGED_QUERIES, batch.select("id"))
+    if stored is not None:
+        stored = stored.select("id", *[F.col(name).alias(source) for source, name in VERSION.items()])
+    versions = staging.newer_versions(stored, batch)
+    staged = versions.select(*staging.stage_query_columns(versions), stamp.alias("dw_loaded_at"), *[F.col(source).alias(name) for source, name in VERSION.items()])
+    written = load.upsert(STAGED_QUERIES, staged, "id")
+    members = dims.extended(load.read_near(QUERY_DIM, written.select("id")), load.read(QUERY_DIM), written, stamp)
+    members = load.append(QUERY_DIM, members, "nk_superset_query_details")
+    new = written.join(members.select(F.col("nk_superset_query_details").alias("id")), "id", "left_semi")
+    load.append(QUERY_FACT, facts.build_fact_queries(new, load.read("dim_user"), load.read("dim_database"), members, stamp))
+    load.append(MINED, mining.build_query_tables(new.select("id", "sql")).to(mining.QUERY_TABLES_SCHEMA))
+
+
+def load_until(load: Load, src: Sources, day: _dt.date | None, until: _dt.datetime, stamp) -> None:
+    """Everything new up to an extract date (if any) and a landing time of the log."""
+    if day is not None:
+        load_extracts(load, src, day, stamp)
+    landed, since = F.col("extracted_at") <= ntz_literal(until), load.loaded.get(QUERY_LOG)
+    load_log(load, src.query_log.where(landed if since is None else landed & (F.col("extracted_at") > ntz_literal(since))), stamp)
+    load.loaded[QUERY_LOG] = max(until.isoformat(" "), since or "")
+
+
+def log_end(src: Sources) -> _dt.datetime:
+    """The newest landing time of the query log."""
+    return src.query_log.agg(F.max("extracted_at")).first()[0] or _dt.datetime(1970, 1, 1)
+
+
+def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> Warehouse:
+    """Build every table from the newest extracts and the whole log, in place of whatever ``root`` holds.
+
+    Deleted members are left out and keys start from 1.  Until everything is
+    written, readers keep seeing the old tables.
     """
-    wh = Warehouse(spark, root)
-    run_ts = run_ts or wh.next_load_time()
-    store = wh.start_generation(run_label(run_ts))
-    load_generation(spark, Sources(spark, source_dir), store, run_ts)
-    wh.finish_run(store, run_label(run_ts))
-    return wh.summary(store)
+    warehouse, src = Warehouse(spark, root), Sources(spark, source_dir)
+    day, load = max(day for name in EXTRACT_TABLES for day in extract_dates(src.raw(name))), warehouse.tables.begin(empty=True)
+    load_until(load, src, day, log_end(src), run_stamp(run_ts or noon_stamp(day)))
+    load.commit()
+    return warehouse
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> DataFrame:
-    """Rebuild every table from the newest sources as a new generation.
+def new_nights(src: Sources, loaded: dict[str, str]) -> list[tuple[_dt.date | None, _dt.datetime]]:
+    """What is still to load: extract dates with the landing time up to which their run reads the log, oldest first.
 
-    Soft-deleted members are dropped and keys renumbered; facts are rebuilt
-    with the new keys in the same generation, so no fact points at an old key.
+    A run reads what had landed by noon UTC of its date; the last one reads all
+    the rest.  Without new extracts, new log rows make a run of their own.
     """
-    return first_load(spark, source_dir, root, run_ts)
-
-
-def nightly_run(spark: SparkSession, src: Sources, store: TableStore, run_ts: _dt.datetime,
-                log_from: _dt.datetime | None, extract_day: _dt.date | None) -> None:
-    """One incremental run: the extract of ``extract_day`` (if any) and the log rows landed in [log_from, run_ts)."""
-    label, stamp = run_label(run_ts), run_stamp(run_ts)
-    after = label + "~"  # sorts after this run and before the next, so a rerun never sees later state
-    labels = dims.chart_type_labels(spark)
-    if extract_day is not None:
-        extracts = {n: extract_at(src.raw(n), extract_day) for n in EXTRACT_TABLES}
-        assert_no_conflicting_ids(build_source_key_audit(
-            {n: src.raw(n).where(F.col("extract_date") == F.lit(extract_day)) for n in EXTRACT_TABLES}))
-        for name, (table, build) in STAGED_EXTRACTS.items():
-            store.write(table, label, build(extracts[name], stamp), cluster_by="id")
-        for name, (table, _, _, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
-            dims.sync_run(store, name, extracts[table], run_ts)
-        dims.chart_type_run(store, extracts["bi_charts"], labels, run_ts)
-    # Query log: upsert the batch, extend the query dimension, append fact rows for unseen ids.
-    landed = F.col("extracted_at") < F.lit(run_ts.isoformat(" ")).cast("timestamp_ntz")
-    if log_from is not None:
-        landed = landed & (F.col("extracted_at") >= F.lit(log_from.isoformat(" ")).cast("timestamp_ntz"))
-    batch = src.query_log.where(landed & F.col("id").isNotNull())
-    newest_in_batch = latest_versions(batch)
-    versions = store.write(QUERY_VERSIONS, label,
-                           staging.upsert_versions(store.read_latest(QUERY_VERSIONS, before=label), batch),
-                           cluster_by="id")
-    store.write(STAGED_QUERIES, label, staging.build_stage_queries(versions, stamp), cluster_by="id")
-    stored_queries = store.read_all(QUERY_DIM, before=label)
-    store.append(QUERY_DIM, label,
-                 dims.build_query_dim_rows(stored_queries, newest_in_batch, stamp))
-    query_dim = store.read_all(QUERY_DIM, before=after)
-    users = store.read_latest("dim_user", before=after)
-    databases = store.read_latest("dim_database", before=after)
-    rows = facts.query_fact_rows(staging.build_stage_queries(newest_in_batch, stamp), users, databases, query_dim)
-    fresh = facts.unseen_rows(rows, store.read_all(QUERY_FACT, before=label), "sk_superset_query_details")
-    store.append(QUERY_FACT, label, fresh.groupBy(*facts.FACT_QUERIES[:5]).agg(*facts.query_measures())
-                 .withColumn("updated_at", stamp).select(*facts.FACT_QUERIES))
-    # Charts of this extract not yet in the fact.
-    if extract_day is not None:
-        types = store.read_all(CHART_TYPE_DIM, before=after)
-        chart_rows = facts.build_fact_charts(
-            extract_at(src.charts, extract_day), extract_at(src.datasets, extract_day),
-            users, databases, store.read_latest("dim_dataset", before=after),
-            store.read_latest("dim_chart", before=after), types, stamp)
-        store.append(CHART_FACT, label,
-                     facts.unseen_rows(chart_rows, store.read_all(CHART_FACT, before=label), "sk_superset_chart_details"))
-    # Mine the newly staged queries.
-    mined_before = store.read_all(MINED, before=label)
-    store.append(MINED, label, mining.build_query_tables(
-        mining.build_pending_queries(versions, mined_before)).to(mining.QUERY_TABLES_SCHEMA))
-
-
-def run_schedule(src: Sources) -> list[tuple[_dt.datetime, _dt.date | None]]:
-    """Nightly runs: one at noon UTC of each extract date, then one catching up the late log rows."""
-    days = extract_dates(src.raw("bi_charts"))
-    last_landing = src.query_log.agg(F.max("extracted_at")).first()[0]
-    runs = [(noon_stamp(d), d) for d in days]
-    catch_up = noon_stamp(last_landing.date() + _dt.timedelta(days=1)) if last_landing else None
-    if catch_up is not None and (not runs or catch_up > runs[-1][0]):
-        runs.append((catch_up, None))
-    return runs
-
-
-def nightly(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Run, in order, the scheduled nightly runs after the newest finished one of the newest generation (a new one if none)."""
-    src = Sources(spark, source_dir)
-    schedule = run_schedule(src)
-    wh = Warehouse(spark, root)
-    store = wh.latest_generation() or wh.start_generation(run_label(schedule[0][0]))
-    previous = wh.last_run(store)
-    for run_ts, day in schedule if previous is None else [run for run in schedule if run[0] > previous]:
-        nightly_run(spark, src, store, run_ts, previous, day)
-        wh.finish_run(store, run_label(run_ts))
-        previous = run_ts
-    return wh.summary(store)
+    days = sorted({day for name in EXTRACT_TABLES for day in extract_dates(src.raw(name)) if day.isoformat() > loaded.get(name, "")})
+    end = log_end(src)
+    if days:
+        return [*((day, min(end, noon_stamp(day))) for day in days[:-1]), (days[-1], end)]
+    return [(None, end)] if end > _dt.datetime.fromisoformat(loaded.get(QUERY_LOG, "1970-01-01")) else []
+
+
+def nightly(spark: SparkSession, source_dir: str, root: str, run_ts=None) -> Warehouse:
+    """Load every extract and all log rows that ``root`` doesn't hold yet, one commit for each extract date.
+
+    Runs are stamped with ``run_ts``, by default noon UTC of their extract
+    date.  If a source table lacks a date that others have, the run stops.
+    """
+    warehouse, src = Warehouse(spark, root), Sources(spark, source_dir)
+    for day, until in new_nights(src, warehouse.tables.state()["loaded"]):
+        load = warehouse.tables.begin()
+        load_until(load, src, day, until, run_stamp(run_ts or (noon_stamp(day) if day else until)))
+        load.commit()
+    return warehouse
+
+
+# Reconciliation and undo ----------------------------------------------------------
+
+#: Natural keys of the stored tables; facts hold surrogate keys, whose dimension comes second.
+TABLE_KEYS = {table: ("id", None) for table in [*(table for table, _ in STAGED_EXTRACTS.values()), STAGED_QUERIES, MINED]} | {
+    name: (entry[2], None) for name, entry in dims.MUTABLE_DIMENSIONS.items()} | {
+    CHART_TYPE_DIM: ("nk_superset_chart_type", None), QUERY_DIM: ("nk_superset_query_details", None),
+    QUERY_FACT: ("sk_superset_query_details", QUERY_DIM), CHART_FACT: ("sk_superset_chart_details", "dim_chart")}
+
+#: Each fact's references: column, dimension and the dimension's own key column.
+REFERENCES = {
+    QUERY_FACT: [("sk_superset_user", "dim_user", "sk_superset_user"), ("sk_superset_database", "dim_database", "sk_superset_database"),
+                 ("sk_superset_query_details", QUERY_DIM, "sk_superset_query_details")],
+    CHART_FACT: [("sk_created_by_superset_user", "dim_user", "sk_superset_user"), ("sk_changed_by_superset_user", "dim_user", "sk_superset_user"),
+                 ("sk_superset_database", "dim_database", "sk_superset_database"), ("sk_superset_dataset_details", "dim_dataset", "sk_superset_dataset_details"),
+                 ("sk_superset_chart_type", CHART_TYPE_DIM, "sk_superset_chart_type"), ("sk_superset_chart_details", "dim_chart", "sk_superset_chart_details")]}
+
+
+def natural_keys(warehouse: Warehouse, table: str, number: int | None = None) -> DataFrame:
+    """The rows of a table with their natural key as text in ``key``; a fact row whose key isn't in the dimension gets its surrogate key, marked."""
+    column, dimension = TABLE_KEYS[table]
+    rows = warehouse.read(table, number)
+    if dimension is None:
+        return rows.withColumn("key", F.col(column).cast("string"))
+    members = warehouse.read(dimension, number).select(column, F.col(TABLE_KEYS[dimension][0]).cast("string").alias("member"))
+    return rows.join(members, column, "left").withColumn("key", F.coalesce("member", F.concat(F.lit("unknown "), F.col(column)))).drop("member")
+
+
+def source_keys(src: Sources) -> dict[str, DataFrame]:
+    """The keys that each stored table must hold, as text, each once."""
+    ids = lambda rows: rows.where("id is not null").select(F.col("id").cast("string").alias("key")).distinct()
+    newest = lambda name: src.raw(name).where(F.col("extract_date") == src.raw(name).select(F.max("extract_date")).scalar())
+    keys = {table: ids(newest(name)) for name, (table, _) in STAGED_EXTRACTS.items()}
+    keys |= {name: ids(src.raw(entry[0])) for name, entry in dims.MUTABLE_DIMENSIONS.items()}
+    keys[CHART_TYPE_DIM] = src.charts.where("viz_type is not null").select(F.col("viz_type").alias("key")).distinct()
+    return keys | {CHART_FACT: keys["dim_chart"]} | dict.fromkeys([STAGED_QUERIES, QUERY_DIM, QUERY_FACT, MINED], ids(src.query_log))
+
+
+def reconciled(warehouse: Warehouse, src: Sources) -> DataFrame:
+    """One row per stored table: keys it must hold, rows it has, keys missing or repeated, and references to members that don't exist."""
+    parts = []
+    for table, wanted in source_keys(src).items():
+        stored = natural_keys(warehouse, table).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        both = wanted.withColumn("wanted", F.lit(True)).join(stored, "key", "full_outer")
+        broken = F.lit(0).cast("long")
+        if table in REFERENCES:
+            rows = warehouse.read(table)
+            for number, (column, dimension, sk) in enumerate(REFERENCES[table]):
+                members = warehouse.read(dimension).select(F.col(sk).alias(column), F.lit(True).alias(f"found_{number}"))
+                rows = rows.join(members, column, "left")
+            lost = reduce(lambda a, b: a | b, [(F.col(column) != 0) & F.col(f"found_{number}").isNull() for number, (column, _, _) in enumerate(REFERENCES[table])])
+            broken = rows.where(lost).select(F.count(F.lit(1))).scalar()
+        parts.append(both.agg(F.count("wanted").alias("source_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"),
+                              F.count(F.when(F.col("n").isNull(), 1)).alias("missing_keys"), F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys"))
+                     .select(F.lit(table).alias("table_name"), "*", broken.alias("broken_references")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_between(warehouse: Warehouse, table: str, before: int, after: int) -> DataFrame:
+    """One row with the number of keys whose row differs between two commits, load stamps aside."""
+    def fingerprints(number: int, name: str) -> DataFrame:
+        rows = natural_keys(warehouse, table, number).drop("dw_loaded_at", "updated_at")
+        return rows.select("key", row_fingerprint(rows).alias(name))
+    both = fingerprints(before, "old").join(fingerprints(after, "new"), "key", "full_outer")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).agg(F.count_distinct("key").alias("changed_keys"))
 
 
 # Jobs ---------------------------------------------------------------------------
 
 
-def warehouse_first_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def warehouse_first_load(spark: SparkSession, source_dir: str, root: str | None = None, run_ts=None) -> DataFrame:
     """Whole first load into a warehouse root; returns the row count of every table."""
-    return first_load(spark, source_dir, root or fresh_dir(spark, "warehouse"))
+    return first_load(spark, source_dir, root or fresh_dir(spark, "warehouse"), run_ts).summary()
+
+
+def warehouse_nightly_run(spark: SparkSession, source_dir: str, root: str | None = None, run_ts=None) -> DataFrame:
+    """Load all extracts and log rows that a warehouse root doesn't hold yet; returns row counts."""
+    return nightly(spark, source_dir, root or fresh_dir(spark, "warehouse"), run_ts).summary()
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, run_ts=None) -> DataFrame:
+    """Rebuild every table from the newest sources: deleted members go, keys are renumbered; returns row counts."""
+    return first_load(spark, source_dir, root or fresh_dir(spark, "warehouse"), run_ts).summary()
 
 
-def warehouse_nightly_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Replay every nightly run (extracts and log batches) into a warehouse root; returns row counts."""
-    return nightly(spark, source_dir, root or fresh_dir(spark, "warehouse"))
+def warehouse_reconciliation(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load what is new, twice, and compare every stored table with its source: nothing lost, doubled or broken."""
+    root = root or fresh_dir(spark, "warehouse")
+    nightly(spark, source_dir, root)
+    return reconciled(nightly(spark, source_dir, root), Sources(spark, source_dir))
 
 
-def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Full refresh of a warehouse root from the newest sources; returns row counts."""
-    return full_refresh(spark, source_dir, root or fresh_dir(spark, "warehouse"))
+def warehouse_rollback(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Undo all nightly runs after the first in every table at once, load them again, and count rows before, between and after."""
+    warehouse = nightly(spark, source_dir, root or fresh_dir(spark, "warehouse"))
+    first, last = warehouse.tables.numbers()[0], warehouse.tables.numbers()[-1]
+    restored = warehouse.tables.restore(first)
+    nightly(spark, source_dir, warehouse.tables.root)
+    count = lambda table, number, name: warehouse.read(table, number).select(F.count(F.lit(1))).scalar().alias(name)
+    return reduce(DataFrame.unionByName, [changed_between(warehouse, table, last, restored).select(
+        F.lit(table).alias("table_name"), count(table, last, "rows_loaded"), count(table, restored, "rows_restored"), count(table, None, "rows_reloaded"), "changed_keys")
+        for table in TABLES])
 
 
 def query_usage_report(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
