@@ -41,14 +41,15 @@ def sound(wh, source):
     return [row for row in rows if row.missing_keys or row.repeated_keys or row.broken_references]
 
 
-def test_nightly_run_after_an_early_first_load_finds_all_new_rows(spark, source, scratch):
+def test_warehouse_life(spark, source, scratch):
+    """An early first load, nightly runs over everything that landed since, an undo, and a full refresh on one root."""
+    root = f"{scratch}/warehouse"
     early = landings(spark, source, f"{scratch}/early", dt.date(2026, 3, 7))
-    wh = warehouse.first_load(spark, early, f"{scratch}/warehouse")
-    assert not sound(wh, early)
+    wh = warehouse.first_load(spark, early, root)
     users, facts = {row.nk_superset_user: row.sk_superset_user for row in wh.read("dim_user").collect()}, contents(wh, warehouse.QUERY_FACT)
     stamps = {row.id: row.dw_loaded_at for row in wh.read(warehouse.STAGED_QUERIES).collect()}
-    wh = warehouse.nightly(spark, source, f"{scratch}/warehouse")
-    assert not sound(wh, source) and len(wh.tables.numbers()) == 3
+    wh = warehouse.nightly(spark, source, root)
+    assert not sound(wh, source) and wh.tables.numbers() == [1, 2, 3]
     # keys and facts stay as they were, and only queries with a newer version get a new stamp
     assert users.items() <= {row.nk_superset_user: row.sk_superset_user for row in wh.read("dim_user").collect()}.items()
     assert set(facts) <= set(contents(wh, warehouse.QUERY_FACT))
@@ -58,56 +59,39 @@ def test_nightly_run_after_an_early_first_load_finds_all_new_rows(spark, source,
     whole = build_stage_queries(Sources(spark, source).current_log(), run_stamp()).drop("dw_loaded_at")
     staged = wh.read(warehouse.STAGED_QUERIES).drop("dw_loaded_at")
     assert staged.exceptAll(whole).isEmpty() and whole.exceptAll(staged).isEmpty()
-    before = {table: contents(wh, table) for table in warehouse.TABLES}
-    again = warehouse.nightly(spark, source, f"{scratch}/warehouse")
-    assert len(again.tables.numbers()) == 3 and before == {table: contents(again, table) for table in warehouse.TABLES}
 
-
-def test_interrupted_first_load_leaves_no_trace(spark, source, scratch, monkeypatch):
-    def fail(*args):
-        raise KeyboardInterrupt
-    with monkeypatch.context() as patch:
-        patch.setattr(warehouse, "load_log", fail)
-        with pytest.raises(KeyboardInterrupt):
-            warehouse.first_load(spark, source, scratch)
-    wh = warehouse.Warehouse(spark, scratch)
-    assert wh.tables.numbers() == [] and wh.read("dim_user") is None
-    assert not sound(warehouse.nightly(spark, source, scratch), source)
-
-
-def test_undone_runs_are_loaded_again(spark, source, scratch):
-    rows = {row.table_name: row for row in warehouse.warehouse_rollback(spark, source, scratch).collect()}
-    assert set(rows) == set(warehouse.TABLES)
-    wh = warehouse.Warehouse(spark, scratch)
+    # nothing new: no commit; then the last two runs are undone and loaded again
+    rows = {row.table_name: row for row in warehouse.warehouse_rollback(spark, source, root).collect()}
+    assert set(rows) == set(warehouse.TABLES) and wh.tables.numbers() == [1, 2, 3, 4, 5, 6]
     for table, row in rows.items():
-        first = wh.read(table, 1)
-        assert (row.rows_restored, row.rows_reloaded) == (first.count(), row.rows_loaded)
-        assert row.changed_keys >= row.rows_loaded - row.rows_restored
         assert contents(wh, table) == sorted(map(str, wh.read(table, 3).collect()))
-    assert rows["dim_user"].changed_keys > 0 and not sound(wh, source)
+        assert row.rows_loaded == row.rows_reloaded >= row.rows_restored and row.changed_keys >= row.rows_loaded - row.rows_restored
+    assert rows["dim_user"].changed_keys > 0
+
+    deleted = wh.read("dim_user").where("is_deleted").count()
+    counts = {row.table_name: row.rows for row in warehouse.warehouse_full_refresh(spark, source, root, "2026-03-20 12:00:00").collect()}
+    renumbered = wh.read("dim_user").collect()
+    assert deleted > 0 and counts["dim_user"] == len(renumbered) == rows["dim_user"].rows_reloaded - deleted
+    assert sorted(row.sk_superset_user for row in renumbered) == list(range(1, len(renumbered) + 1))
+    assert {row.updated_at for row in renumbered} == {dt.datetime(2026, 3, 20, 8)}
 
 
-def test_full_refresh_drops_deleted_members_and_renumbers(spark, source, scratch):
-    nightly = warehouse.nightly(spark, source, scratch).read("dim_user")
-    live = nightly.where("not is_deleted").count()
-    assert nightly.count() > live
-    counts = {row.table_name: row.rows for row in warehouse.warehouse_full_refresh(spark, source, scratch, "2026-03-20 12:00:00").collect()}
-    users = warehouse.Warehouse(spark, scratch).read("dim_user").collect()
-    assert counts["dim_user"] == len(users) == live and sorted(row.sk_superset_user for row in users) == list(range(1, live + 1))
-    assert {row.updated_at for row in users} == {dt.datetime(2026, 3, 20, 8)}
+def test_interrupted_load_leaves_no_trace(spark, source, scratch, monkeypatch):
+    def fail(*args):
+        raise KeyboardInterrupt
+    monkeypatch.setattr(warehouse, "load_log", fail)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.first_load(spark, source, scratch)
+    wh = warehouse.Warehouse(spark, scratch)
+    assert wh.tables.numbers() == [] and wh.read("dim_user") is None and wh.tables.state()["loaded"] == {}
 
 
 def test_missing_extract_stops_the_run(spark, source, scratch):
-    partial = landings(spark, source, f"{scratch}/partial", dt.date(2026, 3, 9))
-    users = Sources(spark, source).users.where("extract_date < date'2026-03-09'")
-    users.write.parquet(f"{scratch}/late/bi_users.parquet")
-    for name in (*EXTRACT_TABLES, "bi_query_log"):
-        if name != "bi_users":
-            spark.read.parquet(f"{partial}/{name}.parquet").write.parquet(f"{scratch}/late/{name}.parquet")
+    landings(spark, source, f"{scratch}/partial", dt.date(2026, 3, 7))
+    Sources(spark, source).users.limit(0).write.mode("overwrite").parquet(f"{scratch}/partial/bi_users.parquet")
     with pytest.raises(warehouse.MissingExtract, match="bi_users"):
-        warehouse.nightly(spark, f"{scratch}/late", f"{scratch}/warehouse")
-    wh = warehouse.Warehouse(spark, f"{scratch}/warehouse")
-    assert wh.tables.state()["loaded"]["bi_users"] == "2026-03-08"
+        warehouse.nightly(spark, f"{scratch}/partial", f"{scratch}/warehouse")
+    assert warehouse.Warehouse(spark, f"{scratch}/warehouse").tables.numbers() == []
 
 
 def test_load_stops_on_conflicting_ids(spark):

@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from usagemart.plans import activity, audits, dimensions, facts, mining, reports, staging, warehouse
+from usagemart.plans import activity, audits, dimensions, fact_refresh, facts, history, mining, reports, staging, warehouse
 from usagemart.session import local_session
 from usagemart.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (reports, activity, audits, mining, staging, dimensions, facts, warehouse, streaming_jobs)
+JOB_MODULES = (reports, activity, audits, mining, staging, dimensions, facts, fact_refresh, history, warehouse, streaming_jobs)
 
 
 def find_job(name: str):

@@ -17,6 +17,8 @@ dimensions, then the facts, so a fact never points at a key that isn't stored.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,13 @@ class Warehouse:
                                               for table in TABLES])
 
 
+def together(*steps: Callable[[], object]) -> None:
+    """Run steps that write different tables at the same time, so that small tables don't wait for each other's jobs."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
+
+
 def load_extracts(load: Load, src: Sources, day: _dt.date, stamp) -> None:
     """Stage the extracts of ``day``, sync the dimensions and add fact rows for new charts."""
     delivered = {name: src.raw(name).where(F.col("extract_date") == F.lit(day)) for name in EXTRACT_TABLES}
@@ -82,11 +91,11 @@ def load_extracts(load: Load, src: Sources, day: _dt.date, stamp) -> None:
         raise MissingExtract(f"no rows for extract {day}: {', '.join(sorted(missing))}; a sync would delete every member")
     assert_no_conflicting_ids(audit)
     extracts = {name: extract_at(src.raw(name), day) for name in EXTRACT_TABLES}
-    for name, (table, build) in STAGED_EXTRACTS.items():
-        load.replace(table, build(extracts[name], stamp), "id")
-    for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items():
-        load.upsert(name, dims.build_sync(name, load.read(name), extracts[table], stamp, changes_only=True), nk)
-    load.append(CHART_TYPE_DIM, dims.build_chart_type_rows(load.read(CHART_TYPE_DIM), extracts["bi_charts"], dims.chart_type_labels(load.spark), stamp))
+    stage = lambda name, table, build: lambda: load.replace(table, build(extracts[name], stamp), "id")
+    sync = lambda name, table, nk: lambda: load.upsert(name, dims.build_sync(name, load.read(name), extracts[table], stamp, changes_only=True), nk)
+    together(*[stage(name, table, build) for name, (table, build) in STAGED_EXTRACTS.items()],
+             *[sync(name, table, nk) for name, (table, _, nk, _, _, _) in dims.MUTABLE_DIMENSIONS.items()],
+             lambda: load.append(CHART_TYPE_DIM, dims.build_chart_type_rows(load.read(CHART_TYPE_DIM), extracts["bi_charts"], dims.chart_type_labels(load.spark), stamp)))
     rows = facts.build_fact_charts(extracts["bi_charts"], extracts["bi_datasets"], load.read("dim_user"), load.read("dim_database"),
                                    load.read("dim_dataset"), load.read("dim_chart"), load.read(CHART_TYPE_DIM), stamp)
     load.append(CHART_FACT, facts.unseen_rows(rows, load.read(CHART_FACT), "sk_superset_chart_details"))
@@ -104,8 +113,8 @@ def load_log(load: Load, batch: DataFrame, stamp) -> None:
     members = dims.extended(load.read_near(QUERY_DIM, written.select("id")), load.read(QUERY_DIM), written, stamp)
     members = load.append(QUERY_DIM, members, "nk_superset_query_details")
     new = written.join(members.select(F.col("nk_superset_query_details").alias("id")), "id", "left_semi")
-    load.append(QUERY_FACT, facts.build_fact_queries(new, load.read("dim_user"), load.read("dim_database"), members, stamp))
-    load.append(MINED, mining.build_query_tables(new.select("id", "sql")).to(mining.QUERY_TABLES_SCHEMA))
+    together(lambda: load.append(QUERY_FACT, facts.build_fact_queries(new, load.read("dim_user"), load.read("dim_database"), members, stamp)),
+             lambda: load.append(MINED, mining.build_query_tables(new.select("id", "sql")).to(mining.QUERY_TABLES_SCHEMA)))
 
 
 def load_until(load: Load, src: Sources, day: _dt.date | None, until: _dt.datetime, stamp) -> None:
