@@ -58,7 +58,7 @@ def test_exact_percentiles_by_buckets(spark):
     rows = [(1, float(rng.choice([rng.uniform(-5, 50), 7.0, 7.0, 0.0]))) for _ in range(3000)]
     rows += [(2, 3.5), (3, 1.0), (3, 9.0)]
     df = spark.createDataFrame(rows, "k long, v double")
-    got = {r.k: (r.queries, r.p50, r.p95, r.p99) for r in reports.build_exact_percentiles(df, "k", "v", buckets=16).collect()}
+    got = {r.k: (r.queries, r.p50, r.p95, r.p99) for r in reports.exact_percentiles(df, "k", "v").collect()}
     expected = {}
     for key in {k for k, _ in rows}:
         vals = sorted(v for k, v in rows if k == key)

@@ -55,7 +55,7 @@ def test_chart_dimension_over_three_runs(spark):
 
 def test_dense_keys_match_global_rank_across_buckets(spark):
     ids = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("k")).distinct()
-    keyed = dense_keys(ids, "k", "sk", offset=10, rows_per_bucket=300)
+    keyed = dense_keys(ids, "k", "sk", offset=10, ranges=12)
     got = sorted((r.k, r.sk) for r in keyed.collect())
     expected = [(k, i + 11) for i, k in enumerate(sorted(r.k for r in ids.collect()))]
     assert got == expected
@@ -135,6 +135,6 @@ def test_incremental_chart_fact_appends_each_chart_once_with_stable_keys(spark,
 
 def test_dense_keys_on_text_keys_across_buckets(spark):
     codes = spark.range(0, 3000).select(F.format_string("code_%05d", (F.col("id") * 7919) % 3001).alias("c")).distinct()
-    keyed = dense_keys(codes, "c", "sk", rows_per_bucket=250)
+    keyed = dense_keys(codes, "c", "sk", ranges=12)
     got = sorted((r.c, r.sk) for r in keyed.collect())
     assert got == [(c, i + 1) for i, c in enumerate(sorted(r.c for r in codes.collect()))]

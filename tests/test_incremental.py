@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usagemart.functions.timefmt import run_stamp, day_start_stamp
 from usagemart.plans import dimensions as dims
 from usagemart.plans import staging
+from usagemart.sources.commits import CommittedTables
 from usagemart.sources.schemas import BI_QUERY_LOG, STAGED_QUERY_COLUMNS
 from usagemart.sources.tables import latest_versions
 
@@ -80,3 +81,18 @@ def test_query_dimension_backfill_equals_daily_extension(spark):
         rows = spark.createDataFrame(rows.collect(), rows.schema)
         stored = rows if stored is None else stored.unionByName(rows)
     assert _rows(dims.build_dim_query_backfill(log), dims.QUERY_DIM) == _rows(stored, dims.QUERY_DIM)
+
+
+def test_stored_tables_follow_a_growing_log(spark, scratch):
+    """Two loads of a growing log equal one of the whole, and a repeated load writes nothing."""
+    log = _log(spark)
+    for name, rows in (("early", log.where("extracted_at < timestamp_ntz'2026-01-02 04:00:00'")), ("whole", log)):
+        rows.write.parquet(f"{scratch}/{name}/bi_query_log.parquet")
+    for job, columns, whole in ((staging.stage_queries_incremental, [*STAGED_QUERY_COLUMNS, "dw_loaded_at"], staging.build_stage_queries_backfill(log)),
+                                (dims.dim_query_incremental, ["nk_superset_query_details", "has_succeeded"], None)):
+        root = f"{scratch}/{job.__name__}"
+        early = _rows(job(spark, f"{scratch}/early", root), columns)
+        later = _rows(job(spark, f"{scratch}/whole", root), columns)
+        assert later == (_rows(whole, columns) if whole else sorted({*early, (3, False), (0, True)}))
+        commits = CommittedTables(spark, root).numbers()
+        assert _rows(job(spark, f"{scratch}/whole", root), columns) == later and CommittedTables(spark, root).numbers() == commits

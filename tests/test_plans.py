@@ -52,9 +52,9 @@ def test_latest_versions_limit_before_the_shuffle(src):
 
 def test_dense_keys_do_not_number_in_one_partition(spark):
     df = spark.range(0, 20000).select(F.col("id").alias("k"))
-    p = plan(dense_keys(df, "k", "sk", rows_per_bucket=2000))
-    window_lines = [line for line in p.splitlines() if "Window [row_number()" in line]
-    assert window_lines and all("_bucket" in line for line in window_lines)
+    p = plan(dense_keys(df, "k", "sk", ranges=12))
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    assert windows and all("sum(_n" in line for line in windows)  # only sizes of ranges are added up in one place
 
 
 def test_text_is_reduced_before_the_dedupe_shuffle(src):

@@ -2,94 +2,42 @@
 
 ``dense_keys`` numbers rows 1..n (plus an offset) in key order without the
 single-partition window that ``row_number().over(Window.orderBy(key))``
-plans.  The key range is cut at approximate quantiles into buckets of
-similar size (count and quantiles come from one aggregation pass); each bucket is numbered by a window partitioned on the bucket,
-and a bucket's offset is the row count of all lower buckets.  Bucket counts
-are one row per bucket, so only that small table is broadcast.  The result
-does not depend on where the cuts fall, only on the key order.
+plans.  Rows are sorted into ranges and stored with their place in their
+range; a range starts after the rows of all lower ones.  There are as many
+ranges as the session has shuffle partitions, fewer for small tables, and only
+their sizes, one row each, are added up in one place.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows per numbering task; a bucket of this size sorts comfortably in one task.
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
-# Quantiles computed for the cut points: up to this many buckets, each cut
-# within 1/QUANTILE_ACCURACY of the rows of its target rank.
-QUANTILE_GRID = 1024
-QUANTILE_ACCURACY = 100_000
-
 
-def _bucket_of(key: Column, cuts: list) -> Column:
-    """Bucket index of ``key`` for ascending cut points (bucket i holds cuts[i-1] <= key < cuts[i])."""
-    if not cuts:
-        return F.lit(0)
-    # A balanced CASE tree: log2(len(cuts)) comparisons per row, all in codegen.
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(cuts[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    return tree(0, len(cuts))
+from usagemart.sources.store import fresh_dir
 
-
-def _cut_points(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[int, list]:
-    """Row count and ascending cut points splitting ``order_col`` into buckets of about ``rows_per_bucket``.
-
-    Numeric, date and timestamp keys get the count and a fixed grid of
-    approximate quantiles in one aggregation pass.  Other keys (text) are
-    counted, then cut at evenly spaced values of a sorted sample whose size
-    is bounded by the number of buckets.
-    """
-    dtype = df.schema[order_col].dataType
-    if isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
-        grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-        stats = df.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx(order_col, grid, QUANTILE_ACCURACY).alias("q")).first()
-        n = stats["n"]
-        buckets = min(QUANTILE_GRID, max(1, math.ceil(n / rows_per_bucket)))
-        if buckets == 1 or not stats["q"]:
-            return n, []
-        step = QUANTILE_GRID / buckets
-        return n, sorted(set(stats["q"][round(i * step) - 1] for i in range(1, buckets)))
-    n = df.count()
-    buckets = min(QUANTILE_GRID, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return n, []
-    per_bucket = 64
-    fraction = min(1.0, per_bucket * buckets / n)
-    sample = sorted(r[0] for r in df.select(order_col).sample(fraction=fraction, seed=17).collect()
-                    if r[0] is not None)
-    if not sample:
-        return n, []
-    return n, sorted(set(sample[min(len(sample) - 1, (i * len(sample)) // buckets)] for i in range(1, buckets)))
+#: Bits that ``monotonically_increasing_id`` leaves for the row's place in its partition.
+PLACE_BITS = 33
 
 
-def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: Column | int = 0,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``key_col`` = offset + rank of ``order_col`` (1..n, no gaps).
+def dense_keys(df: DataFrame, order_by: str | list[str], key_col: str, offset: Column | int = 0, ranges: int | None = None) -> DataFrame:
+    """Add ``key_col`` = offset + rank in the order of ``order_by`` (1..n, no gaps).
 
-    ``order_col`` values must be distinct and non-NULL.  ``offset`` may be a
-    column (for example a scalar subquery on the stored maximum key).
+    Rows that are equal there get neighbouring numbers in any order.
+    ``offset`` may be a column (for example a scalar subquery on the stored
+    maximum key).  The numbered rows are stored in the session's work folder,
+    so that both the numbers and the sizes of the ranges come from one sort.
     """
-    offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    n, cuts = _cut_points(df, order_col, rows_per_bucket)
-    bucketed = df.withColumn("_bucket", _bucket_of(F.col(order_col), cuts))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_before"),
-    )
-    numbered = bucketed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(key_col, (offset_col + F.col("_before") + F.col("_rank")).cast("bigint"))
-            .drop("_bucket", "_before", "_rank"))
+    order = [order_by] if isinstance(order_by, str) else order_by
+    dealt = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
+    placed = dealt.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    path = fresh_dir(df.sparkSession, "numbered")
+    placed.write.parquet(path)
+    rows = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    offset = offset if isinstance(offset, Column) else F.lit(offset)
+    number = offset + F.col("_before") + F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1) + 1
+    return rows.join(F.broadcast(before), "_range").withColumn(key_col, number.cast("bigint")).drop("_range", "_place", "_before")
 
 
 def max_key(existing: DataFrame | None, key_col: str) -> Column:

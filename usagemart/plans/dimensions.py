@@ -21,6 +21,8 @@ from usagemart.operators import dimension as dim
 from usagemart.operators.incremental import unseen
 from usagemart.operators.keys import dense_keys, max_key
 from usagemart.plans.common import replace_table
+from usagemart.sources.batches import landed_batches, landing_stamp
+from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.store import TableStore, fresh_dir, run_label
 from usagemart.sources.tables import (
     Sources, snapshot, current_values, extract_at, extract_dates, first_batch_versions)
@@ -246,24 +248,25 @@ def current_query_members(log: DataFrame) -> DataFrame:
     return current_values(log, *query_member_columns()).drop("id", "changed_on", "extracted_at")
 
 
-def build_dim_query_backfill(log: DataFrame) -> DataFrame:
-    """The insert-only query dimension as daily landing batches would grow it, in one pass.
+def build_dim_query_backfill(log: DataFrame, near: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """The rows that daily landing batches of ``log`` add to the insert-only query dimension, in one pass.
 
     A query enters the dimension in the batch (UTC landing day) of its first
     landed row, with its newest version within that batch, and is never
-    changed afterwards.  Keys are numbered batch after batch, and by id within
-    a batch, so the key order is (first landing day, id).  The stamp is the
-    New York time of the end of that landing day.
+    changed afterwards.  Keys continue after those of ``stored``, batch after
+    batch and by id within a batch.  ``near`` is the part of ``stored`` that
+    can hold the queries of ``log``.  The stamp is the New York time of the end
+    of the landing day.
     """
-    members = first_batch_versions(log).select(*query_member_columns(), "_day")
-    # Keys follow (first landing day, id): both packed into one sortable decimal
-    # so the bucketed numbering of dense_keys applies unchanged.
-    packed = (F.datediff("_day", F.lit("1970-01-01")).cast("decimal(38,0)") * F.lit(str(10 ** 20)).cast("decimal(38,0)")
-              + F.col("nk_superset_query_details").cast("decimal(38,0)")
-              + F.lit(str(2 ** 63)).cast("decimal(38,0)")).cast("decimal(38,0)")
-    keyed = dense_keys(members.withColumn("_order", packed), "_order", "sk_superset_query_details")
-    stamp = to_local(F.timestamp_add("DAY", F.lit(1), F.col("_day").cast("timestamp_ntz")))
-    return keyed.withColumn("updated_at", stamp).select(*QUERY_DIM)
+    nk, sk = "nk_superset_query_details", "sk_superset_query_details"
+    members = unseen(first_batch_versions(log).select(*query_member_columns(), "_day"), near, nk)
+    return dense_keys(members, ["_day", nk], sk, offset=max_key(stored, sk)).withColumn("updated_at", landing_stamp("_day")).select(*QUERY_DIM)
+
+
+def append_landed_queries(load: Load, batch: DataFrame) -> DataFrame:
+    """Add the new queries among landed rows to the stored query dimension; returns only their rows."""
+    near = load.read_near("dim_query", batch.select("id"))
+    return load.append("dim_query", build_dim_query_backfill(batch, near, load.read("dim_query")), "nk_superset_query_details")
 
 
 # Jobs -------------------------------------------------------------------------
@@ -365,7 +368,9 @@ def dim_query(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, targe
     return replace_table(spark, df, target, "dim_query", cluster_by="nk_superset_query_details")
 
 
-def dim_query_incremental(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The insert-only query dimension after every daily landing batch, computed in one pass."""
-    df = build_dim_query_backfill(Sources(spark, source_dir).query_log)
-    return replace_table(spark, df, target, "dim_query_incremental", cluster_by="nk_superset_query_details")
+def dim_query_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The insert-only query dimension, extended by what has landed since the last load of ``root``."""
+    tables = CommittedTables(spark, root or fresh_dir(spark, "dim_query_incremental"))
+    for load, batch in landed_batches(tables, Sources(spark, source_dir).query_log):
+        append_landed_queries(load, batch)
+    return tables.read("dim_query")

@@ -6,14 +6,13 @@ replaces it once a final version lands, and writes nothing else.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.functions.timefmt import DEFAULT_RUN_TS, ntz_literal, run_stamp, to_local
+from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, to_local
 from usagemart.plans import dimensions as dims
 from usagemart.plans.facts import FACT_QUERIES, query_fact_rows
+from usagemart.sources.batches import landed_batches, landing_stamp
 from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.store import fresh_dir
 from usagemart.sources.tables import Sources, first_batch_versions, latest_versions
@@ -52,23 +51,12 @@ def refresh_query_fact(load: Load, batch: DataFrame, users: DataFrame, databases
     chosen = versions_to_write(stored, batch).select(
         "id", "user_id", "database_id", "rows", "start_running_time", "end_time", to_local("changed_on").alias("changed_on"),
         F.col("changed_on").alias("version_changed_on"), F.col("extracted_at").alias("version_extracted_at"))
-    landed_end = F.timestamp_add("DAY", F.lit(1), F.to_date("version_extracted_at").cast("timestamp_ntz"))
     rows = query_fact_rows(chosen, users, databases, queries, keep=("version_changed_on", "version_extracted_at")).withColumns({
         "total_rows": F.col("rows"), "average_rows": F.col("rows"), "average_execution_time": F.col("_seconds"),
-        "executions": F.lit(1).cast("long"), "updated_at": to_local(landed_end)})
+        "executions": F.lit(1).cast("long"), "updated_at": landing_stamp("version_extracted_at")})
     return load.upsert(FACT, rows.select("id", *FACT_QUERIES, "version_changed_on", "version_extracted_at"), "id")
 
 
-def quarters(first: _dt.datetime, last: _dt.datetime) -> list[tuple[_dt.datetime, _dt.datetime]]:
-    """Calendar quarters from ``first`` to ``last``, as start and end."""
-    start, found = _dt.datetime(first.year, (first.month - 1) // 3 * 3 + 1, 1), []
-    while start <= last:
-        end = _dt.datetime(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
-        found.append((start, end))
-        start = end
-    return found
-
-
 def query_fact_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The query fact with every row on its query's latest final version.
 
@@ -82,14 +70,6 @@ def query_fact_refresh(spark: SparkSession, source_dir: str, root: str | None =
                         for name in ("dim_user", "dim_database"))
     queries = load.replace("dim_query", dims.build_dim_query_backfill(src.query_log), "nk_superset_query_details")
     load.commit()
-    since = tables.state()["loaded"].get("bi_query_log", "1900-01-01")
-    fresh = src.query_log.where(F.col("extracted_at") > ntz_literal(since))
-    first, last = fresh.agg(F.min("extracted_at"), F.max("extracted_at")).first()
-    if first is None and tables.read(FACT) is None:  # an empty log still makes a table
-        first = last = _dt.datetime(1970, 1, 1)
-    for start, end in quarters(first, last) if first else []:
-        load = tables.begin()
-        refresh_query_fact(load, fresh.where((F.col("extracted_at") >= ntz_literal(start)) & (F.col("extracted_at") < ntz_literal(end))), users, databases, queries)
-        load.loaded["bi_query_log"] = min(last, end - _dt.timedelta(microseconds=1)).isoformat(" ")
-        load.commit()
+    for load, batch in landed_batches(tables, src.query_log):
+        refresh_query_fact(load, batch, users, databases, queries)
     return tables.read(FACT).select(*FACT_QUERIES)

@@ -19,7 +19,10 @@ from usagemart.functions.timefmt import (half_up_mean,
 from usagemart.operators.incremental import unseen
 from usagemart.operators.keys import lookup_key
 from usagemart.plans import dimensions as dims
+from usagemart.plans.common import replace_table
 from usagemart.plans.staging import build_stage_queries
+from usagemart.sources.batches import landed_batches, landing_stamp
+from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.store import TableStore, fresh_dir, run_label
 from usagemart.sources.tables import Sources, snapshot, current_log, extract_at, extract_dates, first_batch_versions
 
@@ -145,36 +148,30 @@ def fact_queries(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, st
     return store.read_all("fact_queries")
 
 
-def fact_queries_incremental(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """The query fact after appending every daily landing batch, computed in one pass.
+def append_landed_facts(load: Load, batch: DataFrame, users: DataFrame, databases: DataFrame) -> DataFrame:
+    """Add a fact row for each query that is new among landed rows; returns only these.
 
-    A query's fact row comes from its first landing batch (its newest version
-    within that batch) and is never revised; keys come from the insert-only
-    query dimension grown the same way.
+    The row comes from the query's newest version of its first landing day and
+    is never revised.  Dimension and fact are stored together, so a query that
+    is new to one is new to the other.
     """
-    src = Sources(spark, source_dir)
-    store = TableStore(spark, store_root or fresh_dir(spark, "fact_queries_incremental"))
-    label, stamp = run_label(DEFAULT_RUN_TS), run_stamp(DEFAULT_RUN_TS)
-    users = store.write("dim_user", label,
-                        dims.build_first_load("dim_user", dims.dimension_snapshot(src, "dim_user"), stamp),
-                        "nk_superset_user")
-    databases = store.write("dim_database", label,
-                            dims.build_first_load("dim_database", dims.dimension_snapshot(src, "dim_database"), stamp),
-                            "nk_superset_database")
-    queries = store.write("dim_query", label, dims.build_dim_query_backfill(src.query_log),
-                          "nk_superset_query_details")
-    chosen = first_batch_versions(src.query_log)
-    staged = chosen.select("id", "user_id", "database_id", "rows", "start_running_time", "end_time", "_day",
-                           to_local("changed_on").alias("changed_on"))
-    rows = query_fact_rows(staged, users, databases, queries, keep=("_day",))
-    stamp_col = to_local(F.timestamp_add("DAY", F.lit(1), F.col("_day").cast("timestamp_ntz")))
-    fact = rows.select(*_QUERY_KEYS, F.col("rows").alias("total_rows"),
-                       F.col("rows").alias("average_rows"),
-                       F.col("_seconds").alias("average_execution_time"),
-                       F.lit(1).cast("bigint").alias("executions"),
-                       stamp_col.alias("updated_at"))
-    store.append("fact_queries", label, fact)
-    return store.read_all("fact_queries")
+    members = dims.append_landed_queries(load, batch)
+    chosen = first_batch_versions(batch).join(members.select(F.col("nk_superset_query_details").alias("id")), "id", "left_semi")
+    staged = chosen.select("id", "user_id", "database_id", "rows", "start_running_time", "end_time", "_day", to_local("changed_on").alias("changed_on"))
+    rows = query_fact_rows(staged, users, databases, members, keep=("_day",))
+    return load.append("fact_queries", rows.select(
+        *_QUERY_KEYS, F.col("rows").alias("total_rows"), F.col("rows").alias("average_rows"), F.col("_seconds").alias("average_execution_time"),
+        F.lit(1).cast("bigint").alias("executions"), landing_stamp("_day").alias("updated_at")))
+
+
+def fact_queries_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The query fact, extended by the queries that have landed since the last load of ``root``."""
+    src, tables, stamp = Sources(spark, source_dir), CommittedTables(spark, root or fresh_dir(spark, "fact_queries_incremental")), run_stamp(DEFAULT_RUN_TS)
+    users, databases = (replace_table(spark, dims.build_first_load(name, dims.dimension_snapshot(src, name), stamp), None, name)
+                        for name in ("dim_user", "dim_database"))
+    for load, batch in landed_batches(tables, src.query_log):
+        append_landed_facts(load, batch, users, databases)
+    return tables.read("fact_queries")
 
 
 def fact_charts(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, store_root: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from usagemart.functions.timefmt import (half_up_mean,
     month_start, iso_weekday, minute_key, minute_label, ntz_literal)
 from usagemart.operators.rows import row_fingerprint
 from usagemart.plans.dimensions import chart_type_labels, label_codes
+from usagemart.operators.keys import dense_keys
 from usagemart.sources.tables import Sources, snapshot, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")
@@ -193,74 +194,25 @@ def _successful_runs(current: DataFrame) -> DataFrame:
 
 
 PERCENTILES = (0.5, 0.95, 0.99)
-# Exact percentiles of a group up to this size are merged in one task by
-# Spark's percentile aggregate; larger groups are split into value buckets.
-PERCENTILE_ONE_TASK_ROWS = 5_000_000
-# Upper bound on value buckets per group (the bucket search is a CASE tree of this many leaves).
-PERCENTILE_MAX_BUCKETS = 64
-
-
-def _bucket_in(cuts: Column, value: Column, lo: int, hi: int) -> Column:
-    """Index i in [lo, hi] with cuts[i-1] <= value < cuts[i] (1-based cuts; a CASE tree, log2 deep)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(value < F.element_at(cuts, mid), _bucket_in(cuts, value, lo, mid - 1)) \
-        .otherwise(_bucket_in(cuts, value, mid, hi))
-
-
-def build_exact_percentiles(runs: DataFrame, key: str, value: str, percentiles=PERCENTILES,
-                            buckets: int = PERCENTILE_MAX_BUCKETS) -> DataFrame:
-    """Exact percentiles per ``key``: the value at position p*(n-1), interpolated linearly.
-
-    No group is gathered in one task: approximate quantiles give per-key cut
-    points, rows are counted per value bucket, and only the buckets that hold
-    a target rank are sorted, each holding about 1/``buckets`` of its key's rows.
-    """
-    grid = [i / buckets for i in range(1, buckets)]
-    stats = runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                  F.percentile_approx(value, grid, 100_000).alias("_cuts"))
-    bucketed = runs.join(stats.select(key, "_cuts"), key) \
-        .select(key, value, _bucket_in(F.col("_cuts"), F.col(value), 0, buckets - 1).alias("_b"))
-    sizes = bucketed.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_size"))
-    w = Window.partitionBy(key).orderBy("_b")
-    sizes = sizes.withColumn("_before", F.sum("_size").over(w) - F.col("_size"))
-    targets = stats.select(key, "_n", F.explode(F.array(*[F.lit(p) for p in percentiles])).alias("_p")) \
-        .withColumn("_pos", F.col("_p") * (F.col("_n") - 1)) \
-        .withColumn("_k0", F.floor("_pos").cast("bigint")) \
-        .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
-    ranks = targets.select(key, F.explode(F.array("_k0", "_k1")).alias("_k")).distinct()
-    where = ranks.join(sizes, [key]).where((F.col("_k") >= F.col("_before"))
-                                           & (F.col("_k") < F.col("_before") + F.col("_size")))
-    needed = where.select(key, "_b", "_before").distinct()
-    w_in = Window.partitionBy(key, "_b").orderBy(value)
-    ranked = bucketed.join(needed, [key, "_b"]) \
-        .withColumn("_k", F.col("_before") + F.row_number().over(w_in) - 1)
-    found = ranked.join(ranks, [key, "_k"]).select(key, "_k", F.col(value).alias("_v"))
-    lo = found.select(key, F.col("_k").alias("_k0"), F.col("_v").alias("_v0"))
-    hi = found.select(key, F.col("_k").alias("_k1"), F.col("_v").alias("_v1"))
-    values = targets.join(lo, [key, "_k0"]).join(hi, [key, "_k1"]).select(
-        key, "_n", "_p", (F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))).alias("_x"))
-    wide = values.groupBy(key, "_n").pivot("_p", list(percentiles)).agg(F.first("_x"))
-    return wide.select(key, F.col("_n").alias("queries"),
-                       *[F.col(f"`{p}`").alias(f"p{int(round(p * 100))}") for p in percentiles])
 
 
 def exact_percentiles(runs: DataFrame, key: str, value: str, percentiles=PERCENTILES) -> DataFrame:
-    """Exact percentiles per ``key``, choosing the plan from the largest group's size.
+    """Exact percentiles per ``key``: the value at position p*(n-1), interpolated linearly.
 
-    One small aggregation counts each group first.  When every group fits
-    ``PERCENTILE_ONE_TASK_ROWS``, Spark's percentile aggregate merges each
-    group in one task; otherwise groups are split into value buckets
-    (``build_exact_percentiles``) so no task holds a whole group.
+    All rows are numbered in the order of key and value, so each key owns a
+    run of numbers and its percentiles are looked up by number.  No task holds
+    a whole key, however large.
     """
-    largest = runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest > PERCENTILE_ONE_TASK_ROWS:
-        buckets = min(PERCENTILE_MAX_BUCKETS, -(-largest // PERCENTILE_ONE_TASK_ROWS) * 2)
-        return build_exact_percentiles(runs, key, value, percentiles, buckets)
-    pct = F.percentile(value, F.array(*[F.lit(p) for p in percentiles]))
-    return runs.groupBy(key).agg(F.count(F.lit(1)).alias("queries"), pct.alias("_p")).select(
-        key, "queries", *[F.col("_p")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(percentiles)])
+    numbered = dense_keys(runs.select(key, value), [key, value], "_at")
+    groups = numbered.groupBy(key).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    targets = groups.select("*", F.explode(F.array(*[F.lit(p) for p in percentiles])).alias("_p")) \
+        .withColumn("_pos", F.col("_p") * (F.col("_n") - 1)).withColumn("_low", F.floor("_pos").cast("bigint"))
+    at = lambda place, name: numbered.select(F.col("_at").alias(place), F.col(value).alias(name))
+    found = targets.withColumns({"_k0": F.col("_first") + F.col("_low"), "_k1": F.col("_first") + F.least(F.col("_low") + 1, F.col("_n") - 1)}) \
+        .join(at("_k0", "_v0"), "_k0").join(at("_k1", "_v1"), "_k1")
+    between = F.col("_v0") + (F.col("_pos") - F.col("_low")) * (F.col("_v1") - F.col("_v0"))
+    return found.groupBy(key, F.col("_n").alias("queries")).agg(
+        *[F.max(F.when(F.col("_p") == p, between)).alias(f"p{int(round(p * 100))}") for p in percentiles])
 
 
 def build_runtime_percentiles(current: DataFrame, approximate: bool = False) -> DataFrame:

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from usagemart.functions.sqltext import clean_sql
 from usagemart.functions.timefmt import DEFAULT_RUN_TS, run_stamp, to_local, day_start_stamp
 from usagemart.plans.common import replace_table
+from usagemart.sources.batches import landed_batches, landing_stamp
+from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.schemas import STAGED_QUERY_COLUMNS
+from usagemart.sources.store import fresh_dir
 from usagemart.sources.tables import Sources, snapshot, current_log, version_order
 
+STAGED_QUERIES = "stage_queries"
+#: The source's own times of a staged query version, kept beside it to compare later versions with.
+VERSION = {"changed_on": "version_changed_on", "extracted_at": "version_extracted_at"}
+
 USER_COLUMNS = ["id", "active", "changed_on", "created_on", "email", "fail_login_count",
                 "first_name", "last_login", "last_name", "login_count", "username"]
 DATABASE_COLUMNS = ["id", "allow_run_async", "cache_timeout", "changed_by_fk", "changed_on",
@@ -125,6 +132,19 @@ def newer_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return newest.join(known, newest["id"] == known["_id"], "left").where(F.col("_id").isNull() | (version > F.col("_version"))).drop("_id", "_version")
 
 
+def upsert_staged(load: Load, batch: DataFrame, stamp: Column) -> DataFrame:
+    """Bring the staged log up to date with the landed versions in ``batch``; returns the rows written.
+
+    ``stamp`` may read the columns of the log.
+    """
+    stored = load.read_near(STAGED_QUERIES, batch.select("id"))
+    if stored is not None:
+        stored = stored.select("id", *[F.col(name).alias(source) for source, name in VERSION.items()])
+    versions = newer_versions(stored, batch)
+    return load.upsert(STAGED_QUERIES, versions.select(
+        *stage_query_columns(versions), stamp.alias("dw_loaded_at"), *[F.col(source).alias(name) for source, name in VERSION.items()]), "id")
+
+
 # Jobs ------------------------------------------------------------------------
 
 
@@ -158,15 +178,12 @@ def stage_queries(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS, t
     return replace_table(spark, df, target, "stage_queries", cluster_by="id")
 
 
-def stage_queries_incremental(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The staged log after loading every daily landing batch in order.
-
-    Replaying hundreds of daily batches one job each would be slow, so the
-    result is computed in one pass (see ``build_stage_queries_backfill``);
-    nightly runs use ``upsert_versions`` on their one new batch.
-    """
-    df = build_stage_queries_backfill(Sources(spark, source_dir).query_log)
-    return replace_table(spark, df, target, "stage_queries_incremental", cluster_by="id")
+def stage_queries_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The staged log, kept up to date by upserting what has landed since the last load of ``root``."""
+    tables = CommittedTables(spark, root or fresh_dir(spark, "stage_queries_incremental"))
+    for load, batch in landed_batches(tables, Sources(spark, source_dir).query_log):
+        upsert_staged(load, batch, landing_stamp())
+    return tables.read(STAGED_QUERIES).drop(*VERSION.values())
 
 
 def landing_day_stamp(day: _dt.date) -> _dt.datetime:

@@ -28,6 +28,7 @@ from usagemart.functions.timefmt import noon_stamp, ntz_literal, run_stamp
 from usagemart.operators.rows import row_fingerprint
 from usagemart.plans import dimensions as dims
 from usagemart.plans import facts, mining, staging
+from usagemart.plans.staging import STAGED_QUERIES, VERSION
 from usagemart.plans.audits import build_source_key_audit, assert_no_conflicting_ids
 from usagemart.sources.commits import CommittedTables, Load
 from usagemart.sources.schemas import EXTRACT_TABLES
@@ -40,7 +41,6 @@ STAGED_EXTRACTS = {
     "bi_datasets": ("stage_datasets", staging.build_stage_datasets),
     "bi_charts": ("stage_charts", staging.build_stage_charts),
 }
-STAGED_QUERIES = "stage_queries"
 QUERY_DIM = "dim_query"
 CHART_TYPE_DIM = "dim_chart_type"
 QUERY_FACT = "fact_queries"
@@ -49,8 +49,6 @@ MINED = "query_tables"
 TABLES = ([t for t, _ in STAGED_EXTRACTS.values()] + [STAGED_QUERIES] + list(dims.MUTABLE_DIMENSIONS)
           + [CHART_TYPE_DIM, QUERY_DIM, QUERY_FACT, CHART_FACT, MINED])
 QUERY_LOG = "bi_query_log"
-#: The source's own times of a staged query version, kept beside it to compare later versions with.
-VERSION = {"changed_on": "version_changed_on", "extracted_at": "version_extracted_at"}
 
 
 class MissingExtract(RuntimeError):
@@ -104,12 +102,7 @@ def load_extracts(load: Load, src: Sources, day: _dt.date, stamp) -> None:
 
 def load_log(load: Load, batch: DataFrame, stamp) -> None:
     """Upsert the query versions of ``batch``, then extend the query dimension, the query fact and the mined tables by the new queries."""
-    stored = load.read_near(STAGED_QUERIES, batch.select("id"))
-    if stored is not None:
-        stored = stored.select("id", *[F.col(name).alias(source) for source, name in VERSION.items()])
-    versions = staging.newer_versions(stored, batch)
-    staged = versions.select(*staging.stage_query_columns(versions), stamp.alias("dw_loaded_at"), *[F.col(source).alias(name) for source, name in VERSION.items()])
-    written = load.upsert(STAGED_QUERIES, staged, "id")
+    written = staging.upsert_staged(load, batch, stamp)
     members = dims.extended(load.read_near(QUERY_DIM, written.select("id")), load.read(QUERY_DIM), written, stamp)
     members = load.append(QUERY_DIM, members, "nk_superset_query_details")
     new = written.join(members.select(F.col("nk_superset_query_details").alias("id")), "id", "left_semi")
