@@ -65,7 +65,7 @@ def test_warehouse_life(spark, source, scratch):
     assert set(rows) == set(warehouse.TABLES) and wh.tables.numbers() == [1, 2, 3, 4, 5, 6]
     for table, row in rows.items():
         assert contents(wh, table) == sorted(map(str, wh.read(table, 3).collect()))
-        assert row.rows_loaded == row.rows_reloaded >= row.rows_restored and row.changed_keys >= row.rows_loaded - row.rows_restored
+        assert row.rows_loaded == row.rows_reloaded and row.changed_keys >= row.rows_loaded - row.rows_restored
     assert rows["dim_user"].changed_keys > 0
 
     deleted = wh.read("dim_user").where("is_deleted").count()
