@@ -254,3 +254,15 @@ def test_toxicity_learns_words(spark):
     held = [r for r in scored if r.held_out and r.toxic is not None]
     assert len(scored) == 602 and sum(r.predicted == r.toxic for r in held) >= 0.95 * len(held)
     assert all(0 <= r.score <= 1 for r in scored)
+
+
+def test_repeated_words_are_exact_in_texts_of_many_different_words():
+    # 8192 ** 5 is a power of two past 64 bits, so numbers of windows must be renamed in between
+    assert quality.repeated_words(np.arange(8192), 8192) == 0
+    assert quality.repeated_words(np.concatenate([np.arange(8192), np.arange(5)]), 8192) == 10
+
+
+def test_line_columns_may_carry_any_name(spark):
+    table = spark.createDataFrame([(1, "same line here\nother", "a", 5), (2, "same line here", "b", 6)], "doc_id long, text string, _id string, __lines int")
+    rows = {row.doc_id: row for row in near_lines.drop_repeated_lines(table).collect()}
+    assert (rows[1]["_id"], rows[1]["__lines"], rows[2].text, rows[2].n_dropped_lines) == ("a", 5, "", 1)
