@@ -145,8 +145,12 @@ def test_similar_lines_share_a_bucket():
         changed = tokens[:-1] + [rng.choice(WORDS)]
         pairs.append((" ".join(tokens), " ".join(changed)))
     pairs = [(a, b) for a, b in pairs if a != b and near_lines.similar(runs(a), runs(b))]
-    a, b = (near_lines.buckets(list(lines)) for lines in zip(*pairs))
+    least = [near_lines.minima(list(lines)) for lines in zip(*pairs)]
+    a, b = map(near_lines.buckets, least)
     assert len(pairs) > 500 and (a == b).any(axis=1).mean() > 0.99
+    a, b = map(near_lines.digests, least)
+    bits = a ^ b
+    assert (np.bitwise_count((bits | bits >> 1) & 0x5555555555555555).sum(axis=1) <= near_lines.MOST_DIFFERENT).all()
 
 
 def test_quality(docs, texts):

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagemart.llm.tables import stored
+from usagemart.llm.tables import discard, stored
 
 
 def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -28,9 +28,8 @@ def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     A bucket starts with one leader and gets more in each round.
     """
     none = F.lit(None).cast("long")
-    start = members.select("bucket", "id", F.col("id").alias("root"), F.lit(0).cast("long").alias("links"))
-    open_members = stored(several_groups(start), "buckets")
-    groups, leaders_each = stored(members.select("id", none.alias("root")).limit(0), "groups"), 1
+    open_members = stored(shared(members).select("bucket", "id", F.col("id").alias("root"), F.lit(0).cast("long").alias("links")), "buckets")
+    groups, leaders_each = stored(open_members.select("id", none.alias("root")).limit(0), "groups"), 1
     while not open_members.isEmpty():
         # Every group sends its best linked member, which may be what the others were copied from; slots by id let large groups send more.
         slots = F.array(F.pmod(F.xxhash64("root", F.lit(leaders_each)), F.lit(leaders_each)),
@@ -43,7 +42,8 @@ def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
             "bucket", "leader", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         verified = stored(verify(compared.select("a", "b").distinct()).select("a", "b", "linked"), "links")
         links = verified.where("linked").select("a", "b")
-        groups = components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+        known = groups
+        groups = components(links.unionByName(known.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
         root_of = lambda name: groups.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
         met = compared.join(verified, ["a", "b"]).select("bucket", "leader", "id", "linked")
@@ -54,7 +54,9 @@ def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
         counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("new_links"))
         rest = open_members.join(gone, ["bucket", "id"], "left_anti").join(root_of("id"), "id", "left").join(counts, "id", "left").select(
             "bucket", "id", F.coalesce("id_root", "id").alias("root"), (F.col("links") + F.coalesce("new_links", F.lit(0))).alias("links"))
-        open_members = stored(several_groups(rest), "buckets")
+        still_open = stored(several_groups(rest), "buckets")
+        discard(open_members, leaders, verified, known)
+        open_members = still_open
         leaders_each *= 4
     return groups
 
@@ -73,14 +75,16 @@ def near(a: set, b: set) -> bool:
 
 def several_groups(members: DataFrame) -> DataFrame:
     """Members (bucket, id, root, links) of buckets that hold at least two groups."""
+    members = members.repartition("bucket")  # shuffled once for both sides of the join
     several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     return members.join(several, "bucket", "left_semi").select("bucket", "id", "root", "links")
 
 
 def shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold at least two different ids."""
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    return members.join(shared, "bucket", "left_semi").select("bucket", "id")
+    """Members (bucket, id), once each, of buckets that hold at least two different ids."""
+    members = members.select("bucket", "id").repartition("bucket")
+    several = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
+    return members.join(several, "bucket", "left_semi").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -103,4 +107,6 @@ def components(links: DataFrame) -> DataFrame:
         large = both.where("root > id").join(least, "id").select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
         lowest = large.groupBy("id").agg(F.min("root").alias("least"))
         small = large.join(lowest, "id").select(F.col("root").alias("id"), F.col("least").alias("root")).where("id != root")
-        edges = stored(small.unionByName(lowest.select("id", F.col("least").alias("root"))).distinct(), "edges")
+        contracted = stored(small.unionByName(lowest.select("id", F.col("least").alias("root"))).distinct(), "edges")
+        discard(edges)
+        edges = contracted
