@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagemart.llm.tables import discard, stored
@@ -73,18 +73,23 @@ def near(a: set, b: set) -> bool:
     return 5 * common >= 3 * (len(a) + len(b) - common)
 
 
+def several(name: str) -> Column:
+    """Whether a bucket holds more than one value of a column.
+
+    Buckets are shuffled and sorted once; their short rows pass through a buffer that can spill.
+    """
+    bucket = Window.partitionBy("bucket")
+    return F.min(name).over(bucket) < F.max(name).over(bucket)
+
+
 def several_groups(members: DataFrame) -> DataFrame:
     """Members (bucket, id, root, links) of buckets that hold at least two groups."""
-    members = members.repartition("bucket")  # shuffled once for both sides of the join
-    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    return members.join(several, "bucket", "left_semi").select("bucket", "id", "root", "links")
+    return members.withColumn("several", several("root")).where("several").select("bucket", "id", "root", "links")
 
 
 def shared(members: DataFrame) -> DataFrame:
     """Members (bucket, id), once each, of buckets that hold at least two different ids."""
-    members = members.select("bucket", "id").repartition("bucket")
-    several = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    return members.join(several, "bucket", "left_semi").distinct()
+    return members.withColumn("several", several("id")).where("several").select("bucket", "id").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
