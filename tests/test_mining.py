@@ -185,6 +185,32 @@ def test_lineage_follows_the_rules(spark, folder):
     assert got == expected_ct
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tables_shared_by_datasets_and_queries(spark, folder):
+    from usagemart.sources.tables import snapshot
+    src = Sources(spark, os.path.join(data_root(), folder))
+    datasets, queries, users, with_sql = (defaultdict(set) for _ in range(4))
+    for d in snapshot(src.datasets, columns=["id", "database_id", "sql", "schema", "table_name"]).collect():
+        if d.sql is None:
+            names = [(d.table_name if d.schema is None else d.schema + "." + d.table_name).lower()]
+        else:
+            names = names_by_rules(d.sql.lower()) or []
+        for name in filter(None, names):
+            datasets[d.database_id, name].add(d.id)
+            if d.sql is not None:
+                with_sql[d.database_id, name].add(d.id)
+    current = src.current_log()
+    owners = {r.id: r for r in current.select("id", "database_id", "user_id").collect()}
+    for row in mining.build_query_tables(mining.build_pending_queries(current, None)).collect():
+        for name in set((row.tables or "").split("; ")) - {"", sqltext.INVALID_TABLES}:
+            key = owners[row.id].database_id, name
+            queries[key].add(row.id)
+            users[key] |= {owners[row.id].user_id} - {None}
+    expected = {(*key, len(datasets[key]), len(with_sql[key]), len(queries[key]), len(users[key])) for key in datasets.keys() & queries.keys()}
+    found = [tuple(r) for r in mining.dataset_table_usage(spark, os.path.join(data_root(), folder)).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_table_popularity(spark, logs):
     current, mined = logs
     local = spark.createDataFrame(

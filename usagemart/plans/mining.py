@@ -225,3 +225,33 @@ def top_tables_per_database(spark: SparkSession, source_dir: str, mined_path: st
     """The ten most queried mined table names on each database."""
     current = Sources(spark, source_dir).current_log()
     return build_top_tables_per_database(current, _mined(spark, source_dir, current, mined_path))
+
+
+def build_dataset_table_usage(datasets: DataFrame, current: DataFrame) -> DataFrame:
+    physical = F.lower(F.when(F.col("schema").isNull(), F.col("table_name"))
+                       .otherwise(F.concat(F.col("schema"), F.lit("."), F.col("table_name"))))
+    names = F.when(F.col("sql").isNull(), F.array(physical)).otherwise(sqltext.lineage_names(F.lower("sql")))
+    saved = datasets.select("id", "database_id", F.col("sql").isNotNull().alias("_has_sql"), F.explode(names).alias("table_name")) \
+        .groupBy("database_id", "table_name").agg(
+            F.count_distinct("id").alias("datasets"),
+            F.count_distinct(F.when(F.col("_has_sql"), F.col("id"))).alias("sql_datasets"))
+    # user and database travel with the names, so the log is read and shuffled once
+    named = current.select("id", "database_id", "user_id", sqltext.clean_sql("sql").alias("sql")) \
+        .select("id", "database_id", "user_id", sqltext.referenced_tables("sql").alias("tables")) \
+        .select("id", "database_id", "user_id", sqltext.truncate_stored("tables").alias("tables"))
+    queried = named.select("id", "database_id", "user_id", F.explode(sqltext.split_names("tables")).alias("table_name")) \
+        .groupBy("database_id", "table_name").agg(
+            F.count_distinct("id").alias("queries"), F.count_distinct("user_id").alias("users"))
+    return saved.join(queried, ["database_id", "table_name"]).select(
+        "database_id", "table_name", "datasets", "sql_datasets", "queries", "users")
+
+
+def dataset_table_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse tables read both by saved datasets and by ad-hoc SQL, with what depends on each.
+
+    Changing such a table breaks charts and people's own queries alike.  A
+    table is a name within one database; names match only as a whole.
+    """
+    src = Sources(spark, source_dir)
+    return build_dataset_table_usage(
+        snapshot(src.datasets, columns=["id", "database_id", "sql", "schema", "table_name"]), src.current_log())

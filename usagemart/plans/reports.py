@@ -20,7 +20,7 @@ from usagemart.functions.timefmt import (half_up_mean,
 from usagemart.operators.rows import row_fingerprint
 from usagemart.plans.dimensions import chart_type_labels, label_codes
 from usagemart.operators.keys import dense_keys
-from usagemart.sources.tables import Sources, snapshot, current_values
+from usagemart.sources.tables import Sources, current_values, latest_extract_date, snapshot
 
 FAILED_STATUSES = ("failed", "timed_out")
 LIMITING_FACTORS = ("QUERY", "DROPDOWN", "QUERY_AND_DROPDOWN")
@@ -523,3 +523,39 @@ def chart_edit_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per local month: charts created and charts last edited, with distinct editors."""
     return build_chart_edit_activity(snapshot(Sources(spark, source_dir).charts,
                                               columns=["id", "created_on", "changed_on", "changed_by_fk"]))
+
+
+def build_content_without_owner(users: DataFrame, datasets: DataFrame, charts: DataFrame) -> DataFrame:
+    """``users`` holds all extracts; the other two the latest one."""
+    accounts = users.withColumn("_latest", F.col("extract_date") == latest_extract_date(users)).groupBy("id").agg(
+        F.max("_latest").alias("_present"),
+        F.coalesce(F.max(F.col("_latest") & F.col("active")), F.lit(False)).alias("_current"))
+    used = charts.where(F.col("datasource_type") == "table").groupBy("datasource_id").agg(F.count_distinct("id").alias("_charts"))
+    columns = ["asset_type", "asset_id", "asset_name", "created_by_fk", "changed_by_fk", "dependent_charts"]
+    sets = datasets.join(used, datasets["id"] == used["datasource_id"], "left").select(
+        F.lit("dataset").alias("asset_type"), F.col("id").alias("asset_id"), F.col("table_name").alias("asset_name"),
+        "created_by_fk", "changed_by_fk", F.coalesce("_charts", F.lit(0)).cast("bigint").alias("dependent_charts"))
+    pictures = charts.select(
+        F.lit("chart").alias("asset_type"), F.col("id").alias("asset_id"), F.col("slice_name").alias("asset_name"),
+        "created_by_fk", "changed_by_fk", F.lit(0).cast("bigint").alias("dependent_charts"))
+    owner = accounts.select(F.col("id").alias("created_by_fk"), "_present", "_current")
+    successor = accounts.where("_current").select(F.col("id").alias("changed_by_fk"), F.col("id").alias("successor_id"))
+    state = F.when(F.col("created_by_fk").isNull(), "none").when(F.col("_present").isNull(), "unknown") \
+        .when(F.col("_present"), "inactive").otherwise("deleted")
+    return sets.unionByName(pictures).select(columns).join(owner, "created_by_fk", "left") \
+        .where(~F.coalesce("_current", F.lit(False))).join(successor, "changed_by_fk", "left").select(
+            "asset_type", "asset_id", "asset_name", F.col("created_by_fk").alias("owner_id"), state.alias("owner_state"),
+            "successor_id", "dependent_charts")
+
+
+def content_without_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Datasets and charts whose creator has left or was deactivated, with a possible successor.
+
+    The successor is whoever changed the item last, if that account is still
+    in use.  Dependent charts show what a dataset without an owner puts at risk.
+    """
+    src = Sources(spark, source_dir)
+    return build_content_without_owner(
+        src.users.select("id", "active", "extract_date"),
+        snapshot(src.datasets, columns=["id", "table_name", "created_by_fk", "changed_by_fk"]),
+        snapshot(src.charts, columns=["id", "slice_name", "datasource_type", "datasource_id", "created_by_fk", "changed_by_fk"]))
