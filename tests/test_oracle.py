@@ -5,12 +5,12 @@ import os
 import pytest
 
 from usagemart import oracle
-from usagemart.plans import activity, audits, dimensions, facts, mining, reports, staging, warehouse
+from usagemart.plans import activity, audits, content, dimensions, facts, mining, reports, staging, warehouse
 
 from conftest import data_root
 from rowcompare import diff
 
-MODULES = (reports, audits, activity, mining, staging, dimensions, facts, warehouse)
+MODULES = (reports, content, audits, activity, mining, staging, dimensions, facts, warehouse)
 STATEMENTS = oracle.statements()
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemart.functions import sqltext
+from usagemart.functions.timefmt import elapsed_seconds_decimal, epoch_ms_to_utc, month_start
 from usagemart.sources.tables import Sources, current_values
 
 FAILED_STATUSES = ("failed", "timed_out")
@@ -227,3 +228,39 @@ def build_query_status_transitions(log: DataFrame, bucket_ms: int = HOUR_MS) ->
 def query_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How queries move between statuses across captured versions, per database."""
     return build_query_status_transitions(Sources(spark, source_dir).query_log)
+
+
+def build_database_cost_shares(current: DataFrame) -> DataFrame:
+    """Busy seconds of each database, shared out per UTC month among the users whose queries ran.
+
+    Running queries split every instant equally.  Each query is cut at full
+    hours, at most 278 times as longer ones don't count.  Within a
+    database-hour, one sorted pass adds up what a single query would have got
+    since the hour began; a piece gets the value at its end less that at its
+    start.  Events are summed per user and instant before they are shuffled,
+    and queries are never paired.
+    """
+    start, end, hour = F.col("start_running_time"), F.col("end_time"), F.lit(HOUR_MS)
+    runs = current.where((end > start) & elapsed_seconds_decimal(start, end).isNotNull()).select("database_id", "user_id", start.alias("_s"), end.alias("_e"))
+    first, last = F.floor(F.col("_s") / hour).cast("bigint"), F.ceil(F.col("_e") / hour).cast("bigint") - 1
+    pieces = runs.select("*", first.alias("_first"), F.explode(F.sequence(first, last)).alias("_hour"))
+    edge = lambda number: (number * hour).cast("decimal(20,6)")
+    month = lambda number: month_start(F.to_date(epoch_ms_to_utc(edge(number))))
+    enters = (F.col("_hour") == F.col("_first")) | (month(F.col("_hour")) != month(F.col("_hour") - 1))
+    events = pieces.select("database_id", "user_id", "_hour", F.explode(F.array(
+        F.struct(F.greatest("_s", edge(F.col("_hour"))).alias("t"), F.lit(1).alias("started"), enters.cast("int").alias("entered")),
+        F.struct(F.least("_e", edge(F.col("_hour") + 1)).alias("t"), F.lit(-1).alias("started"), F.lit(0).alias("entered")))).alias("_event"))
+    changes = events.groupBy("database_id", "_hour", "_event.t", "user_id").agg(F.sum("_event.started").alias("_started"), F.sum("_event.entered").alias("_entered"))
+    in_order = Window.partitionBy("database_id", "_hour").orderBy("t")
+    until_now = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = changes.withColumn("_running", F.sum("_started").over(until_now)).withColumns({
+        "_before": F.lag("_running").over(in_order), "_gap": (F.col("t") - F.lag("t").over(in_order)).cast("double") / 1000})
+    each = F.when(F.col("_before") > 0, F.col("_gap") / F.col("_before")).otherwise(0.0)
+    return swept.withColumn("_each", F.sum(each).over(until_now)).groupBy("database_id", month(F.col("_hour")).alias("month"), "user_id").agg(
+        F.sum("_entered").alias("queries"), F.sum(-F.col("_started") * F.col("_each")).alias("busy_seconds"))
+
+
+def database_cost_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What share of each database's busy time every user caused, per month."""
+    log = Sources(spark, source_dir).query_log
+    return build_database_cost_shares(current_values(log, "database_id", "user_id", "start_running_time", "end_time"))

@@ -1,4 +1,4 @@
-"""What changes over the landings: states of charts, and what high-water marks would miss."""
+"""What changes over the landings: states of charts, and what high-water marks and comparisons without NULLs would miss."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from usagemart.operators.dimension import changed
+from usagemart.plans.dimensions import MUTABLE_DIMENSIONS, SOURCE_COLUMNS
 from usagemart.sources.schemas import EXTRACT_TABLES
 from usagemart.sources.tables import Sources
 
@@ -65,3 +67,47 @@ def high_water_mark_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     batches = {name: src.raw(name).select(F.col("extract_date").alias("batch_date"), "id") for name in EXTRACT_TABLES}
     batches["bi_query_log"] = src.query_log.select(F.to_date("extracted_at").alias("batch_date"), "id")
     return reduce(DataFrame.unionByName, [mark_losses(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in batches.items()])
+
+
+#: Tracked values that the older comparison reads as '' where the stored one is NULL.
+BLANKED = {"chart_description", "dataset_name", "dataset_schema"}
+
+
+def unnoticed_changes(members: DataFrame, tracked: list[str]) -> DataFrame:
+    """Changes between consecutive extracts that a comparison without NULLs doesn't see.
+
+    ``members`` has ``id``, ``extract_date`` and the ``tracked`` values.  A row
+    is returned where values differ, NULLs included, but no two of them do when
+    a pair with a NULL counts as equal (for ``BLANKED`` ones a NULL that becomes
+    text is seen).
+    """
+    dates = members.select("extract_date").distinct()
+    calendar = Window.orderBy("extract_date")  # one row per extract
+    previous = F.broadcast(dates.select("extract_date", F.lag("extract_date").over(calendar).alias("_previous")))
+    of_id = Window.partitionBy("id").orderBy("extract_date")
+    rows = members.distinct().withColumns({"_at": F.lag("extract_date").over(of_id), "_old": F.lag(F.struct(*tracked)).over(of_id)})
+    pairs = rows.join(previous, "extract_date").where("_at = _previous")
+    old, new = lambda names: [F.col(f"_old.{name}") for name in names], lambda names: [F.col(name) for name in names]
+    blanked, plain = [name for name in tracked if name in BLANKED], [name for name in tracked if name not in BLANKED]
+    noticed = changed(old(plain), new(plain), null_safe=False) | changed(old(blanked), new(blanked), blank_nulls=True)
+    names = F.concat_ws(", ", *[F.when(changed(old([name]), new([name])), F.lit(name)) for name in sorted(tracked)])
+    return pairs.where(changed(old(tracked), new(tracked)) & ~noticed).select("extract_date", "id", names.alias("changed_values"))
+
+
+def dimension_values(src: Sources, name: str) -> DataFrame:
+    """What a dimension tracks, for every extract of its source table: id, extract_date and the tracked values."""
+    table, members, nk, _, tracked, _ = MUTABLE_DIMENSIONS[name]
+    rows = src.raw(table).select(*SOURCE_COLUMNS[name], "extract_date")
+    # the member's id carries the date through the derivation
+    dated = members(rows.withColumn("id", F.struct("id", "extract_date")))
+    return dated.select(f"{nk}.id", f"{nk}.extract_date", *tracked)
+
+
+def overlooked_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members whose change between two extracts goes unnoticed where NULLs aren't compared.
+
+    Dimensions taken over from a warehouse with that rule need these members corrected.
+    """
+    src = Sources(spark, source_dir)
+    return reduce(DataFrame.unionByName, [
+        unnoticed_changes(dimension_values(src, name), entry[4]).select(F.lit(entry[0]).alias("table_name"), "*") for name, entry in MUTABLE_DIMENSIONS.items()])

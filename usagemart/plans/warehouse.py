@@ -17,7 +17,7 @@ dimensions, then the facts, so a fact never points at a key that isn't stored.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -137,13 +137,13 @@ def first_load(spark: SparkSession, source_dir: str, root: str, run_ts=None) ->
     return warehouse
 
 
-def new_nights(src: Sources, loaded: dict[str, str]) -> list[tuple[_dt.date | None, _dt.datetime]]:
+def new_nights(src: Sources, loaded: dict[str, str], extracts: Iterable[str] = EXTRACT_TABLES) -> list[tuple[_dt.date | None, _dt.datetime]]:
     """What is still to load: extract dates with the landing time up to which their run reads the log, oldest first.
 
     A run reads what had landed by noon UTC of its date; the last one reads all
     the rest.  Without new extracts, new log rows make a run of their own.
     """
-    days = sorted({day for name in EXTRACT_TABLES for day in extract_dates(src.raw(name)) if day.isoformat() > loaded.get(name, "")})
+    days = sorted({day for name in extracts for day in extract_dates(src.raw(name)) if day.isoformat() > loaded.get(name, "")})
     end = log_end(src)
     if days:
         return [*((day, min(end, noon_stamp(day))) for day in days[:-1]), (days[-1], end)]
