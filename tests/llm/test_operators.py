@@ -208,6 +208,26 @@ def test_warc_round_trip(spark, scratch):
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1((pages[i] or "").encode()).digest()).decode()
 
 
+def test_archives_keep_every_row(spark, scratch):
+    long, other = "<p>é" * 30000, "<b>x" * 40000
+    # repeated rows and ids, short and long, and pages without an id
+    pages = [(1, long), (1, long), (1, other), (2, "short"), (2, "short"), (2, "other"), (3, long), (None, long), (None, "alone"), (None, "alone")]
+    table = spark.createDataFrame([(i, f"http://x/{i}", html) for i, html in pages], "page_id long, url string, html string").repartition(3)
+    warc.write_archives(table, scratch + "/archives")
+    rows = warc.read_payloads(spark, scratch + "/archives").collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    order = lambda row: tuple((value is not None, value) for value in row)
+    largest = {html: max((i for i, same in pages if same == html and i is not None), default=None) for _, html in pages}
+    expected = [(i, digest(html), None if largest[html] in (i, None) else largest[html]) for i, html in pages]
+    assert sorted([(r.page_id, r.payload_digest, r.refers_to) for r in rows], key=order) == sorted(expected, key=order)
+    assert all((r.payload is None) == (r.record_type == "revisit") == (r.refers_to is not None) for r in rows)
+
+
+def test_archives_of_an_empty_table(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch + "/archives")
+    assert warc.read_payloads(spark, scratch + "/archives").isEmpty()
+
+
 def test_urls(spark):
     made_up = ["http://A.net/x", "http://a.net", "https://www.example.net/en/1", "x://EXAMPLE.com/de/?q", "http://b.org/fr/1", "no url", None, "http://casino-jackpot.info/1", "http://gardenclub.info/en/2"]
     table = spark.createDataFrame(list(enumerate(made_up)), "page_id long, url string")

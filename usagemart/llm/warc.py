@@ -38,7 +38,7 @@ END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORDS = "origin string, kind string, segment int, total long, refers_to string, uri string, digest string, block binary"
+RECORDS = "origin string, page_id long, kind string, segment int, total long, refers_to long, uri string, digest string, block binary"
 PAYLOADS = "page_id long, uri string, record_type string, refers_to long, payload_digest string, payload binary"
 
 
@@ -57,34 +57,38 @@ def records(pages: DataFrame, segment_chars: int = SEGMENT_CHARS, revisit_bytes:
     """The archive records of ``pages`` (page_id, url, html) as one string column ``value``.
 
     NULL html is an empty payload.  Of equal payloads, the page with the
-    largest id holds the response.  Pages without an id are archived under an
-    empty id and never hold the payload for others; a page that is given twice
-    with the same payload is archived once.
+    largest id holds the response.  Every row has a record of its own, also
+    where rows repeat an id or a whole page.  Pages without an id never hold
+    the payload for others.  Page ids are header fields beside the standard ones.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("uri"), F.coalesce("html", F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", base32_sha1(F.col("payload")))
-    owner = pages.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("owner"))
-    pages = pages.join(owner, "digest", "left")
+    owner = pages.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest").agg(F.max(F.struct("page_id", "uri")).alias("owner"))
+    pages = pages.join(owner.select("digest", F.col("owner.page_id").alias("owner"), F.col("owner.uri").alias("owner_uri")), "digest", "left")
     revisit = F.coalesce(F.col("owner") != F.coalesce("page_id", F.col("owner") - 1), F.lit(False))
     chunks = F.transform(pieces(F.col("payload"), CHUNK_CHARS), lambda c: F.concat(F.hex(F.octet_length(c)), F.lit("\r\n"), c, F.lit("\r\n")))
     whole = F.concat(F.lit(HTTP_HEAD + "Transfer-Encoding: chunked" + END), F.array_join(chunks, ""), F.lit("0" + END))
     pages = pages.withColumn("revisit", revisit).withColumn("block", F.when(F.col("revisit"), F.lit(HTTP_HEAD + "\r\n")).otherwise(whole))
     pages = pages.withColumn("total", F.octet_length("block")).withColumn("segments", pieces(F.col("block"), segment_chars))
-    parts = pages.select("page_id", "uri", "digest", "owner", "revisit", "total", F.size("segments").alias("n"), F.posexplode("segments").alias("at", "part"))
-    page = lambda number: F.concat(F.lit("<urn:page:"), F.coalesce(number.cast("string"), F.concat(F.lit("none:"), F.col("digest"))), F.lit(">"))
+    # all segments of a row are written by the task that numbers it
+    pages = pages.withColumn("record", F.concat(F.lit("<urn:record:"), F.monotonically_increasing_id().cast("string")))
+    parts = pages.select("record", "page_id", "uri", "digest", "owner", "owner_uri", "revisit", "total", F.size("segments").alias("n"), F.posexplode("segments").alias("at", "part"))
+    one_line = lambda uri: F.regexp_replace(uri, r"[\r\n]", " ")
     line = lambda name, value, when=None: (F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) if when is None
                                            else F.when(when, F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise(F.lit("")))
     first, later, split = F.col("at") == 0, F.col("at") > 0, F.col("n") > 1
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(later, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.when(later, F.regexp_replace(page(F.col("page_id")), ">$", F.concat(F.lit(":"), (F.col("at") + 1).cast("string"), F.lit(">")))).otherwise(page(F.col("page_id")))),
-        line("WARC-Target-URI", F.regexp_replace("uri", r"[\r\n]", " ")),
+        line("WARC-Record-ID", F.concat("record", F.when(later, F.concat(F.lit(":"), (F.col("at") + 1).cast("string"))).otherwise(F.lit("")), F.lit(">"))),
+        line("WARC-Target-URI", one_line("uri")),
+        line("Page-ID", F.col("page_id").cast("string"), F.col("page_id").isNotNull()),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")), first),
         line("WARC-Profile", F.lit(REVISIT_PROFILE), F.col("revisit")),
-        line("WARC-Refers-To", page(F.col("owner")), F.col("revisit")),
+        line("WARC-Refers-To-Target-URI", one_line("owner_uri"), F.col("revisit")),
+        line("Refers-To-Page-ID", F.col("owner").cast("string"), F.col("revisit")),
         line("WARC-Segment-Number", (F.col("at") + 1).cast("string"), split),
-        line("WARC-Segment-Origin-ID", page(F.col("page_id")), later),
+        line("WARC-Segment-Origin-ID", F.concat("record", F.lit(">")), later),
         line("WARC-Segment-Total-Length", F.col("total").cast("string"), later & (F.col("at") + 1 == F.col("n"))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length("part").cast("string")))
@@ -110,15 +114,15 @@ def parse(archive: io.BufferedIOBase) -> Iterator[tuple]:
         size = int(fields["content-length"])
         if len(block := archive.read(size)) != size:
             raise ValueError("archive ends within a record")
-        total = fields.get("warc-segment-total-length")
-        yield (fields.get("warc-segment-origin-id", fields["warc-record-id"]), fields["warc-type"], int(fields.get("warc-segment-number", 0)),
-               int(total) if total else None, fields.get("warc-refers-to"), fields.get("warc-target-uri"), fields.get("warc-payload-digest"), block)
+        number = lambda name: int(fields[name]) if name in fields else None
+        yield (fields.get("warc-segment-origin-id", fields["warc-record-id"]), number("page-id"), fields["warc-type"], number("warc-segment-number") or 0,
+               number("warc-segment-total-length"), number("refers-to-page-id"), fields.get("warc-target-uri"), fields.get("warc-payload-digest"), block)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archive files under ``path``, one row each."""
-    schema = pa.schema([("origin", pa.string()), ("kind", pa.string()), ("segment", pa.int32()), ("total", pa.int64()),
-                        ("refers_to", pa.string()), ("uri", pa.string()), ("digest", pa.string()), ("block", pa.binary())])
+    schema = pa.schema([("origin", pa.string()), ("page_id", pa.int64()), ("kind", pa.string()), ("segment", pa.int32()), ("total", pa.int64()),
+                        ("refers_to", pa.int64()), ("uri", pa.string()), ("digest", pa.string()), ("block", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -152,20 +156,20 @@ def unchunk(body: bytes) -> bytes:
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived page with its payload, segments put together again.
+    """One row per archived row with its payload, segments put together again.
 
     Only segmented records are shuffled, grouped by origin record.  A missing
     segment, a wrong total length or a wrong digest is an error.  A revisit
     has no payload of its own (NULL) but names the page that holds it.
+    Archives are those of one ``write_archives`` call, whose record ids differ.
     """
     found = read_records(spark, path)
     split = found.where("segment > 0").groupBy("origin").agg(
-        F.max_by("kind", -F.col("segment")).alias("kind"), F.max("total").alias("total"), F.max("refers_to").alias("refers_to"), F.max("uri").alias("uri"), F.max("digest").alias("digest"),
+        F.max("page_id").alias("page_id"), F.max_by("kind", -F.col("segment")).alias("kind"), F.max("total").alias("total"), F.max("refers_to").alias("refers_to"), F.max("uri").alias("uri"), F.max("digest").alias("digest"),
         F.transform(F.array_sort(F.collect_set(F.struct("segment", "block"))), lambda s: s.block).alias("blocks"))
-    single = found.where("segment = 0").select("origin", "kind", F.octet_length("block").cast("long").alias("total"), "refers_to", "uri", "digest", F.array("block").alias("blocks"))
+    single = found.where("segment = 0").select("origin", "page_id", "kind", F.octet_length("block").cast("long").alias("total"), "refers_to", "uri", "digest", F.array("block").alias("blocks"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = lambda name: None if name is None or name.startswith("<urn:page:none") else int(name[len("<urn:page:"):-1])
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 rows = []
@@ -178,7 +182,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
                     digest = row["digest"].removeprefix("sha1:")
                     if payload is not None and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"{row['origin']}: wrong digest")
-                    rows.append((page(row["origin"]), row["uri"], row["kind"], page(row["refers_to"]), digest, payload))
+                    rows.append((row["page_id"], row["uri"], row["kind"], row["refers_to"], digest, payload))
                 kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["page_id", "uri", "record_type", "refers_to", "payload_digest", "payload"])
 
