@@ -280,6 +280,17 @@ def test_toxicity_learns_words(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_training_reads_whole_texts(spark, monkeypatch):
+    # one long made-up text with different words: each must be in some window
+    words = [f"w{number}" for number in range(3000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "short"), (3, None), (4, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 0), (4, None)], "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda windows, labels, documents: seen.extend(windows) or toxicity.fresh({}))
+    toxicity.train(docs, labels)
+    assert {word.decode() for window in seen for word in window} >= set(words)
+
+
 def test_repeated_words_are_exact_in_texts_of_many_different_words():
     # 8192 ** 5 is a power of two past 64 bits, so numbers of windows must be renamed in between
     assert quality.repeated_words(np.arange(8192), 8192) == 0

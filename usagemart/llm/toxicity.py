@@ -29,10 +29,10 @@ INPUTS, STATES = 16, 8
 TRIGRAMS = 1 << 13
 #: Words in at least so many training documents get a vector of their own.
 FREQUENT = 4
-#: The bound on training data: documents of each label (0, 1), and windows of each document.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = (2400, 1200), 10
-#: In the first epochs all windows of a toxic document count as toxic, later only its worst ones.
-EPOCHS, ALL_WINDOWS_EPOCHS, BATCH, RATE = 7, 2, 256, 0.02
+#: The bound on training data: documents of each label (0, 1).  All windows of these are used.
+TRAINING_DOCUMENTS = (1200, 600)
+#: In the first epoch all windows of a toxic document count as toxic, later only its worst ones.
+EPOCHS, ALL_WINDOWS_EPOCHS, BATCH, RATE = 7, 1, 256, 0.02
 
 SCORED = "doc_id long, logit double"
 
@@ -269,9 +269,9 @@ def held_out() -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Fit the network on a bounded sample of labelled documents (doc_id, toxic).
 
-    Up to ``TRAINING_DOCUMENTS`` of each label, chosen by a hash of the id, and
-    up to ``TRAINING_WINDOWS`` windows spread over each text.  Rows with NULL
-    labels or texts are not used; without labels the network stays untrained.
+    Up to ``TRAINING_DOCUMENTS`` of each label, chosen by a hash of the id, are
+    read whole.  Rows with NULL labels or texts are not used; without labels
+    the network stays untrained.
     """
     usable = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
     sample = None
@@ -285,9 +285,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
             rows = []
             for doc, text, label in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 tokens = words(text)
-                starts = window_starts(len(tokens))
-                chosen = starts[np.unique(np.linspace(0, len(starts) - 1, TRAINING_WINDOWS).astype(int))]
-                rows += [(doc, b" ".join(tokens[start:start + WINDOW]), label) for start in chosen]
+                rows += [(doc, b" ".join(tokens[start:start + WINDOW]), label) for start in np.unique(window_starts(len(tokens)))]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.int32()))], ["doc_id", "words", "toxic"])
 
     found = sorted(texts.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")).mapInArrow(cut, "doc_id long, words binary, toxic int").collect())
