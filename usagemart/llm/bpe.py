@@ -279,8 +279,8 @@ def transducer(definition: str) -> Transducer:
     return Transducer(definition)
 
 
-def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text, decode the ids again, and return the digests of both.
+def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """Encode every text, decode the ids again, and return the digests of both; ``with_ids`` adds the token ids themselves.
 
     One row per input row, repeated rows included: ``n_tokens``, the SHA-256 of
     the ids (as little-endian unsigned 32-bit integers) and of the decoded
@@ -295,7 +295,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
             texts = [text or "" for text in batch.column(1).to_pylist()]
             parts = [list(coder.split(text)) if len(text) <= BLOCK_CHARS // 4 else None for text in texts]
             coder.learn(coder.pieces.unknown({piece for split in parts for part in split or () if isinstance(part, list) for piece in part}))
-            counts, ids_digests, text_digests = [], [], []
+            counts, ids_digests, text_digests, kept = [], [], [], []
             for text, split in zip(texts, parts):
                 of_ids, of_text, count = hashlib.sha256(), hashlib.sha256(), 0
 
@@ -304,6 +304,8 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
                     for ids in runs:
                         of_ids.update(ids)
                         count += len(ids) // 4
+                        if with_ids:
+                            kept.append(ids)
                         yield ids
 
                 for part in coder.decode(watched(coder.encode(split or coder.split(text)))):
@@ -311,11 +313,14 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
                 counts.append(count)
                 ids_digests.append(of_ids.hexdigest())
                 text_digests.append(of_text.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, ENCODED)
+            columns = {"doc_id": batch.column(0).cast(pa.int64()), "n_tokens": pa.array(counts, pa.int64()),
+                       "ids_sha256": pa.array(ids_digests, pa.string()), "decoded_sha256": pa.array(text_digests, pa.string())}
+            if with_ids:
+                ends = np.cumsum([0, *counts]).astype(np.int32)
+                columns["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(kept), "<u4").astype(np.int32))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, ENCODED + ", ids array<int>" * with_ids)
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
