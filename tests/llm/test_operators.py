@@ -4,11 +4,12 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
-from usagemart.llm import bpe, decontamination, linking, near_documents, near_lines, pseudonyms, quality, repeats, toxicity, urls, warc
+from usagemart.llm import bpe, decontamination, linking, near_documents, near_lines, pseudonyms, quality, repeats, tables, toxicity, urls, warc
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean plain quarry ridge shore tidal".split()
 
@@ -182,6 +183,18 @@ def test_bpe_equals_the_library(docs, texts):
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_finished_queries_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = files()
+    table = tables.stored(spark.range(1000).repartition(3, "id"), "made-up")
+    for _ in range(50):  # they are deleted in the background
+        if not (left := files() - before):
+            break
+        time.sleep(0.2)
+    assert not left and table.count() == 1000
+
+
 def test_repeats(docs, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
