@@ -195,6 +195,27 @@ def test_finished_queries_leave_no_shuffle_files(spark):
     assert not left and table.count() == 1000
 
 
+def test_texts_are_compared_like_a_full_alignment():
+    # made-up words, some of them replaced or moved
+    rng, seen = random.Random(3), set()
+    for _ in range(300):
+        a = [b"%d" % rng.randrange(40) for _ in range(rng.randrange(1, 90))]
+        b, at = list(a), rng.randrange(len(a))
+        for _ in range(rng.randrange(3)):
+            b[rng.randrange(len(b))] = b"new"
+        b = b[at:] + b[:at] if rng.random() < 0.3 else b
+        x, y = (near_documents.labelled_runs([b" ".join(words)])[0] for words in (a, b))
+        row = [0] * (len(y) + 1)
+        for item in x.tolist():  # longest common subsequence
+            row, last = [0], row
+            for j, other in enumerate(y.tolist()):
+                row.append(last[j] + 1 if item == other else max(last[j + 1], row[j]))
+        expected = linking.near(set(x.tolist()), set(y.tolist())), 5 * row[-1] >= 4 * (len(x) + len(y) - row[-1])
+        assert near_documents.compare(near_documents.Items(x), near_documents.Items(y)) == expected
+        seen.add(expected)
+    assert seen == {(False, False), (True, False), (True, True)}
+
+
 def test_repeats(docs, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
