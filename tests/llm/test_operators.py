@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -335,3 +336,14 @@ def test_line_columns_may_carry_any_name(spark):
     table = spark.createDataFrame([(1, "same line here\nother", "a", 5), (2, "same line here", "b", 6)], "doc_id long, text string, _id string, __lines int")
     rows = {row.doc_id: row for row in near_lines.drop_repeated_lines(table).collect()}
     assert (rows[1]["_id"], rows[1]["__lines"], rows[2].text, rows[2].n_dropped_lines) == ("a", 5, "", 1)
+
+
+def test_training_memory_is_bounded_by_few_windows_at_a_time(monkeypatch):
+    # made-up windows in which every word is new
+    windows = [[b"word%d" % (number * toxicity.WINDOW + place) for place in range(toxicity.WINDOW)] for number in range(4000)]
+    monkeypatch.setattr(toxicity, "EPOCHS", 2)
+    tracemalloc.start()
+    net = toxicity.fit(windows, [number % 2 for number in range(4000)], [number // 4 for number in range(4000)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not net.vocabulary and peak < 80e6

@@ -10,8 +10,11 @@ inside Spark tasks over every window of every text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -166,18 +169,19 @@ def gradients(net: Network, distinct: list[bytes], at: np.ndarray, labels: np.nd
 
 def fit(windows: list[list[bytes]], labels: list[int], documents: list[int]) -> Network:
     """Train on windows, sorted by document, that carry their document's label."""
-    seen: dict[bytes, set[int]] = {}
-    for window, document in zip(windows, documents):
-        for word in set(window):
-            seen.setdefault(word, set()).add(document)
-    net = fresh({word: number for number, word in enumerate(sorted(word for word, of in seen.items() if len(of) >= FREQUENT), 2)})
+    seen: Counter[bytes] = Counter()
+    for _, own in groupby(zip(documents, windows), itemgetter(0)):
+        seen.update({word for _, window in own for word in window})
+    net = fresh({word: number for number, word in enumerate(sorted(word for word, n in seen.items() if n >= FREQUENT), 2)})
+    del seen
     rng, target = np.random.default_rng(11), np.array(labels, np.float32)
     first, second = ({name: np.zeros_like(value) for name, value in net.weights.items()} for _ in range(2))
     step = 0
     of, every = np.array(documents), np.arange(len(windows))
     for epoch in range(EPOCHS if windows else 0):
         if epoch >= ALL_WINDOWS_EPOCHS:
-            logits = np.array(Scorer(net).logits([b" ".join(window) for window in windows]))
+            scorer = Scorer(net)  # a few windows at a time, as the trigrams of all words would take much memory at once
+            logits = np.concatenate([scorer.logits([b" ".join(window) for window in windows[i:i + 1000]]) for i in range(0, len(windows), 1000)])
             worst = np.maximum.reduceat(logits, np.flatnonzero(np.diff(of, prepend=of[0] - 1)))[np.cumsum(np.diff(of, prepend=of[0]) != 0)]
             every = np.flatnonzero((target == 0) | (logits > worst - 1))
         order = rng.permutation(every)
