@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,14 @@ def test_tree_matches_prefixes_by_hand(spark, monkeypatch, turns_per_range):
     got = prefix_tree.prefix_tree(prefix_tree.branched(prefix_tree.sequences(table)), turns_per_range)
     assert sorted(map(tuple, got.collect()), key=str) == tree_by_hand(rebuilt)
     assert prefix_tree.prefix_tree(prefix_tree.sequences(table.limit(0))).count() == 0
+
+
+def test_a_task_holds_few_words_at_once():
+    # made-up texts in which every word is new
+    texts = [" ".join(f"w{number}" for number in range(start, start + 1000)) for start in range(0, 2_500_000, 1000)]
+    batches = pa.table({"lang": ["en"] * len(texts), "text": texts}).to_batches(500)
+    most = 0
+    for _, lang, words, ids in collocations.shards(batches):
+        assert len(lang) == len(ids) >= len(words)
+        most = max(most, len(ids))
+    assert most < 1_100_000
