@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,21 @@ def test_a_task_holds_few_words_at_once():
         assert len(lang) == len(ids) >= len(words)
         most = max(most, len(ids))
     assert most < 1_100_000
+
+
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_counts_do_not_depend_on_where_sorted_records_are_cut(monkeypatch, size):
+    monkeypatch.setattr(collocations, "MIN_COUNT", 4)
+    rng = random.Random(size)
+    rows = Counter((rng.choice(["en", "", "d\0"]), *rng.choices([b"a", b"a\0", b"a\1", b"ab", "é".encode()], k=rng.randrange(1, 5))) for _ in range(400))
+    key = lambda lang, first, *others: b"\0".join(map(collocations.escaped, [first, lang.encode(), *others]))
+    keys, n = zip(*sorted((key(*row), count) for row, count in rows.items()))
+    wanted, got = Counter(), Counter()
+    for (lang, *words), count in rows.items():
+        wanted.update({(lang, b" ".join(words[:length]), length): count for length in range(1, len(words) + 1)})
+    for start in range(0, len(keys), size):
+        for *state, count in collocations.states(pa.array(keys[start:start + size]), np.array(n[start:start + size])):
+            got[tuple(state)] += count
+    frequent = lambda counts: {state: count for state, count in counts.items() if count >= 4}
+    assert frequent(got) == frequent(wanted)
+    assert size < 1000 or len(got) < len(wanted)  # rare states are left out at once
