@@ -75,6 +75,16 @@ def test_warehouse_life(spark, source, scratch):
     assert sorted(row.sk_superset_user for row in renumbered) == list(range(1, len(renumbered) + 1))
     assert {row.updated_at for row in renumbered} == {dt.datetime(2026, 3, 20, 8)}
 
+    # made-up damage: a query's row twice, the second time for an unknown user, and a chart that is gone from its dimension only
+    def ledger():
+        return {row.table_name: tuple(row)[1:] for row in warehouse.reconciled(wh, Sources(spark, source)).collect()}
+    before, load = ledger(), wh.tables.begin()
+    load.append(warehouse.QUERY_FACT, load.read(warehouse.QUERY_FACT).where("sk_superset_query_details = 1").withColumn("sk_superset_user", F.lit(10**9).cast("long")))
+    load.replace("dim_chart", load.read("dim_chart").where("sk_superset_chart_details > 1"), "nk_superset_chart_details")
+    load.commit()
+    assert {table: tuple(b - a for a, b in zip(before[table], row)) for table, row in ledger().items() if row != before[table]} == {
+        warehouse.QUERY_FACT: (0, 1, 0, 1, 1), "dim_chart": (0, -1, 1, 0, 0), warehouse.CHART_FACT: (0, 0, 1, 0, 1)}
+
 
 def test_interrupted_load_leaves_no_trace(spark, source, scratch, monkeypatch):
     def fail(*args):

@@ -17,6 +17,7 @@ dimensions, then the facts, so a fact never points at a key that isn't stored.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -222,23 +223,37 @@ def source_keys(src: Sources) -> dict[str, DataFrame]:
     return keys | {CHART_FACT: keys["dim_chart"]} | dict.fromkeys([STAGED_QUERIES, QUERY_DIM, QUERY_FACT, MINED], ids(src.query_log))
 
 
+def stored_keys(warehouse: Warehouse, table: str) -> DataFrame:
+    """A table's rows as (table_name, key, broken); ``broken`` rows refer to a member that doesn't exist."""
+    rows, lost = natural_keys(warehouse, table, warehouse.read(table)), F.lit(False)
+    for number, (column, dimension, sk) in enumerate(REFERENCES.get(table, [])):
+        found = "known"
+        if dimension != TABLE_KEYS[table][1]:
+            found = f"found_{number}"
+            rows = rows.join(warehouse.read(dimension).select(F.col(sk).alias(column), F.lit(True).alias(found)).distinct(), column, "left")
+        lost = lost | ((F.col(column) != 0) & F.col(found).isNull())
+    return rows.select(F.lit(table).alias("table_name"), "key", lost.alias("broken"))
+
+
 def reconciled(warehouse: Warehouse, src: Sources) -> DataFrame:
-    """One row per stored table: keys it must hold, rows it has, keys missing or repeated, and references to members that don't exist."""
-    parts = []
+    """One row per stored table: keys it must hold, rows it has, keys missing or repeated, and references to members that don't exist.
+
+    Tables that must hold the same keys are compared with them in one join.
+    """
+    tables_of = defaultdict(list)
     for table, wanted in source_keys(src).items():
-        stored = natural_keys(warehouse, table, warehouse.read(table)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        tables_of[wanted].append(table)
+    parts = []
+    for wanted, tables in tables_of.items():
+        own = {table: F.col("table_name") == table for table in tables}
+        stored = reduce(DataFrame.unionByName, [stored_keys(warehouse, table) for table in tables]).groupBy("key").agg(
+            *[F.count_if(own[table]).alias(table) for table in tables], *[F.count_if(own[table] & F.col("broken")).alias(f"{table}_broken") for table in tables])
         both = wanted.withColumn("wanted", F.lit(True)).join(stored, "key", "full_outer")
-        broken = F.lit(0).cast("long")
-        if table in REFERENCES:
-            rows = warehouse.read(table)
-            for number, (column, dimension, sk) in enumerate(REFERENCES[table]):
-                members = warehouse.read(dimension).select(F.col(sk).alias(column), F.lit(True).alias(f"found_{number}"))
-                rows = rows.join(members, column, "left")
-            lost = reduce(lambda a, b: a | b, [(F.col(column) != 0) & F.col(f"found_{number}").isNull() for number, (column, _, _) in enumerate(REFERENCES[table])])
-            broken = rows.where(lost).select(F.count(F.lit(1))).scalar()
-        parts.append(both.agg(F.count("wanted").alias("source_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"),
-                              F.count(F.when(F.col("n").isNull(), 1)).alias("missing_keys"), F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys"))
-                     .select(F.lit(table).alias("table_name"), "*", broken.alias("broken_references")))
+        total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+        parts.append(both.agg(F.array(*[F.struct(
+            F.lit(table).alias("table_name"), F.count("wanted").alias("source_keys"), total(table).alias("stored_rows"),
+            F.count_if(F.col("wanted") & (F.coalesce(table, F.lit(0)) == 0)).alias("missing_keys"), F.count_if(F.col(table) > 1).alias("repeated_keys"),
+            total(f"{table}_broken").alias("broken_references")) for table in tables]).alias("tables")).select(F.inline("tables")))
     return reduce(DataFrame.unionByName, parts)
 
 
